@@ -10,9 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import reports, star
+from ledgerline.operators.dedupe import distinct_orders
+from ledgerline.operators.sampling import draw_offsets, offsets_list, sample_n
+from ledgerline.plans import enlarge, reports, star, typed, validation
 from ledgerline.sources.snapshot import read_table
 
+SEED = enlarge.DEFAULT_SEED
+
 
 def _fact(spark: SparkSession, folder: str) -> DataFrame:
     return star.star_fact(
@@ -83,3 +87,149 @@ def sales_by_region_category(
     return reports.sales_by_region_category(
         _fact(spark, folder), _products(spark, folder), territories, lo, hi
     )
+
+
+# ----------------------------------------------------------- typed tables
+
+
+def typed_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw order headers conformed to the declared schema, with order number and total due."""
+    return typed.typed_headers(read_table(spark, folder, "order_headers"))
+
+
+def typed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw order lines conformed to the declared schema, with line total."""
+    return typed.typed_lines(read_table(spark, folder, "order_lines"))
+
+
+# ----------------------------------------------------------------- validation
+
+
+def check_header_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Header rows breaking a declared column rule, one row per (order, column, rule)."""
+    return validation.check_header_columns(read_table(spark, folder, "order_headers"))
+
+
+def check_line_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Line rows breaking a declared column rule, one row per (line, column, rule)."""
+    return validation.check_line_columns(read_table(spark, folder, "order_lines"))
+
+
+def check_header_primary_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Order ids that are NULL or repeated in the raw headers."""
+    return validation.check_header_primary_key(read_table(spark, folder, "order_headers"))
+
+
+def check_line_primary_key(spark: SparkSession, folder: str) -> DataFrame:
+    """(order id, line id) keys with a NULL part or repeated in the raw lines."""
+    return validation.check_line_primary_key(read_table(spark, folder, "order_lines"))
+
+
+def check_header_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated rowguid and order-number values in the raw headers."""
+    return validation.check_header_unique_keys(read_table(spark, folder, "order_headers"))
+
+
+def check_line_unique_rowguid(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated rowguid values in the raw lines."""
+    return validation.check_line_unique_rowguid(read_table(spark, folder, "order_lines"))
+
+
+def validate_order_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Violation counts for every declared rule of the raw order tables."""
+    return validation.validate_order_tables(
+        read_table(spark, folder, "order_headers"), read_table(spark, folder, "order_lines")
+    )
+
+
+def orphan_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines whose order is missing."""
+    return validation.orphan_order_lines(
+        read_table(spark, folder, "order_headers"), read_table(spark, folder, "order_lines")
+    )
+
+
+def orders_without_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that have no line."""
+    return validation.orders_without_lines(
+        read_table(spark, folder, "order_headers"), read_table(spark, folder, "order_lines")
+    )
+
+
+def lines_with_unknown_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines naming a product that does not exist."""
+    return validation.lines_with_unknown_products(
+        read_table(spark, folder, "order_lines"), read_table(spark, folder, "products")
+    )
+
+
+def _star_keys(spark: SparkSession, folder: str) -> DataFrame:
+    headers = read_table(spark, folder, "order_headers")
+    return validation.check_fact_foreign_keys(
+        _fact(spark, folder),
+        star.dim_date(headers),
+        star.dim_customer(read_table(spark, folder, "customer_accounts")),
+        _products(spark, folder),
+        star.dim_territory(read_table(spark, folder, "sales_territories")),
+    )
+
+
+def check_fact_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows whose date, customer, product or territory key has no dimension row."""
+    return _star_keys(spark, folder)
+
+
+def validate_star_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations of the fact's primary key and four foreign keys."""
+    return validation.validate_star_keys(_fact(spark, folder), _star_keys(spark, folder))
+
+
+# ---------------------------------------------------------------- enlargement
+
+
+def default_offsets(spark: SparkSession, seed=SEED) -> list[int]:
+    """The day offsets of the default enlargement: four seeded draws of ten below 1000."""
+    return offsets_list(draw_offsets(spark, seed))
+
+
+def _enlargement(spark: SparkSession, folder: str, with_lines: bool, seed=SEED):
+    headers = read_table(spark, folder, "order_headers")
+    lines = read_table(spark, folder, "order_lines") if with_lines else None
+    return enlarge.plan_enlargement(headers, lines, default_offsets(spark, seed), seed)
+
+
+def shift_order_dates(spark: SparkSession, folder: str, days: int = 365) -> DataFrame:
+    """Every order's four dates moved by ``days`` days."""
+    return enlarge.shift_order_dates(read_table(spark, folder, "order_headers"), days)
+
+
+def assign_order_ids(spark: SparkSession, folder: str, start_after: int = 0) -> DataFrame:
+    """New consecutive order ids in order of order date."""
+    return enlarge.assign_order_ids(read_table(spark, folder, "order_headers"), start_after)
+
+
+def row_guids(spark: SparkSession, folder: str, seed=SEED, table: str = "header") -> DataFrame:
+    """Repeatable GUIDs for the order ids."""
+    return enlarge.row_guids(read_table(spark, folder, "order_headers"), seed, table)
+
+
+def sample_orders(spark: SparkSession, folder: str, n: int = 1000, seed=SEED) -> DataFrame:
+    """Exactly n distinct orders chosen uniformly without replacement for a seed."""
+    return sample_n(
+        distinct_orders(read_table(spark, folder, "order_headers")), n, "sales_order_id", seed
+    )
+
+
+def order_key_map(spark: SparkSession, folder: str) -> DataFrame:
+    """New order id -> (source order id, day offset) for the default enlargement."""
+    return _enlargement(spark, folder, False).key_map
+
+
+def clone_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Only the cloned headers of the default enlargement."""
+    return _enlargement(spark, folder, False).clone_headers()
+
+
+def clone_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Only the cloned lines of the default enlargement."""
+    return _enlargement(spark, folder, True).clone_lines()
