@@ -12,7 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators.dedupe import distinct_orders
 from ledgerline.operators.sampling import draw_offsets, offsets_list, sample_n
-from ledgerline.plans import enlarge, reports, star, typed, validation
+from ledgerline.plans import (
+    checksums,
+    enlarge,
+    enlarged_checks,
+    publish,
+    reports,
+    star,
+    typed,
+    validation,
+)
+from ledgerline.session import scratch_dir
 from ledgerline.sources.snapshot import read_table
 
 SEED = enlarge.DEFAULT_SEED
@@ -233,3 +243,59 @@ def clone_headers(spark: SparkSession, folder: str) -> DataFrame:
 def clone_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Only the cloned lines of the default enlargement."""
     return _enlargement(spark, folder, True).clone_lines()
+
+
+def monthly_order_checksums(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month of order date: orders, lines, summed subtotal and line total."""
+    return checksums.monthly_order_checksums(
+        read_table(spark, folder, "order_headers"), read_table(spark, folder, "order_lines")
+    )
+
+
+def enlarged_monthly_checksums(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly checksums of the enlarged header and line tables."""
+    return checksums.enlarged_monthly_checksums(_enlargement(spark, folder, True))
+
+
+def enlargement_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Checks that the default enlargement kept its promises."""
+    return checksums.enlargement_audit(_enlargement(spark, folder, True))
+
+
+def enlarge_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the enlarged header table (and the key map for the lines); return the table."""
+    e = _enlargement(spark, folder, False)
+    _, written = publish.write_version(
+        spark,
+        scratch_dir(spark, "enlarge_orders"),
+        {"order_headers_enlarged": e.enlarged_headers(), "order_key_map": e.key_map},
+    )
+    return written["order_headers_enlarged"]
+
+
+def enlarge_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the enlarged header and line tables as one version; return the line table."""
+    e = _enlargement(spark, folder, True)
+    _, written = publish.write_version(
+        spark,
+        scratch_dir(spark, "enlarge_order_lines"),
+        {
+            enlarged_checks.HEADERS_TABLE: e.enlarged_headers(),
+            enlarged_checks.LINES_TABLE: e.enlarged_lines(),
+        },
+    )
+    return written[enlarged_checks.LINES_TABLE]
+
+
+def publish_enlarged(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish the enlarged tables together, only if their key and column checks pass."""
+    e = _enlargement(spark, folder, True)
+    return publish.publish(
+        spark,
+        root or scratch_dir(spark, "published_enlargement"),
+        {
+            enlarged_checks.HEADERS_TABLE: e.enlarged_headers(),
+            enlarged_checks.LINES_TABLE: e.enlarged_lines(),
+        },
+        enlarged_checks.enlarged_table_checks,
+    )

@@ -22,7 +22,7 @@ Id assignment at scale:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,6 +84,13 @@ class Enlargement:
     seed: object
     key_map: DataFrame
     max_order_id: int
+    _memo: dict = field(default_factory=dict, repr=False)
+
+    def _once(self, name, build):
+        # Clone lines are numbered through an eager checkpoint; plan each piece once.
+        if name not in self._memo:
+            self._memo[name] = build()
+        return self._memo[name]
 
     @property
     def k(self) -> int:
@@ -91,12 +98,18 @@ class Enlargement:
 
     def clones_per_order(self) -> DataFrame:
         """source_order_id with its clones (new_order_id, day_offset) sorted by new id."""
+        return self._once("per_order", self._clones_per_order)
+
+    def _clones_per_order(self) -> DataFrame:
         return self.key_map.groupBy("source_order_id").agg(
             F.array_sort(F.collect_list(F.struct("new_order_id", "day_offset"))).alias("clones")
         )
 
     def clone_headers(self) -> DataFrame:
         """The cloned headers only, with source_order_id and day_offset."""
+        return self._once("clone_headers", self._clone_headers)
+
+    def _clone_headers(self) -> DataFrame:
         per_order = self.clones_per_order()
         src = self.source_headers
         joined = src.join(per_order, src["sales_order_id"] == per_order["source_order_id"])
@@ -121,6 +134,9 @@ class Enlargement:
 
         Lines of orders that do not exist are not cloned.
         """
+        return self._once("clone_lines", self._clone_lines)
+
+    def _clone_lines(self) -> DataFrame:
         if self.source_lines is None:
             raise ValueError("this enlargement was planned without order lines")
         src = self.source_lines
@@ -156,6 +172,8 @@ class Enlargement:
 
     def enlarged_lines(self) -> DataFrame:
         """Every source line plus its clones, with line total."""
+        if self.source_lines is None:
+            raise ValueError("this enlargement was planned without order lines")
         clones = self.clone_lines().select(*LINE_COLUMNS)
         return typed_lines(self.source_lines.select(*LINE_COLUMNS).unionByName(clones))
 
