@@ -9,24 +9,35 @@ folder (``spark.checkpoint.dir``) and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerline.operators import layout as layout_ops
 from ledgerline.operators.dedupe import distinct_orders
 from ledgerline.operators.sampling import draw_offsets, offsets_list, sample_n
 from ledgerline.plans import (
     checksums,
     enlarge,
     enlarged_checks,
+    layouts,
     publish,
     reports,
     star,
     typed,
     validation,
+    warehouse,
 )
 from ledgerline.session import scratch_dir
+from ledgerline.sources import catalog, snapshot
 from ledgerline.sources.snapshot import read_table
 
 SEED = enlarge.DEFAULT_SEED
 
+# Key columns the order tables are looked up by; their statistics are kept current.
+INDEXED_COLUMNS = {
+    "order_headers": ["sales_order_id", "customer_id", "sales_person_id", "rowguid"],
+    "order_lines": ["sales_order_id", "sales_order_detail_id", "product_id", "rowguid"],
+}
+
 
 def _fact(spark: SparkSession, folder: str) -> DataFrame:
     return star.star_fact(
@@ -299,3 +310,163 @@ def publish_enlarged(spark: SparkSession, folder: str, root: str | None = None)
         },
         enlarged_checks.enlarged_table_checks,
     )
+
+
+# -------------------------------------------------------- catalog and layouts
+
+
+def load_snapshot(
+    spark: SparkSession,
+    folder: str,
+    namespace: str = "sales",
+    location: str | None = None,
+    replace: bool = True,
+) -> DataFrame:
+    """Load every snapshot table into a catalog namespace at a location."""
+    location = location or scratch_dir(spark, f"snapshot_{namespace}")
+    result = snapshot.load_snapshot(spark, folder, namespace, location, replace)
+    for name, cols in INDEXED_COLUMNS.items():
+        catalog.analyze_columns(spark, f"{namespace}.{name}", cols)
+    return result
+
+
+def build_star(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Write the star's fact and four dimensions as tables fact.sales and dim.*."""
+    tables = snapshot.read_snapshot(spark, folder)
+    return warehouse.build_star(spark, tables, location or scratch_dir(spark, "star"))
+
+
+def add_primary_key_constraint(spark: SparkSession, folder: str) -> DataFrame:
+    """Declare the order tables' primary keys only where the loaded rows satisfy them."""
+    namespace = "sales_keys"
+    snapshot.load_snapshot(spark, folder, namespace, scratch_dir(spark, namespace)).collect()
+    results = []
+    for table, name, cols in [
+        ("order_headers", "pk_order_headers", ["sales_order_id"]),
+        ("order_lines", "pk_order_lines", ["sales_order_id", "sales_order_detail_id"]),
+    ]:
+        qualified = f"{namespace}.{table}"
+        catalog.drop_constraint(spark, qualified, name, if_exists=True)
+        results.append(warehouse.add_primary_key(spark, qualified, name, cols))
+    return results[0].unionByName(results[1])
+
+
+def cluster_fact(spark: SparkSession, folder: str, num_files: int | None = None) -> DataFrame:
+    """Store the fact ordered by order date key then customer; return the stored rows."""
+    namespace = "fact_layouts"
+    catalog.create_namespace(spark, namespace, scratch_dir(spark, namespace))
+    return layouts.store_layout(
+        spark, _fact(spark, folder), "clustered", f"{namespace}.fact_clustered", num_files
+    )
+
+
+def covering_fact_copy(spark: SparkSession, folder: str, num_files: int | None = None) -> DataFrame:
+    """Store the report's columns of the fact ordered by date key and product."""
+    namespace = "fact_layouts"
+    catalog.create_namespace(spark, namespace, scratch_dir(spark, namespace))
+    return layouts.store_layout(
+        spark, _fact(spark, folder), "covering", f"{namespace}.fact_covering", num_files
+    )
+
+
+def compare_layouts(
+    spark: SparkSession, folder: str, lo: int = reports.DEFAULT_LO, hi: int = reports.DEFAULT_HI
+) -> DataFrame:
+    """The category report on the unordered, clustered and covering fact: agreement and rows read."""
+    namespace = "fact_compare"
+    catalog.create_namespace(spark, namespace, scratch_dir(spark, namespace))
+    return layouts.compare_layouts(
+        spark, _fact(spark, folder), _products(spark, folder), namespace, lo, hi
+    )
+
+
+def file_scan_cost(
+    spark: SparkSession, folder: str, lo: int = 20130101, hi: int = 20130131
+) -> DataFrame:
+    """Files and rows a one-month date-range read takes from each stored layout of the fact."""
+    namespace = "fact_scan_cost"
+    catalog.create_namespace(spark, namespace, scratch_dir(spark, namespace))
+    return layouts.layout_read_costs(spark, _fact(spark, folder), namespace, lo, hi)
+
+
+def scan_cost(
+    spark: SparkSession, folder: str, lo: int = reports.DEFAULT_LO, hi: int = reports.DEFAULT_HI
+) -> DataFrame:
+    """Segments and rows a date-key range read touches when the fact is cut by month."""
+    return layout_ops.scan_cost(
+        _fact(spark, folder), "order_date_key", lo, hi, F.floor(F.col("order_date_key") / 100)
+    )
+
+
+def column_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, NULLs, min, max and approximate distinct count of the indexed key columns."""
+    return layout_ops.column_profile(
+        read_table(spark, folder, "order_headers"), "order_headers", INDEXED_COLUMNS["order_headers"]
+    ).unionByName(
+        layout_ops.column_profile(
+            read_table(spark, folder, "order_lines"), "order_lines", INDEXED_COLUMNS["order_lines"]
+        )
+    )
+
+
+def column_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """100-bucket equi-height histogram of the fact's order date key."""
+    return layout_ops.equi_height_histogram(_fact(spark, folder), "order_date_key", 100)
+
+
+def orders_by_customer(spark: SparkSession, folder: str, customer_id: int = 11000) -> DataFrame:
+    """All orders of one customer, through a lookup copy sorted by customer."""
+    return layouts.orders_by_key(
+        read_table(spark, folder, "order_headers"),
+        scratch_dir(spark, "lookup"),
+        "customer_id",
+        customer_id,
+    )
+
+
+def orders_by_sales_person(spark: SparkSession, folder: str, sales_person_id: int = 505) -> DataFrame:
+    """All orders of one sales person, through a lookup copy sorted by sales person."""
+    return layouts.orders_by_key(
+        read_table(spark, folder, "order_headers"),
+        scratch_dir(spark, "lookup"),
+        "sales_person_id",
+        sales_person_id,
+    )
+
+
+def order_by_number(spark: SparkSession, folder: str, number: str = "SO100000") -> DataFrame:
+    """The order with this order number, through a lookup copy keyed by order number."""
+    return layouts.order_by_number(
+        read_table(spark, folder, "order_headers"), scratch_dir(spark, "lookup"), number
+    )
+
+
+def order_by_rowguid(spark: SparkSession, folder: str, guid: str | None = None) -> DataFrame:
+    """Orders with this row GUID, ignoring letter case, through a lookup copy keyed by GUID.
+
+    Without a GUID, looks up the lower-cased GUID of the lowest order id.
+    """
+    headers = read_table(spark, folder, "order_headers")
+    if guid is None:
+        guid = headers.orderBy("sales_order_id").select(F.lower("rowguid")).first()[0]
+    return layouts.orders_by_rowguid(headers, scratch_dir(spark, "lookup"), guid)
+
+
+def lines_by_product(spark: SparkSession, folder: str, product_id: int = 877) -> DataFrame:
+    """All order lines of one product, through a lookup copy sorted by product."""
+    return layouts.lines_by_product(
+        read_table(spark, folder, "order_lines"), scratch_dir(spark, "lookup"), product_id
+    )
+
+
+def refresh_star_and_report(
+    spark: SparkSession,
+    folder: str,
+    seed=SEED,
+    lo: int = reports.DEFAULT_LO,
+    hi: int = reports.DEFAULT_HI,
+) -> DataFrame:
+    """Load, enlarge, build the star from the enlarged tables and report sales by category."""
+    return warehouse.refresh_star_and_report(
+        spark, folder, scratch_dir(spark, "refresh"), default_offsets(spark, seed), seed, lo, hi
+    )
