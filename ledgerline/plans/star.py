@@ -104,7 +104,9 @@ def dim_date(headers: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) over the raw tables, used to test the Spark plans.
-STAR_FACT_SQL = """
+def star_fact_sql(headers: str = "order_headers", lines: str = "order_lines") -> str:
+    """The fact over any header and line relations (table names or parenthesised queries)."""
+    return f"""
 SELECT l.sales_order_detail_id, l.sales_order_id,
        CAST(year(h.order_date) * 10000 + month(h.order_date) * 100 + day(h.order_date) AS INTEGER)
            AS order_date_key,
@@ -112,10 +114,13 @@ SELECT l.sales_order_detail_id, l.sales_order_id,
        CAST(round(COALESCE(CAST(round(l.unit_price * (1 - l.unit_price_discount), 6)
                                 AS DECIMAL(38, 6)) * l.order_qty, 0), 4) AS DECIMAL(19, 4))
            AS sales_amount
-FROM (SELECT DISTINCT * FROM order_lines) AS l
-JOIN (SELECT DISTINCT * FROM order_headers) AS h ON l.sales_order_id = h.sales_order_id
+FROM (SELECT DISTINCT * FROM {lines}) AS l
+JOIN (SELECT DISTINCT * FROM {headers}) AS h ON l.sales_order_id = h.sales_order_id
 """
 
+
+STAR_FACT_SQL = star_fact_sql()
+
 DIM_PRODUCT_SQL = """
 SELECT p.product_id, p.name, s.name AS subcategory, c.name AS category
 FROM products AS p

@@ -15,6 +15,7 @@ from ledgerline.functions.columns import order_number
 from ledgerline.operators import constraints as C
 from ledgerline.operators.dedupe import distinct_lines, distinct_orders
 from ledgerline.operators.joins import join_dimension
+from ledgerline.plans.star import DIM_DATE_SQL, STAR_FACT_SQL
 from ledgerline.sources.schema import ORDER_HEADERS, ORDER_LINES
 
 # Names of the star's declared keys: (constraint, fact column, dimension column).
@@ -270,3 +271,35 @@ SELECT DISTINCT sales_order_detail_id, sales_order_id, product_id, order_qty, un
 FROM order_lines AS l
 WHERE NOT EXISTS (SELECT 1 FROM products AS p WHERE p.product_id = l.product_id)
 """
+
+
+def _fk_sql(name: str, column: str, dim_sql: str, dim_column: str) -> str:
+    return (
+        f"SELECT sales_order_detail_id, '{name}' AS constraint_name, "
+        f"CAST({column} AS BIGINT) AS key_value FROM ({STAR_FACT_SQL}) AS f "
+        f"WHERE {column} IS NOT NULL AND NOT EXISTS "
+        f"(SELECT 1 FROM ({dim_sql}) AS d WHERE d.{dim_column} = f.{column})"
+    )
+
+
+CHECK_FACT_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
+    [
+        _fk_sql("fk_sales_date", "order_date_key", DIM_DATE_SQL, "date_key"),
+        _fk_sql("fk_sales_customer", "customer_id", "SELECT customer_id FROM customer_accounts", "customer_id"),
+        _fk_sql("fk_sales_product", "product_id", "SELECT product_id FROM products", "product_id"),
+        _fk_sql("fk_sales_territory", "territory_id", "SELECT territory_id FROM sales_territories", "territory_id"),
+    ]
+)
+
+VALIDATE_STAR_KEYS_SQL = f"""
+SELECT 'pk_sales' AS constraint_name,
+       CAST(COALESCE(sum(n) FILTER (WHERE n > 1 OR sales_order_detail_id IS NULL), 0) AS BIGINT)
+           AS violations
+FROM (SELECT sales_order_detail_id, count(*) AS n FROM ({STAR_FACT_SQL}) GROUP BY 1)
+UNION ALL
+SELECT c.name, CAST(count(b.constraint_name) AS BIGINT)
+FROM (VALUES ('fk_sales_date'), ('fk_sales_customer'), ('fk_sales_product'), ('fk_sales_territory'))
+     AS c(name)
+LEFT JOIN ({CHECK_FACT_FOREIGN_KEYS_SQL}) AS b ON b.constraint_name = c.name
+GROUP BY c.name
+"""

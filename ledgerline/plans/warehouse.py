@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.constraints import key_violation_count
 from ledgerline.plans import reports, star, validation
-from ledgerline.plans.enlarge import plan_enlargement
+from ledgerline.plans.enlarge import ENLARGE_ORDER_LINES_SQL, ENLARGE_ORDERS_SQL, plan_enlargement
 from ledgerline.sources import catalog
 from ledgerline.sources.snapshot import load_snapshot
 
@@ -154,3 +154,12 @@ def refresh_star_and_report(
     return spark.table("report.sales_by_category").orderBy(
         F.col("total_sales").desc_nulls_last(), "category", "subcategory"
     )
+
+
+# Reference SQL (DuckDB): the category report over the star built from the enlarged tables.
+REFRESH_STAR_AND_REPORT_SQL = reports.sales_by_category_sql(
+    star.star_fact_sql(
+        f"(SELECT * EXCLUDE (sales_order_number, total_due) FROM ({ENLARGE_ORDERS_SQL}))",
+        f"(SELECT * EXCLUDE (line_total) FROM ({ENLARGE_ORDER_LINES_SQL}))",
+    )
+)
