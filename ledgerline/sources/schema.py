@@ -42,9 +42,9 @@ class TableSpec:
 
     @property
     def schema(self) -> StructType:
-        return StructType(
-            [StructField(c, t, c not in self.required) for c, t in self.columns]
-        )
+        """Column names and types. Every field is nullable: NOT NULL is a rule the
+        validation jobs check, since Parquet files do not enforce it."""
+        return StructType([StructField(c, t, True) for c, t in self.columns])
 
     @property
     def column_names(self) -> list[str]:
