@@ -55,14 +55,31 @@ def date_key(ts="order_date") -> Column:
     return (F.year(c) * 10000 + F.month(c) * 100 + F.dayofmonth(c)).cast("int")
 
 
+def date_key_window(lo: int, hi: int) -> tuple[Column, Column]:
+    """Timestamps [start, end) covering exactly the days with lo <= date key <= hi.
+
+    A date key names a whole day, so the key range is the same as this
+    timestamp range; unlike the computed key, a plain timestamp comparison is
+    pushed into the Parquet scan and can skip row groups.
+    """
+    start = F.to_timestamp_ntz(F.lit(f"{lo:08d}"), F.lit("yyyyMMdd"))
+    end = F.timestamp_add("DAY", F.lit(1), F.to_timestamp_ntz(F.lit(f"{hi:08d}"), F.lit("yyyyMMdd")))
+    return start, end
+
+
 def month_start(ts="order_date") -> Column:
     """First day of the timestamp's month, as a date."""
     return F.trunc(F.to_date(_col(ts)), "month")
 
 
 def shift_days(ts, days) -> Column:
-    """Move a timestamp by a whole number of days, keeping the time of day; NULL stays NULL."""
-    return F.timestamp_add("DAY", _col(days) if not isinstance(days, int) else F.lit(days), _col(ts))
+    """Move a timestamp by a whole number of days, keeping the time of day; NULL stays NULL.
+
+    Timestamps carry no zone, so a day is exactly 24 hours and the shift is an
+    interval addition (plain microsecond arithmetic, no calendar lookups).
+    """
+    n = F.lit(days) if isinstance(days, int) else _col(days)
+    return _col(ts) + F.make_dt_interval(days=n.cast("int"))
 
 
 def seeded_digest(*parts) -> Column:

@@ -39,9 +39,11 @@ INDEXED_COLUMNS = {
 }
 
 
-def _fact(spark: SparkSession, folder: str) -> DataFrame:
+def _fact(spark: SparkSession, folder: str, date_keys: tuple[int, int] | None = None) -> DataFrame:
     return star.star_fact(
-        read_table(spark, folder, "order_headers"), read_table(spark, folder, "order_lines")
+        read_table(spark, folder, "order_headers"),
+        read_table(spark, folder, "order_lines"),
+        date_keys,
     )
 
 
@@ -88,7 +90,9 @@ def sales_by_category(
     spark: SparkSession, folder: str, lo: int = reports.DEFAULT_LO, hi: int = reports.DEFAULT_HI
 ) -> DataFrame:
     """Sales total and row count per product category and subcategory in a date-key range."""
-    return reports.sales_by_category(_fact(spark, folder), _products(spark, folder), lo, hi)
+    return reports.sales_by_category(
+        _fact(spark, folder, (lo, hi)), _products(spark, folder), lo, hi
+    )
 
 
 def sales_by_category_folded(
@@ -96,7 +100,7 @@ def sales_by_category_folded(
 ) -> DataFrame:
     """The category report with names compared ignoring case and trailing blanks."""
     return reports.sales_by_category_folded(
-        _fact(spark, folder), _products(spark, folder), lo, hi
+        _fact(spark, folder, (lo, hi)), _products(spark, folder), lo, hi
     )
 
 
@@ -106,7 +110,7 @@ def sales_by_region_category(
     """Sales, quantity and row count per territory group and product category."""
     territories = star.dim_territory(read_table(spark, folder, "sales_territories"))
     return reports.sales_by_region_category(
-        _fact(spark, folder), _products(spark, folder), territories, lo, hi
+        _fact(spark, folder, (lo, hi)), _products(spark, folder), territories, lo, hi
     )
 
 
@@ -236,9 +240,8 @@ def row_guids(spark: SparkSession, folder: str, seed=SEED, table: str = "header"
 
 def sample_orders(spark: SparkSession, folder: str, n: int = 1000, seed=SEED) -> DataFrame:
     """Exactly n distinct orders chosen uniformly without replacement for a seed."""
-    return sample_n(
-        distinct_orders(read_table(spark, folder, "order_headers")), n, "sales_order_id", seed
-    )
+    headers = read_table(spark, folder, "order_headers")
+    return sample_n(distinct_orders(headers, headers.columns), n, "sales_order_id", seed)
 
 
 def order_key_map(spark: SparkSession, folder: str) -> DataFrame:
@@ -269,8 +272,19 @@ def enlarged_monthly_checksums(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enlargement_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Checks that the default enlargement kept its promises."""
-    return checksums.enlargement_audit(_enlargement(spark, folder, True))
+    """Write the default enlargement once, then check that the written tables kept its promises."""
+    e = _enlargement(spark, folder, True)
+    _, written = publish.write_version(
+        spark,
+        scratch_dir(spark, "enlargement_audit"),
+        {
+            enlarged_checks.HEADERS_TABLE: e.enlarged_headers(),
+            enlarged_checks.LINES_TABLE: e.enlarged_lines(),
+        },
+    )
+    return checksums.enlargement_audit(
+        e, written[enlarged_checks.HEADERS_TABLE], written[enlarged_checks.LINES_TABLE]
+    )
 
 
 def enlarge_orders(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """One row per key for tables whose repeated keys are exact copies.
 
-The order tables promise that rows sharing their key are exact copies, so
-de-duplicating on the key alone is the same as a full-row DISTINCT but hashes
-and shuffles only the key. Both helpers leave the result hash-partitioned by
-``sales_order_id``, so later joins on the order id reuse that partitioning
-instead of shuffling again.
+Rows sharing an order header's or line's key are exact copies, so keeping
+each distinct row of the *needed columns* (key included) is the same as
+de-duplicating whole rows, while the scan still reads only those columns.
+The rows are hash-partitioned by ``sales_order_id`` before the DISTINCT, so
+the DISTINCT is a hash aggregate that needs no further exchange, and a later
+join on the order id reuses the same partitioning.
 """
 
 from __future__ import annotations
@@ -12,13 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def distinct_orders(headers: DataFrame) -> DataFrame:
-    """Order headers with exact repeated rows kept once."""
-    return headers.dropDuplicates(["sales_order_id"])
+def _distinct(df: DataFrame, keys: list[str], columns: list[str] | None) -> DataFrame:
+    cols = list(columns) if columns else list(df.columns)
+    cols = [k for k in keys if k not in cols] + cols
+    return df.select(*cols).repartition("sales_order_id").distinct()
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Order lines with exact repeated rows kept once, partitioned by order id."""
-    return lines.repartition("sales_order_id").dropDuplicates(
-        ["sales_order_id", "sales_order_detail_id"]
-    )
+def distinct_orders(headers: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Order headers (the given columns, all by default) with repeated rows kept once."""
+    return _distinct(headers, ["sales_order_id"], columns)
+
+
+def distinct_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Order lines (the given columns, all by default) with repeated rows kept once."""
+    return _distinct(lines, ["sales_order_id", "sales_order_detail_id"], columns)

@@ -43,14 +43,14 @@ LINE_GUID_TABLE = "detail"
 
 def shift_order_dates(headers: DataFrame, days: int) -> DataFrame:
     """Each distinct order with its four dates moved ``days`` days, time of day kept."""
-    return distinct_orders(headers).select(
+    return distinct_orders(headers, ["sales_order_id", *SHIFTED_DATES]).select(
         "sales_order_id", *[shift_days(c, days).alias(c) for c in SHIFTED_DATES]
     )
 
 
 def assign_order_ids(headers: DataFrame, start_after: int = 0) -> DataFrame:
     """New consecutive ids start_after + 1, ... in order of order_date, ties by order id."""
-    orders = distinct_orders(headers).select("sales_order_id", "order_date")
+    orders = distinct_orders(headers, ["sales_order_id", "order_date"])
     return assign_consecutive_ids(
         orders, ["order_date", "sales_order_id"], "new_order_id", start_after
     ).select("sales_order_id", "order_date", "new_order_id")
@@ -84,6 +84,7 @@ class Enlargement:
     seed: object
     key_map: DataFrame
     max_order_id: int
+    raw_lines: DataFrame | None = None
     _memo: dict = field(default_factory=dict, repr=False)
 
     def _once(self, name, build):
@@ -140,7 +141,7 @@ class Enlargement:
         if self.source_lines is None:
             raise ValueError("this enlargement was planned without order lines")
         src = self.source_lines
-        max_line = _max(src, "sales_order_detail_id")
+        max_line = _max(self.raw_lines, "sales_order_detail_id")
         per_order = self.clones_per_order()
         with_clones = src.join(per_order, src["sales_order_id"] == per_order["source_order_id"])
         ranked = assign_consecutive_ids(
@@ -187,9 +188,10 @@ def plan_enlargement(
     shifted order date, then the offset, then the source id.
     """
     offsets = sorted(set(int(d) for d in offsets))
-    src_headers = distinct_orders(headers)
-    src_lines = distinct_lines(lines) if lines is not None else None
-    max_order = _max(src_headers, "sales_order_id")
+    src_headers = distinct_orders(headers, HEADER_COLUMNS)
+    src_lines = distinct_lines(lines, LINE_COLUMNS) if lines is not None else None
+    # Repeated rows do not change a maximum, so read it from the raw table without de-duplicating.
+    max_order = _max(headers, "sales_order_id")
     keys = src_headers.select(
         F.col("sales_order_id").alias("source_order_id"),
         "order_date",
@@ -202,7 +204,7 @@ def plan_enlargement(
     key_map = assign_consecutive_ids(
         keys, ["shifted_order_date", "day_offset", "source_order_id"], "new_order_id", max_order
     ).select("new_order_id", "source_order_id", "day_offset")
-    return Enlargement(src_headers, src_lines, offsets, seed, key_map, max_order)
+    return Enlargement(src_headers, src_lines, offsets, seed, key_map, max_order, lines)
 
 
 # ----------------------------------------------------------- reference SQL (DuckDB)

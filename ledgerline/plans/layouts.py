@@ -21,6 +21,7 @@ from ledgerline.operators.dedupe import distinct_lines, distinct_orders
 from ledgerline.plans.reports import DEFAULT_HI, DEFAULT_LO, sales_by_category
 from ledgerline.plans.star import STAR_FACT_SQL
 from ledgerline.sources import catalog
+from ledgerline.sources.schema import HEADER_COLUMNS, LINE_COLUMNS
 
 CLUSTER_KEYS = ["order_date_key", "customer_id"]
 COVERING_KEYS = ["order_date_key", "product_id"]
@@ -127,7 +128,9 @@ def orders_by_key(
     L.write_clustered(
         L.lookup_copy(headers, key_expr, key, ["sales_order_id"]), [key], path=path, num_files=num_files
     )
-    return L.lookup(distinct_orders(headers), spark.read.parquet(path), key, value, ["sales_order_id"])
+    return L.lookup(
+        distinct_orders(headers, HEADER_COLUMNS), spark.read.parquet(path), key, value, ["sales_order_id"]
+    )
 
 
 def order_by_number(headers: DataFrame, copy_root: str, number: str) -> DataFrame:
@@ -158,7 +161,9 @@ def lines_by_product(
         path=path,
         num_files=num_files,
     )
-    return L.lookup(distinct_lines(lines), spark.read.parquet(path), "product_id", product_id, row_key)
+    return L.lookup(
+        distinct_lines(lines, LINE_COLUMNS), spark.read.parquet(path), "product_id", product_id, row_key
+    )
 
 
 # ----------------------------------------------------------- reference SQL (DuckDB)

@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import date_key, line_total, sales_amount
+from ledgerline.functions.columns import date_key, date_key_window, line_total, sales_amount
 from ledgerline.operators.dedupe import distinct_lines, distinct_orders
-from ledgerline.operators.joins import join_dimension
 
 FACT_COLUMNS = [
     "sales_order_detail_id",
@@ -27,19 +26,36 @@ FACT_COLUMNS = [
 ]
 
 
-def star_fact(headers: DataFrame, lines: DataFrame) -> DataFrame:
+def star_fact(
+    headers: DataFrame, lines: DataFrame, date_keys: tuple[int, int] | None = None
+) -> DataFrame:
     """One row per order line that has an order, with the order's keys and the line's amount.
 
     Both inputs are de-duplicated on their keys with the order id as the
     shuffle key, so the join reuses that partitioning: one exchange per table.
+    With ``date_keys`` = (lo, hi) only orders whose date key is in that range
+    are kept, filtered in the header scan before anything is shuffled.
     """
-    orders = distinct_orders(headers).select(
+    if date_keys is not None:
+        start, end = date_key_window(*date_keys)
+        headers = headers.where((F.col("order_date") >= start) & (F.col("order_date") < end))
+    orders = distinct_orders(
+        headers, ["sales_order_id", "order_date", "customer_id", "territory_id"]
+    ).select(
         "sales_order_id",
         date_key("order_date").alias("order_date_key"),
         "customer_id",
         "territory_id",
     )
-    order_lines = distinct_lines(lines).select(
+    line_cols = [
+        "sales_order_id",
+        "sales_order_detail_id",
+        "product_id",
+        "order_qty",
+        "unit_price",
+        "unit_price_discount",
+    ]
+    order_lines = distinct_lines(lines, line_cols).select(
         "sales_order_detail_id",
         "sales_order_id",
         "product_id",
@@ -52,18 +68,21 @@ def star_fact(headers: DataFrame, lines: DataFrame) -> DataFrame:
 def dim_product(
     products: DataFrame, subcategories: DataFrame, categories: DataFrame
 ) -> DataFrame:
-    """One row per product with its subcategory and category names, kept exactly as stored."""
+    """One row per product with its subcategory and category names, kept exactly as stored.
+
+    The catalogue tables are joined without hints: the planner broadcasts them
+    only when their file-size estimate is under its broadcast threshold.
+    """
     sub = subcategories.select(
         "product_subcategory_id", "product_category_id", F.col("name").alias("subcategory")
     )
     cat = categories.select("product_category_id", F.col("name").alias("category"))
-    sub_cat = join_dimension(sub, cat, "product_category_id", "left")
-    return join_dimension(
-        products.select("product_id", "name", "product_subcategory_id"),
-        sub_cat,
-        "product_subcategory_id",
-        "left",
-    ).select("product_id", "name", "subcategory", "category")
+    sub_cat = sub.join(cat, "product_category_id", "left")
+    return (
+        products.select("product_id", "name", "product_subcategory_id")
+        .join(sub_cat, "product_subcategory_id", "left")
+        .select("product_id", "name", "subcategory", "category")
+    )
 
 
 def dim_customer(customers: DataFrame) -> DataFrame:

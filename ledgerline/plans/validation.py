@@ -104,7 +104,7 @@ def validate_order_tables(headers: DataFrame, lines: DataFrame) -> DataFrame:
 def orphan_order_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Distinct order lines whose order id matches no order header."""
     return (
-        distinct_lines(lines)
+        distinct_lines(lines, ["sales_order_detail_id", "sales_order_id", "product_id", "order_qty"])
         .join(headers.select("sales_order_id"), "sales_order_id", "left_anti")
         .select("sales_order_detail_id", "sales_order_id", "product_id", "order_qty")
     )
@@ -113,7 +113,7 @@ def orphan_order_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
 def orders_without_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Distinct order headers that have no order line."""
     return (
-        distinct_orders(headers)
+        distinct_orders(headers, ["sales_order_id", "order_date", "status", "customer_id"])
         .join(lines.select("sales_order_id"), "sales_order_id", "left_anti")
         .select("sales_order_id", "order_date", "status", "customer_id")
     )
@@ -121,9 +121,10 @@ def orders_without_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 def lines_with_unknown_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct order lines whose product id matches no product."""
+    cols = ["sales_order_detail_id", "sales_order_id", "product_id", "order_qty", "unit_price"]
     return join_dimension(
-        distinct_lines(lines), products.select("product_id"), "product_id", "left_anti"
-    ).select("sales_order_detail_id", "sales_order_id", "product_id", "order_qty", "unit_price")
+        distinct_lines(lines, cols), products.select("product_id"), "product_id", "left_anti"
+    ).select(*cols)
 
 
 def check_fact_foreign_keys(
