@@ -1,0 +1,5 @@
+"""Streaming jobs.
+
+None of the toolkit's work is a stream: snapshots are loaded as whole tables
+and every job is a batch plan, so this package defines no jobs.
+"""
