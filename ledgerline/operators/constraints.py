@@ -102,14 +102,16 @@ def foreign_key_breaks(
     constraint_name: str,
     row_id: str,
 ) -> DataFrame:
-    """Fact rows whose non-NULL ``fact_col`` matches no ``dim_col`` of ``dim``."""
+    """Fact rows whose non-NULL ``fact_col`` matches no ``dim_col`` of ``dim``.
+
+    The fact's distinct key values are checked first (partial aggregation
+    collapses a hot key before any shuffle); only the fact rows holding one of
+    the missing values are then fetched.
+    """
     keys = dim.select(F.col(dim_col).alias(fact_col)).where(F.col(fact_col).isNotNull())
-    return join_dimension(
-        fact.where(F.col(fact_col).isNotNull()).select(row_id, fact_col),
-        keys,
-        fact_col,
-        "left_anti",
-    ).select(
+    present = fact.where(F.col(fact_col).isNotNull()).select(row_id, fact_col)
+    missing = join_dimension(present.select(fact_col).distinct(), keys, fact_col, "left_anti")
+    return join_dimension(present, missing, fact_col, "left_semi").select(
         row_id,
         F.lit(constraint_name).alias("constraint_name"),
         F.col(fact_col).cast("bigint").alias("key_value"),

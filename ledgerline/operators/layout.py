@@ -17,14 +17,20 @@ def _files(spark: SparkSession, num_files: int | None) -> int:
     return num_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def clustered(df: DataFrame, keys: list[str], num_files: int | None = None) -> DataFrame:
+def clustered(
+    df: DataFrame, keys: list[str], num_files: int | None = None, tiebreak: list[str] | None = None
+) -> DataFrame:
     """``df`` range-partitioned on ``keys`` and sorted inside each partition.
 
     Written out, partition i becomes a file whose key range lies after that of
-    partition i - 1 (ranges meet at most at a boundary value).
+    partition i - 1 (ranges meet at most at a boundary value). ``tiebreak``
+    columns (a unique row key) extend the sort so that range bounds can fall
+    inside one heavily repeated key value: a hot key is spread over several
+    files instead of landing in one task.
     """
     n = _files(df.sparkSession, num_files)
-    return df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    order = list(keys) + [c for c in (tiebreak or []) if c not in keys]
+    return df.repartitionByRange(n, *order).sortWithinPartitions(*order)
 
 
 def write_clustered(
@@ -33,9 +39,10 @@ def write_clustered(
     path: str | None = None,
     table: str | None = None,
     num_files: int | None = None,
+    tiebreak: list[str] | None = None,
 ) -> None:
     """Store ``df`` ordered by ``keys`` at ``path`` or as catalog table ``table``."""
-    writer = clustered(df, keys, num_files).write.format("parquet")
+    writer = clustered(df, keys, num_files, tiebreak).write.format("parquet")
     if table:
         if path:
             writer = writer.option("path", path)

@@ -65,9 +65,10 @@ def row_guids(headers: DataFrame, seed, table: str = HEADER_GUID_TABLE) -> DataF
     )
 
 
-def _max(df: DataFrame, column: str) -> int:
-    value = df.agg(F.max(column)).first()[0]
-    return int(value) if value is not None else 0
+def _max_and_count(df: DataFrame, column: str) -> tuple[int, int]:
+    """The largest ``column`` value (0 if none) and the row count, in one pass."""
+    row = df.agg(F.max(column), F.count(F.lit(1))).first()
+    return (int(row[0]) if row[0] is not None else 0), int(row[1])
 
 
 @dataclass
@@ -141,13 +142,14 @@ class Enlargement:
         if self.source_lines is None:
             raise ValueError("this enlargement was planned without order lines")
         src = self.source_lines
-        max_line = _max(self.raw_lines, "sales_order_detail_id")
+        max_line, raw_count = _max_and_count(self.raw_lines, "sales_order_detail_id")
         per_order = self.clones_per_order()
         with_clones = src.join(per_order, src["sales_order_id"] == per_order["source_order_id"])
         ranked = assign_consecutive_ids(
             with_clones.select(*[src[c] for c in LINE_COLUMNS], "clones"),
             ["sales_order_detail_id"],
             "line_rank",
+            rows_hint=raw_count,
         )
         exploded = ranked.select("*", F.posexplode("clones").alias("pos", "c"))
         new_line = (
@@ -191,7 +193,7 @@ def plan_enlargement(
     src_headers = distinct_orders(headers, HEADER_COLUMNS)
     src_lines = distinct_lines(lines, LINE_COLUMNS) if lines is not None else None
     # Repeated rows do not change a maximum, so read it from the raw table without de-duplicating.
-    max_order = _max(headers, "sales_order_id")
+    max_order, raw_count = _max_and_count(headers, "sales_order_id")
     keys = src_headers.select(
         F.col("sales_order_id").alias("source_order_id"),
         "order_date",
@@ -202,7 +204,11 @@ def plan_enlargement(
         shift_days("order_date", F.col("day_offset")).alias("shifted_order_date"),
     )
     key_map = assign_consecutive_ids(
-        keys, ["shifted_order_date", "day_offset", "source_order_id"], "new_order_id", max_order
+        keys,
+        ["shifted_order_date", "day_offset", "source_order_id"],
+        "new_order_id",
+        max_order,
+        rows_hint=raw_count * len(offsets),
     ).select("new_order_id", "source_order_id", "day_offset")
     return Enlargement(src_headers, src_lines, offsets, seed, key_map, max_order, lines)
 

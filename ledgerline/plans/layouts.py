@@ -38,7 +38,9 @@ def store_layout(
         fact.write.mode("overwrite").format("parquet").saveAsTable(table)
         stats = ["order_date_key", "product_id"]
     elif layout == "clustered":
-        L.write_clustered(fact, CLUSTER_KEYS, table=table, num_files=num_files)
+        L.write_clustered(
+            fact, CLUSTER_KEYS, table=table, num_files=num_files, tiebreak=["sales_order_detail_id"]
+        )
         stats = CLUSTER_KEYS
     elif layout == "covering":
         L.write_clustered(
@@ -46,6 +48,7 @@ def store_layout(
             COVERING_KEYS,
             table=table,
             num_files=num_files,
+            tiebreak=COVERING_INCLUDE,
         )
         stats = COVERING_KEYS
     else:
@@ -126,7 +129,11 @@ def orders_by_key(
     key_expr = copy_key if copy_key is not None else F.col(key)
     path = f"{copy_root.rstrip('/')}/by_{key}"
     L.write_clustered(
-        L.lookup_copy(headers, key_expr, key, ["sales_order_id"]), [key], path=path, num_files=num_files
+        L.lookup_copy(headers, key_expr, key, ["sales_order_id"]),
+        [key],
+        path=path,
+        num_files=num_files,
+        tiebreak=["sales_order_id"],
     )
     return L.lookup(
         distinct_orders(headers, HEADER_COLUMNS), spark.read.parquet(path), key, value, ["sales_order_id"]
@@ -160,6 +167,7 @@ def lines_by_product(
         ["product_id"],
         path=path,
         num_files=num_files,
+        tiebreak=row_key,
     )
     return L.lookup(
         distinct_lines(lines, LINE_COLUMNS), spark.read.parquet(path), "product_id", product_id, row_key
