@@ -368,18 +368,22 @@ def add_primary_key_constraint(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_fact(spark: SparkSession, folder: str, num_files: int | None = None) -> DataFrame:
     """Store the fact ordered by order date key then customer; return the stored rows."""
     namespace = "fact_layouts"
-    catalog.create_namespace(spark, namespace, scratch_dir(spark, namespace))
+    location = scratch_dir(spark, namespace)
+    catalog.create_namespace(spark, namespace, location)
     return layouts.store_layout(
-        spark, _fact(spark, folder), "clustered", f"{namespace}.fact_clustered", num_files
+        spark, _fact(spark, folder), "clustered", f"{namespace}.fact_clustered",
+        f"{location}/clustered", num_files,
     )
 
 
 def covering_fact_copy(spark: SparkSession, folder: str, num_files: int | None = None) -> DataFrame:
     """Store the report's columns of the fact ordered by date key and product."""
     namespace = "fact_layouts"
-    catalog.create_namespace(spark, namespace, scratch_dir(spark, namespace))
+    location = scratch_dir(spark, namespace)
+    catalog.create_namespace(spark, namespace, location)
     return layouts.store_layout(
-        spark, _fact(spark, folder), "covering", f"{namespace}.fact_covering", num_files
+        spark, _fact(spark, folder), "covering", f"{namespace}.fact_covering",
+        f"{location}/covering", num_files,
     )
 
 
@@ -388,9 +392,10 @@ def compare_layouts(
 ) -> DataFrame:
     """The category report on the unordered, clustered and covering fact: agreement and rows read."""
     namespace = "fact_compare"
-    catalog.create_namespace(spark, namespace, scratch_dir(spark, namespace))
+    location = scratch_dir(spark, namespace)
+    catalog.create_namespace(spark, namespace, location)
     return layouts.compare_layouts(
-        spark, _fact(spark, folder), _products(spark, folder), namespace, lo, hi
+        spark, _fact(spark, folder), _products(spark, folder), namespace, location, lo, hi
     )
 
 
@@ -399,8 +404,9 @@ def file_scan_cost(
 ) -> DataFrame:
     """Files and rows a one-month date-range read takes from each stored layout of the fact."""
     namespace = "fact_scan_cost"
-    catalog.create_namespace(spark, namespace, scratch_dir(spark, namespace))
-    return layouts.layout_read_costs(spark, _fact(spark, folder), namespace, lo, hi)
+    location = scratch_dir(spark, namespace)
+    catalog.create_namespace(spark, namespace, location)
+    return layouts.layout_read_costs(spark, _fact(spark, folder), namespace, location, lo, hi)
 
 
 def scan_cost(

@@ -106,12 +106,14 @@ def foreign_key_breaks(
 
     The fact's distinct key values are checked first (partial aggregation
     collapses a hot key before any shuffle); only the fact rows holding one of
-    the missing values are then fetched.
+    the missing values are then fetched. That last semi join is left to the
+    planner: adaptive execution measures the missing values once they are
+    shuffled and broadcasts them only if they turn out small.
     """
     keys = dim.select(F.col(dim_col).alias(fact_col)).where(F.col(fact_col).isNotNull())
     present = fact.where(F.col(fact_col).isNotNull()).select(row_id, fact_col)
     missing = join_dimension(present.select(fact_col).distinct(), keys, fact_col, "left_anti")
-    return join_dimension(present, missing, fact_col, "left_semi").select(
+    return present.join(missing, fact_col, "left_semi").select(
         row_id,
         F.lit(constraint_name).alias("constraint_name"),
         F.col(fact_col).cast("bigint").alias("key_value"),

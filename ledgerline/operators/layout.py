@@ -36,19 +36,12 @@ def clustered(
 def write_clustered(
     df: DataFrame,
     keys: list[str],
-    path: str | None = None,
-    table: str | None = None,
+    path: str,
     num_files: int | None = None,
     tiebreak: list[str] | None = None,
 ) -> None:
-    """Store ``df`` ordered by ``keys`` at ``path`` or as catalog table ``table``."""
-    writer = clustered(df, keys, num_files, tiebreak).write.format("parquet")
-    if table:
-        if path:
-            writer = writer.option("path", path)
-        writer.mode("overwrite").saveAsTable(table)
-    else:
-        writer.mode("errorifexists").save(path)
+    """Store ``df`` ordered by ``keys`` as Parquet files in the new folder ``path``."""
+    clustered(df, keys, num_files, tiebreak).write.mode("errorifexists").parquet(path)
 
 
 def covering(df: DataFrame, keys: list[str], include: list[str]) -> DataFrame:

@@ -30,31 +30,35 @@ COVERING_INCLUDE = ["sales_amount", "order_qty"]
 FACT_PRIMARY_KEY = ("pk_sales", "PRIMARY KEY (sales_order_detail_id)")
 
 
-def store_layout(
-    spark: SparkSession, fact: DataFrame, layout: str, table: str, num_files: int | None = None
-) -> DataFrame:
-    """Write ``fact`` as catalog table ``table`` in the named layout and refresh its statistics."""
+def layout_frame(fact: DataFrame, layout: str, num_files: int | None = None) -> DataFrame:
+    """``fact`` arranged as the named layout, ready to be written."""
     if layout == "unordered":
-        fact.write.mode("overwrite").format("parquet").saveAsTable(table)
-        stats = ["order_date_key", "product_id"]
-    elif layout == "clustered":
-        L.write_clustered(
-            fact, CLUSTER_KEYS, table=table, num_files=num_files, tiebreak=["sales_order_detail_id"]
-        )
-        stats = CLUSTER_KEYS
-    elif layout == "covering":
-        L.write_clustered(
+        return fact
+    if layout == "clustered":
+        return L.clustered(fact, CLUSTER_KEYS, num_files, tiebreak=["sales_order_detail_id"])
+    if layout == "covering":
+        return L.clustered(
             L.covering(fact, COVERING_KEYS, COVERING_INCLUDE),
             COVERING_KEYS,
-            table=table,
-            num_files=num_files,
+            num_files,
             tiebreak=COVERING_INCLUDE,
         )
-        stats = COVERING_KEYS
-    else:
-        raise ValueError(f"unknown layout {layout}")
-    catalog.analyze_columns(spark, table, stats)
-    return spark.table(table)
+    raise ValueError(f"unknown layout {layout}")
+
+
+def store_layout(
+    spark: SparkSession,
+    fact: DataFrame,
+    layout: str,
+    table: str,
+    location: str,
+    num_files: int | None = None,
+) -> DataFrame:
+    """Write ``fact`` in the named layout as table ``table`` and refresh its statistics."""
+    stored = catalog.replace_table(spark, layout_frame(fact, layout, num_files), table, location)
+    keys = CLUSTER_KEYS if layout == "clustered" else COVERING_KEYS
+    catalog.analyze_columns(spark, table, keys)
+    return stored
 
 
 def compare_layouts(
@@ -62,19 +66,20 @@ def compare_layouts(
     fact: DataFrame,
     products: DataFrame,
     namespace: str,
+    location: str,
     lo: int,
     hi: int,
     num_files: int | None = None,
 ) -> DataFrame:
     """Run the category report on the three layouts; report agreement and rows read.
 
-    The clustered and covering copies are dropped afterwards (their files go
-    with them, being managed tables of this run's namespace) and the primary
-    key is declared again on the unordered fact.
+    The clustered and covering tables are dropped from the catalog afterwards
+    and the primary key is declared again on the unordered fact.
     """
     tables = {name: f"{namespace}.fact_{name}" for name in ("unordered", "clustered", "covering")}
     stored = {
-        name: store_layout(spark, fact, name, table, num_files) for name, table in tables.items()
+        name: store_layout(spark, fact, name, table, f"{location.rstrip('/')}/{name}", num_files)
+        for name, table in tables.items()
     }
     reports = {name: sales_by_category(df, products, lo, hi) for name, df in stored.items()}
     base = reports["unordered"]
@@ -102,13 +107,21 @@ def compare_layouts(
 
 
 def layout_read_costs(
-    spark: SparkSession, fact: DataFrame, namespace: str, lo: int, hi: int, num_files: int | None = None
+    spark: SparkSession,
+    fact: DataFrame,
+    namespace: str,
+    location: str,
+    lo: int,
+    hi: int,
+    num_files: int | None = None,
 ) -> DataFrame:
     """Files and rows a date-range read takes from each stored layout of the fact."""
     parts = []
     for name in ("unordered", "clustered", "covering"):
         table = f"{namespace}.fact_{name}"
-        stored = store_layout(spark, fact, name, table, num_files)
+        stored = store_layout(
+            spark, fact, name, table, f"{location.rstrip('/')}/{name}", num_files
+        )
         parts.append(
             L.file_scan_cost(stored, "order_date_key", lo, hi).select(
                 F.lit(name).alias("layout"), "*"

@@ -60,8 +60,9 @@ def build_star(
     written = {}
     for name, df in frames.items():
         target = _qualify(name, fact_namespace, dim_namespace)
-        df.write.mode("overwrite").format("parquet").saveAsTable(target)
-        written[name] = spark.table(target)
+        written[name] = catalog.replace_table(
+            spark, df, target, f"{location.rstrip('/')}/{target.replace('.', '/')}"
+        )
     fact_table = _qualify("fact.sales", fact_namespace, dim_namespace)
     catalog.record_constraint(spark, fact_table, "pk_sales", "PRIMARY KEY (sales_order_detail_id)")
     dims = {
@@ -150,7 +151,7 @@ def refresh_star_and_report(
     build_star(spark, tables, root, "fact", "dim").collect()
     report = reports.sales_by_category(spark.table("fact.sales"), spark.table("dim.product"), lo, hi)
     catalog.create_namespace(spark, "report", f"{root}/report")
-    report.write.mode("overwrite").format("parquet").saveAsTable("report.sales_by_category")
+    catalog.replace_table(spark, report, "report.sales_by_category", f"{root}/report/sales_by_category")
     return spark.table("report.sales_by_category").orderBy(
         F.col("total_sales").desc_nulls_last(), "category", "subcategory"
     )

@@ -59,22 +59,22 @@ def load_snapshot(
     All files are checked against their declared schema before any table is
     written, so a bad file leaves the namespace as it was. Rows are copied as
     they are (repeats, orphans and odd text included). Each table is replaced
-    as a whole, so loading twice never doubles rows; tables of the namespace
-    that the snapshot does not name are left alone.
+    as a whole (written to a new folder under ``location/<table>``, then the
+    catalog entry is switched), so loading twice never doubles rows; tables of
+    the namespace that the snapshot does not name are left alone. With
+    ``replace`` false an existing table is an error.
 
     Returns one row per table: table_name, row_count, column_count.
     """
     frames = read_snapshot(spark, folder)
     catalog.create_namespace(spark, namespace, location)
-    mode = "overwrite" if replace else "errorifexists"
+    if not replace:
+        present = [s.name for s in SNAPSHOT_TABLES if spark.catalog.tableExists(f"{namespace}.{s.name}")]
+        if present:
+            raise FileExistsError(f"{namespace} already holds {', '.join(present)}")
     for spec in SNAPSHOT_TABLES:
-        target = f"{namespace}.{spec.name}"
-        (
-            frames[spec.name]
-            .write.mode(mode)
-            .format("parquet")
-            .option("path", f"{location.rstrip('/')}/{spec.name}")
-            .saveAsTable(target)
+        catalog.replace_table(
+            spark, frames[spec.name], f"{namespace}.{spec.name}", f"{location.rstrip('/')}/{spec.name}"
         )
     parts = [
         spark.table(f"{namespace}.{spec.name}")
