@@ -217,3 +217,8 @@ FROM (SELECT order_date_key // 100 AS segment, min(order_date_key) AS lo, max(or
              count(*) FILTER (WHERE order_date_key BETWEEN {DEFAULT_LO} AND {DEFAULT_HI}) AS m
       FROM ({STAR_FACT_SQL}) GROUP BY 1)
 """
+
+
+def drop_layout(spark: SparkSession, table: str) -> None:
+    """Drop a stored layout from the catalog; queries go back to the unordered table."""
+    catalog.drop_tables(spark, [table])

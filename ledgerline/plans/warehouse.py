@@ -164,3 +164,99 @@ REFRESH_STAR_AND_REPORT_SQL = reports.sales_by_category_sql(
         f"(SELECT * EXCLUDE (line_total) FROM ({ENLARGE_ORDER_LINES_SQL}))",
     )
 )
+
+
+def copy_table(
+    spark: SparkSession, df: DataFrame, spec, table: str, location: str
+) -> DataFrame:
+    """Copy rows into ``table`` keeping their ids and GUIDs: the declared stored columns only.
+
+    Computed columns are left out; readers derive them again (``typed_headers``,
+    ``typed_lines``).
+    """
+    from ledgerline.plans.typed import conform
+
+    return catalog.replace_table(spark, conform(df, spec), table, location)
+
+
+def append_rows(
+    spark: SparkSession,
+    df: DataFrame,
+    spec,
+    table: str,
+    id_column: str,
+    order_by: list[str],
+) -> DataFrame:
+    """Append ``df`` to ``table`` with new consecutive ids after the table's highest id.
+
+    ``df`` carries every stored column except ``id_column``; ids are given in
+    order of ``order_by`` (a total order), like an identity column filled by an
+    ordered insert. The new rows are added as new files next to the table's
+    files; nothing already stored is rewritten.
+    """
+    from ledgerline.operators.keys import assign_consecutive_ids
+    from ledgerline.plans.typed import conform
+
+    current = spark.table(table)
+    top = current.agg(F.max(id_column)).first()[0] or 0
+    numbered = assign_consecutive_ids(df, order_by, id_column, int(top))
+    conform(numbered, spec).write.insertInto(table)
+    return spark.table(table)
+
+
+def add_constraint(
+    spark: SparkSession,
+    table: str,
+    name: str,
+    kind: str,
+    columns: list[str],
+    references: tuple[str, list[str]] | None = None,
+) -> DataFrame:
+    """Declare a primary key, unique key or foreign key only if the stored rows satisfy it.
+
+    ``kind`` is 'primary_key', 'unique' or 'foreign_key' (with ``references`` =
+    (table, columns)). Returns table_name, constraint_name, violations, accepted.
+    """
+    df = spark.table(table)
+    if kind == "primary_key":
+        return add_primary_key(spark, table, name, columns)
+    if kind == "unique":
+        violations = key_violation_count(df, [F.col(c) for c in columns], False).first()[0]
+        definition = f"UNIQUE ({', '.join(columns)})"
+    elif kind == "foreign_key":
+        ref_table, ref_cols = references
+        ref = spark.table(ref_table).select(
+            *[F.col(r).alias(c) for r, c in zip(ref_cols, columns)]
+        )
+        present = df.select(*columns).dropna()
+        violations = present.join(ref, columns, "left_anti").count()
+        definition = (
+            f"FOREIGN KEY ({', '.join(columns)}) REFERENCES {ref_table} ({', '.join(ref_cols)})"
+        )
+    else:
+        raise ValueError(f"unknown constraint kind {kind}")
+    accepted = violations == 0
+    if accepted:
+        catalog.record_constraint(spark, table, name, definition)
+    return spark.createDataFrame(
+        [(table.split(".")[-1], name, int(violations), accepted)],
+        "table_name string, constraint_name string, violations bigint, accepted boolean",
+    )
+
+
+def drop_star(spark: SparkSession, fact_namespace: str = "fact", dim_namespace: str = "dim") -> None:
+    """Tear the star down: its foreign keys, the fact, the four dimensions, then both namespaces.
+
+    Every step is skipped when already done, so a teardown can be repeated.
+    Namespaces are dropped without CASCADE: one still holding other tables
+    stays. Table files are left where they are.
+    """
+    fact_table = f"{fact_namespace}.sales"
+    if spark.catalog.tableExists(fact_table):
+        for fk, _, _ in validation.STAR_FOREIGN_KEYS:
+            catalog.drop_constraint(spark, fact_table, fk, if_exists=True)
+    names = [_qualify(n, fact_namespace, dim_namespace) for n in STAR_TABLES]
+    catalog.drop_tables(spark, names)
+    for ns in (fact_namespace, dim_namespace):
+        if spark.catalog.databaseExists(ns) and not spark.catalog.listTables(ns):
+            catalog.drop_namespace(spark, ns)

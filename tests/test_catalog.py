@@ -110,3 +110,39 @@ def test_publish_enlarged_refuses_snapshot_with_shared_guids(spark):
     assert len({r["published"] for r in rows}) == 1
     failing = [r for r in rows if r["violations"] > 0]
     assert (not rows[0]["published"]) == bool(failing)
+
+
+def test_copy_append_constraints_and_teardown(spark, workdir):
+    from ledgerline.plans import warehouse
+    from ledgerline.sources.schema import ORDER_HEADERS
+    from ledgerline.sources.snapshot import read_table
+
+    folder = snapshot("sf0.001")
+    headers = read_table(spark, folder, "order_headers").dropDuplicates(["sales_order_id"])
+    catalog.create_namespace(spark, "t_copy", workdir)
+    table = "t_copy.order_headers"
+    copied = warehouse.copy_table(spark, headers, ORDER_HEADERS, table, f"{workdir}/h")
+    n = copied.count()
+    top = copied.agg(F.max("sales_order_id")).first()[0]
+    extra = headers.limit(5).drop("sales_order_id")
+    out = warehouse.append_rows(
+        spark, extra, ORDER_HEADERS, table, "sales_order_id", ["order_date", "rowguid"]
+    )
+    assert out.count() == n + 5
+    new_ids = sorted(r[0] for r in out.where(F.col("sales_order_id") > top).select("sales_order_id").collect())
+    assert new_ids == list(range(top + 1, top + 6))
+    pk = warehouse.add_constraint(spark, table, "pk_h", "primary_key", ["sales_order_id"]).first()
+    assert pk["accepted"]
+    uq = warehouse.add_constraint(spark, table, "uq_guid", "unique", ["rowguid"]).first()
+    assert not uq["accepted"]  # the appended rows repeat five GUIDs
+    # Star teardown can be repeated and leaves no star tables.
+    jobs.build_star(spark, folder, f"{workdir}/star")
+    fk = warehouse.add_constraint(
+        spark, "fact.sales", "fk_x", "foreign_key", ["product_id"], ("dim.product", ["product_id"])
+    ).first()
+    assert fk["violations"] == spark.table("fact.sales").join(
+        spark.table("dim.product"), "product_id", "left_anti").count()
+    warehouse.drop_star(spark)
+    warehouse.drop_star(spark)
+    assert not spark.catalog.tableExists("fact.sales")
+    assert not spark.catalog.databaseExists("dim")
