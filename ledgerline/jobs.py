@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import layout as layout_ops
-from ledgerline.operators.dedupe import distinct_orders
 from ledgerline.operators.sampling import draw_offsets, offsets_list, sample_n
 from ledgerline.plans import (
     checksums,
@@ -240,8 +239,7 @@ def row_guids(spark: SparkSession, folder: str, seed=SEED, table: str = "header"
 
 def sample_orders(spark: SparkSession, folder: str, n: int = 1000, seed=SEED) -> DataFrame:
     """Exactly n distinct orders chosen uniformly without replacement for a seed."""
-    headers = read_table(spark, folder, "order_headers")
-    return sample_n(distinct_orders(headers, headers.columns), n, "sales_order_id", seed)
+    return sample_n(read_table(spark, folder, "order_headers"), n, "sales_order_id", seed)
 
 
 def order_key_map(spark: SparkSession, folder: str) -> DataFrame:

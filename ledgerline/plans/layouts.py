@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import order_number
 from ledgerline.operators import layout as L
-from ledgerline.operators.dedupe import distinct_lines, distinct_orders
 from ledgerline.plans.reports import DEFAULT_HI, DEFAULT_LO, sales_by_category
 from ledgerline.plans.star import STAR_FACT_SQL
 from ledgerline.sources import catalog
@@ -148,9 +147,10 @@ def orders_by_key(
         num_files=num_files,
         tiebreak=["sales_order_id"],
     )
+    # Repeated rows are exact copies: only the matching rows are de-duplicated.
     return L.lookup(
-        distinct_orders(headers, HEADER_COLUMNS), spark.read.parquet(path), key, value, ["sales_order_id"]
-    )
+        headers.select(*HEADER_COLUMNS), spark.read.parquet(path), key, value, ["sales_order_id"]
+    ).distinct()
 
 
 def order_by_number(headers: DataFrame, copy_root: str, number: str) -> DataFrame:
@@ -183,8 +183,8 @@ def lines_by_product(
         tiebreak=row_key,
     )
     return L.lookup(
-        distinct_lines(lines, LINE_COLUMNS), spark.read.parquet(path), "product_id", product_id, row_key
-    )
+        lines.select(*LINE_COLUMNS), spark.read.parquet(path), "product_id", product_id, row_key
+    ).distinct()
 
 
 # ----------------------------------------------------------- reference SQL (DuckDB)
