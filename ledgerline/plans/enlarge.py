@@ -13,11 +13,11 @@ Id assignment at scale:
 * New order ids follow (shifted order date, offset, source id). Only three
   narrow columns per clone are range-sorted and numbered
   (``assign_consecutive_ids``); the wide clone rows are produced after the last
-  shuffle by joining each source order to the list of its K new ids.
+  shuffle by joining the source orders to that narrow key map.
 * New line ids follow (source line id, new order id). Every line that has an
   order has exactly K clones, and an order's clone ids rise with the offset,
-  so a line's clone id is ``max_line + (rank - 1) * K + position``: only the
-  source lines (not the K-fold clones) are ranked.
+  so a line's clone id is ``max_line + (rank - 1) * K + offset position``:
+  only the source lines (not the K-fold clones) are ranked.
 """
 
 from __future__ import annotations
@@ -85,6 +85,7 @@ class Enlargement:
     seed: object
     key_map: DataFrame
     max_order_id: int
+    raw_headers: DataFrame | None = None
     raw_lines: DataFrame | None = None
     _memo: dict = field(default_factory=dict, repr=False)
 
@@ -98,37 +99,35 @@ class Enlargement:
     def k(self) -> int:
         return len(self.offsets)
 
-    def clones_per_order(self) -> DataFrame:
-        """source_order_id with its clones (new_order_id, day_offset) sorted by new id."""
-        return self._once("per_order", self._clones_per_order)
+    def offset_position(self, day_offset: str = "day_offset"):
+        """0-based rank of a clone's day offset among the drawn offsets.
 
-    def _clones_per_order(self) -> DataFrame:
-        return self.key_map.groupBy("source_order_id").agg(
-            F.array_sort(F.collect_list(F.struct("new_order_id", "day_offset"))).alias("clones")
-        )
+        For one source order the new ids rise with the offset (the shifted
+        date does), so this is also the clone's rank among its order's clones.
+        """
+        offsets = F.array(*[F.lit(d) for d in self.offsets])
+        return F.array_position(offsets, F.col(day_offset)) - 1
 
     def clone_headers(self) -> DataFrame:
         """The cloned headers only, with source_order_id and day_offset."""
         return self._once("clone_headers", self._clone_headers)
 
     def _clone_headers(self) -> DataFrame:
-        per_order = self.clones_per_order()
-        src = self.source_headers
-        joined = src.join(per_order, src["sales_order_id"] == per_order["source_order_id"])
-        exploded = joined.select(*[src[c] for c in HEADER_COLUMNS], "source_order_id",
-                                 F.explode("clones").alias("c"))
-        shifted = {c: shift_days(c, F.col("c.day_offset")) for c in SHIFTED_DATES}
-        new_id = F.col("c.new_order_id")
+        src, km = self.source_headers, self.key_map
+        # Build the hash table on the source orders (one row per order) and stream
+        # the K-fold key map through it, so the large side is never sorted.
+        joined = src.hint("shuffle_hash").join(km, src["sales_order_id"] == km["source_order_id"])
+        new_id = km["new_order_id"]
         override = {
             "sales_order_id": new_id,
-            "comment": F.col("source_order_id").cast("string"),
+            "comment": km["source_order_id"].cast("string"),
             "rowguid": row_guid(self.seed, HEADER_GUID_TABLE, new_id),
-            **shifted,
+            **{c: shift_days(src[c], km["day_offset"]) for c in SHIFTED_DATES},
         }
-        return exploded.select(
-            *[override.get(c, F.col(c)).alias(c) for c in HEADER_COLUMNS],
-            "source_order_id",
-            F.col("c.day_offset").cast("int").alias("day_offset"),
+        return joined.select(
+            *[override.get(c, src[c]).alias(c) for c in HEADER_COLUMNS],
+            km["source_order_id"],
+            km["day_offset"].cast("int").alias("day_offset"),
         )
 
     def clone_lines(self) -> DataFrame:
@@ -143,29 +142,30 @@ class Enlargement:
             raise ValueError("this enlargement was planned without order lines")
         src = self.source_lines
         max_line, raw_count = _max_and_count(self.raw_lines, "sales_order_detail_id")
-        per_order = self.clones_per_order()
-        with_clones = src.join(per_order, src["sales_order_id"] == per_order["source_order_id"])
+        # Only lines whose order exists are cloned; rank them by line id (M rows, not M x K).
+        orders = self.raw_headers.select("sales_order_id")
+        with_order = src.join(orders, "sales_order_id", "left_semi")
         ranked = assign_consecutive_ids(
-            with_clones.select(*[src[c] for c in LINE_COLUMNS], "clones"),
-            ["sales_order_detail_id"],
-            "line_rank",
-            rows_hint=raw_count,
+            with_order, ["sales_order_detail_id"], "line_rank", rows_hint=raw_count
+        )
+        km = self.key_map
+        joined = ranked.hint("shuffle_hash").join(
+            km, ranked["sales_order_id"] == km["source_order_id"]
         )
-        exploded = ranked.select("*", F.posexplode("clones").alias("pos", "c"))
         new_line = (
             F.lit(max_line).cast("long")
-            + (F.col("line_rank") - 1) * F.lit(self.k)
-            + F.col("pos")
+            + (ranked["line_rank"] - 1) * F.lit(self.k)
+            + self.offset_position()
             + 1
         )
         override = {
-            "sales_order_id": F.col("c.new_order_id"),
+            "sales_order_id": km["new_order_id"],
             "sales_order_detail_id": new_line,
             "rowguid": row_guid(self.seed, LINE_GUID_TABLE, new_line),
         }
-        return exploded.select(
-            *[override.get(c, F.col(c)).alias(c) for c in LINE_COLUMNS],
-            F.col("sales_order_detail_id").alias("source_line_id"),
+        return joined.select(
+            *[override.get(c, ranked[c]).alias(c) for c in LINE_COLUMNS],
+            ranked["sales_order_detail_id"].alias("source_line_id"),
         )
 
     def enlarged_headers(self) -> DataFrame:
@@ -210,7 +210,7 @@ def plan_enlargement(
         max_order,
         rows_hint=raw_count * len(offsets),
     ).select("new_order_id", "source_order_id", "day_offset")
-    return Enlargement(src_headers, src_lines, offsets, seed, key_map, max_order, lines)
+    return Enlargement(src_headers, src_lines, offsets, seed, key_map, max_order, headers, lines)
 
 
 # ----------------------------------------------------------- reference SQL (DuckDB)
