@@ -128,8 +128,10 @@ def refresh_star_and_report(
 ) -> DataFrame:
     """Load the snapshot, enlarge orders and lines, build the star from them and report.
 
-    The report is written as table ``report.sales_by_category`` and returned
-    ordered by total sales, largest first.
+    The enlarged tables are written as ``<namespace>.order_headers_enlarged``
+    and ``<namespace>.order_lines_enlarged``; the report is written as table
+    ``report.sales_by_category`` and returned ordered by total sales, largest
+    first.
     """
     root = location.rstrip("/")
     load_snapshot(spark, snapshot_folder, namespace, f"{root}/{namespace}").collect()
@@ -146,8 +148,15 @@ def refresh_star_and_report(
         )
     }
     e = plan_enlargement(tables["order_headers"], tables["order_lines"], offsets, seed)
-    tables["order_headers"] = e.enlarged_headers()
-    tables["order_lines"] = e.enlarged_lines()
+    # The enlarged tables are written once; the star's fact and date dimension read them.
+    tables["order_headers"] = catalog.replace_table(
+        spark, e.enlarged_headers(), f"{namespace}.order_headers_enlarged",
+        f"{root}/{namespace}/order_headers_enlarged",
+    )
+    tables["order_lines"] = catalog.replace_table(
+        spark, e.enlarged_lines(), f"{namespace}.order_lines_enlarged",
+        f"{root}/{namespace}/order_lines_enlarged",
+    )
     build_star(spark, tables, root, "fact", "dim").collect()
     report = reports.sales_by_category(spark.table("fact.sales"), spark.table("dim.product"), lo, hi)
     catalog.create_namespace(spark, "report", f"{root}/report")
