@@ -297,15 +297,17 @@ def enlarge_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enlarge_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the enlarged header and line tables as one version; return the line table."""
+    """Write the enlarged line table with the enlarged headers as one version and publish
+    the pair if its checks pass; return the written line table either way."""
     e = _enlargement(spark, folder, True)
-    _, written = publish.write_version(
+    _, written, _ = publish.publish_version(
         spark,
         scratch_dir(spark, "enlarge_order_lines"),
         {
             enlarged_checks.HEADERS_TABLE: e.enlarged_headers(),
             enlarged_checks.LINES_TABLE: e.enlarged_lines(),
         },
+        enlarged_checks.enlarged_table_checks,
     )
     return written[enlarged_checks.LINES_TABLE]
 
@@ -416,15 +418,22 @@ def scan_cost(
     )
 
 
-def column_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows, NULLs, min, max and approximate distinct count of the indexed key columns."""
-    return layout_ops.column_profile(
-        read_table(spark, folder, "order_headers"), "order_headers", INDEXED_COLUMNS["order_headers"]
-    ).unionByName(
-        layout_ops.column_profile(
-            read_table(spark, folder, "order_lines"), "order_lines", INDEXED_COLUMNS["order_lines"]
-        )
-    )
+def column_stats(spark: SparkSession, folder: str, namespace: str = "sales_stats") -> DataFrame:
+    """Rows, NULLs, min, max and approximate distinct count of the indexed key columns.
+
+    The order tables are loaded into ``namespace`` and their column statistics
+    refreshed there (so the optimizer keeps them with the tables); the profile
+    is computed from the loaded tables in one aggregation pass each.
+    """
+    location = scratch_dir(spark, namespace)
+    catalog.create_namespace(spark, namespace, location)
+    parts = []
+    for name, cols in INDEXED_COLUMNS.items():
+        table = f"{namespace}.{name}"
+        loaded = catalog.replace_table(spark, read_table(spark, folder, name), table, f"{location}/{name}")
+        catalog.analyze_columns(spark, table, cols)
+        parts.append(layout_ops.column_profile(loaded, name, cols))
+    return parts[0].unionByName(parts[1])
 
 
 def column_histogram(spark: SparkSession, folder: str) -> DataFrame:

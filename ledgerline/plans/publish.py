@@ -52,6 +52,16 @@ def publish(
     ``checks`` gets the written tables and returns rows of (table_name,
     check_name, violations). Returns those rows with ``published``.
     """
+    return publish_version(spark, root, tables, checks)[2]
+
+
+def publish_version(
+    spark: SparkSession,
+    root: str,
+    tables: dict[str, DataFrame],
+    checks: Callable[[dict[str, DataFrame]], DataFrame],
+) -> tuple[str, dict[str, DataFrame], DataFrame]:
+    """As ``publish``, also returning the version written and its tables read back."""
     version, written = write_version(spark, root, tables)
     results = checks(written).cache()
     failed = results.where(F.col("violations") != 0).limit(1).count() > 0
@@ -61,7 +71,7 @@ def publish(
             [(version, int(time.time()))], "version string, published_at bigint"
         )
         log.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/published")
-    return results.withColumn("published", F.lit(published))
+    return version, written, results.withColumn("published", F.lit(published))
 
 
 def latest_published(spark: SparkSession, root: str) -> str | None:
