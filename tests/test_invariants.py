@@ -95,3 +95,26 @@ def test_sample_is_exact_size_and_repeatable(spark):
     b = {r["k"] for r in sample_n(df.repartition(7), 100, "k", 9).collect()}
     assert len(a) == 100 and a == b
     assert sample_n(df.limit(10), 100, "k", 9).count() == 10
+
+
+def test_enlargement_does_not_depend_on_partitioning(spark):
+    folder = snapshot("sf0.001")
+    headers = read_table(spark, folder, "order_headers")
+    lines = read_table(spark, folder, "order_lines")
+    offsets = [4, 17, 250]
+    results = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts in (3, 11):
+            spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+            e = plan_enlargement(headers.repartition(parts), lines.repartition(parts + 2), offsets, 3)
+            results.append(
+                (
+                    sorted(tuple(r) for r in e.key_map.collect()),
+                    sorted(tuple(r) for r in e.clone_lines().select(
+                        "sales_order_detail_id", "sales_order_id", "source_line_id", "rowguid").collect()),
+                )
+            )
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
