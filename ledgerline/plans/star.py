@@ -27,7 +27,10 @@ FACT_COLUMNS = [
 
 
 def star_fact(
-    headers: DataFrame, lines: DataFrame, date_keys: tuple[int, int] | None = None
+    headers: DataFrame,
+    lines: DataFrame,
+    date_keys: tuple[int, int] | None = None,
+    deduplicate: bool = True,
 ) -> DataFrame:
     """One row per order line that has an order, with the order's keys and the line's amount.
 
@@ -35,18 +38,14 @@ def star_fact(
     shuffle key, so the join reuses that partitioning: one exchange per table.
     With ``date_keys`` = (lo, hi) only orders whose date key is in that range
     are kept, filtered in the header scan before anything is shuffled.
+    ``deduplicate=False`` is for tables whose keys are already unique (such as
+    enlarged tables); when those are bucketed by order id the join then reads
+    them co-partitioned, with no shuffle at all.
     """
     if date_keys is not None:
         start, end = date_key_window(*date_keys)
         headers = headers.where((F.col("order_date") >= start) & (F.col("order_date") < end))
-    orders = distinct_orders(
-        headers, ["sales_order_id", "order_date", "customer_id", "territory_id"]
-    ).select(
-        "sales_order_id",
-        date_key("order_date").alias("order_date_key"),
-        "customer_id",
-        "territory_id",
-    )
+    header_cols = ["sales_order_id", "order_date", "customer_id", "territory_id"]
     line_cols = [
         "sales_order_id",
         "sales_order_detail_id",
@@ -55,7 +54,16 @@ def star_fact(
         "unit_price",
         "unit_price_discount",
     ]
-    order_lines = distinct_lines(lines, line_cols).select(
+    if deduplicate:
+        headers = distinct_orders(headers, header_cols)
+        lines = distinct_lines(lines, line_cols)
+    orders = headers.select(
+        "sales_order_id",
+        date_key("order_date").alias("order_date_key"),
+        "customer_id",
+        "territory_id",
+    )
+    order_lines = lines.select(
         "sales_order_detail_id",
         "sales_order_id",
         "product_id",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.constraints import key_violation_count
+from ledgerline.operators.keys import partitions_for
 from ledgerline.plans import reports, star, validation
 from ledgerline.plans.enlarge import ENLARGE_ORDER_LINES_SQL, ENLARGE_ORDERS_SQL, plan_enlargement
 from ledgerline.sources import catalog
@@ -22,11 +23,15 @@ STAR_TABLES = {
 }
 
 
-def star_frames(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The five star tables computed from snapshot tables (raw or enlarged)."""
+def star_frames(tables: dict[str, DataFrame], unique_orders: bool = False) -> dict[str, DataFrame]:
+    """The five star tables computed from snapshot tables (raw or enlarged).
+
+    ``unique_orders`` says the order tables hold no repeated rows (as enlarged
+    tables do), so the fact joins them without de-duplicating first.
+    """
     headers, lines = tables["order_headers"], tables["order_lines"]
     return {
-        "fact.sales": star.star_fact(headers, lines),
+        "fact.sales": star.star_fact(headers, lines, deduplicate=not unique_orders),
         "dim.date": star.dim_date(headers),
         "dim.customer": star.dim_customer(tables["customer_accounts"]),
         "dim.product": star.dim_product(
@@ -47,6 +52,7 @@ def build_star(
     location: str,
     fact_namespace: str = "fact",
     dim_namespace: str = "dim",
+    unique_orders: bool = False,
 ) -> DataFrame:
     """Write the fact and four dimensions as tables, replacing earlier ones, and declare keys.
 
@@ -56,7 +62,7 @@ def build_star(
     """
     catalog.create_namespace(spark, fact_namespace, f"{location.rstrip('/')}/{fact_namespace}")
     catalog.create_namespace(spark, dim_namespace, f"{location.rstrip('/')}/{dim_namespace}")
-    frames = star_frames(tables)
+    frames = star_frames(tables, unique_orders)
     written = {}
     for name, df in frames.items():
         target = _qualify(name, fact_namespace, dim_namespace)
@@ -148,16 +154,19 @@ def refresh_star_and_report(
         )
     }
     e = plan_enlargement(tables["order_headers"], tables["order_lines"], offsets, seed)
-    # The enlarged tables are written once; the star's fact and date dimension read them.
+    # The enlarged tables are written once, both bucketed by order id: the star's
+    # fact joins them co-partitioned, and they need no de-duplication.
+    source_lines = tables["order_lines"].count()
+    buckets = partitions_for(spark, source_lines * (1 + e.k))
     tables["order_headers"] = catalog.replace_table(
         spark, e.enlarged_headers(), f"{namespace}.order_headers_enlarged",
-        f"{root}/{namespace}/order_headers_enlarged",
+        f"{root}/{namespace}/order_headers_enlarged", "sales_order_id", buckets,
     )
     tables["order_lines"] = catalog.replace_table(
         spark, e.enlarged_lines(), f"{namespace}.order_lines_enlarged",
-        f"{root}/{namespace}/order_lines_enlarged",
+        f"{root}/{namespace}/order_lines_enlarged", "sales_order_id", buckets,
     )
-    build_star(spark, tables, root, "fact", "dim").collect()
+    build_star(spark, tables, root, "fact", "dim", unique_orders=True).collect()
     report = reports.sales_by_category(spark.table("fact.sales"), spark.table("dim.product"), lo, hi)
     catalog.create_namespace(spark, "report", f"{root}/report")
     catalog.replace_table(spark, report, "report.sales_by_category", f"{root}/report/sales_by_category")
