@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import order_number
 from ledgerline.operators import layout as L
+from ledgerline.operators.scalars import one_row
 from ledgerline.plans.reports import DEFAULT_HI, DEFAULT_LO, sales_by_category
 from ledgerline.plans.star import STAR_FACT_SQL
 from ledgerline.sources import catalog
@@ -93,7 +94,7 @@ def compare_layouts(
         same = differ.agg((F.count(F.lit(1)) == 0).alias("same_answer"))
         read = L.file_scan_cost(stored[name], "order_date_key", lo, hi).select("rows_read")
         rows.append(
-            summary.crossJoin(same).crossJoin(read).select(F.lit(name).alias("layout"), "*")
+            one_row(summary, same, read).select(F.lit(name).alias("layout"), "*")
         )
     result = spark.createDataFrame(
         [r.asDict() for r in reduce(DataFrame.unionByName, rows).collect()],

@@ -42,7 +42,7 @@ def test_enlarged_checksums_follow_the_shift_law(spark):
     expect = {}
     src = headers.dropDuplicates(["sales_order_id"]).select("sales_order_id", "order_date", "sub_total")
     copies = src.select("*", F.lit(None).cast("int").alias("d")).unionByName(
-        src.crossJoin(spark.createDataFrame([(d,) for d in offsets], "d int"))
+        src.select("*", F.explode(F.array(*[F.lit(d) for d in offsets])).alias("d"))
     )
     shifted = copies.select(
         "sales_order_id",
