@@ -12,6 +12,7 @@ from ledgerline.operators.keys import partitions_for
 from ledgerline.plans import reports, star, validation
 from ledgerline.plans.enlarge import ENLARGE_ORDER_LINES_SQL, ENLARGE_ORDERS_SQL, plan_enlargement
 from ledgerline.sources import catalog
+from ledgerline.sources.schema import SNAPSHOT_TABLES
 from ledgerline.sources.snapshot import load_snapshot
 
 STAR_TABLES = {
@@ -278,3 +279,42 @@ def drop_star(spark: SparkSession, fact_namespace: str = "fact", dim_namespace:
     for ns in (fact_namespace, dim_namespace):
         if spark.catalog.databaseExists(ns) and not spark.catalog.listTables(ns):
             catalog.drop_namespace(spark, ns)
+
+
+def _count_sql(label: str, relation: str, extra: str = "") -> str:
+    return f"SELECT '{label}' AS table_name, CAST(count(*) AS BIGINT) AS row_count{extra} FROM {relation}"
+
+
+# Declared stored column counts of the snapshot tables, in load order.
+SNAPSHOT_COLUMN_COUNTS = {spec.name: len(spec.columns) for spec in SNAPSHOT_TABLES}
+
+LOAD_SNAPSHOT_SQL = "\nUNION ALL\n".join(
+    _count_sql(t, t, f", CAST({n} AS INTEGER) AS column_count")
+    for t, n in SNAPSHOT_COLUMN_COUNTS.items()
+)
+
+BUILD_STAR_SQL = "\nUNION ALL\n".join(
+    [
+        _count_sql("fact.sales", f"({star.STAR_FACT_SQL})"),
+        _count_sql("dim.date", f"({star.DIM_DATE_SQL})"),
+        _count_sql("dim.customer", f"({star.DIM_CUSTOMER_SQL})"),
+        _count_sql("dim.product", f"({star.DIM_PRODUCT_SQL})"),
+        _count_sql("dim.sales_territory", f"({star.DIM_TERRITORY_SQL})"),
+    ]
+)
+
+
+def _pk_sql(table: str, name: str, key: str) -> str:
+    nulls = " OR ".join(f"{k} IS NULL" for k in key.split(", "))
+    return (
+        f"SELECT '{table}' AS table_name, '{name}' AS constraint_name, v AS violations, "
+        f"v = 0 AS accepted FROM (SELECT CAST(COALESCE(sum(n) FILTER (WHERE n > 1 OR {nulls}), 0) "
+        f"AS BIGINT) AS v FROM (SELECT {key}, count(*) AS n FROM {table} GROUP BY {key}))"
+    )
+
+
+ADD_PRIMARY_KEY_CONSTRAINT_SQL = (
+    _pk_sql("order_headers", "pk_order_headers", "sales_order_id")
+    + "\nUNION ALL\n"
+    + _pk_sql("order_lines", "pk_order_lines", "sales_order_id, sales_order_detail_id")
+)
