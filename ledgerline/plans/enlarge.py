@@ -194,7 +194,8 @@ def plan_enlargement(
     src_lines = distinct_lines(lines, LINE_COLUMNS) if lines is not None else None
     # Repeated rows do not change a maximum, so read it from the raw table without de-duplicating.
     max_order, raw_count = _max_and_count(headers, "sales_order_id")
-    keys = src_headers.select(
+    # Only the id and order date are needed to number the clones: de-duplicate just those.
+    keys = distinct_orders(headers, ["sales_order_id", "order_date"]).select(
         F.col("sales_order_id").alias("source_order_id"),
         "order_date",
         F.explode(F.array(*[F.lit(d) for d in offsets])).alias("day_offset"),
