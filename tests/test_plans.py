@@ -30,3 +30,22 @@ def test_id_numbering_uses_no_single_task_window_over_rows(spark):
     df = jobs.assign_order_ids(spark, snapshot("sf0.001"))
     plan = _plan(df)
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
+
+
+def test_report_date_range_reaches_the_header_scan(spark):
+    plan = _plan(jobs.sales_by_category(spark, snapshot("sf0.001"), 20150101, 20151231))
+    assert "GreaterThanOrEqual(order_date,2015-01-01T00:00)" in plan
+    assert "LessThan(order_date,2016-01-01T00:00)" in plan
+
+
+def test_enlargement_joins_do_not_sort_the_key_map(spark):
+    from ledgerline.plans.enlarge import plan_enlargement
+    from ledgerline.sources.snapshot import read_table
+
+    folder = snapshot("sf0.001")
+    e = plan_enlargement(
+        read_table(spark, folder, "order_headers"), read_table(spark, folder, "order_lines"), [1, 2], 7
+    )
+    plan = _plan(e.clone_headers())
+    assert "ShuffledHashJoin" in plan or "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
