@@ -113,6 +113,20 @@ def sales_by_region_category(
     )
 
 
+def sales_by_quarter_region(
+    spark: SparkSession, folder: str, lo: int = reports.DEFAULT_LO, hi: int = reports.DEFAULT_HI
+) -> DataFrame:
+    """Sales, quantity and row count per year, quarter and territory region group."""
+    headers = read_table(spark, folder, "order_headers")
+    return reports.sales_by_quarter_region(
+        _fact(spark, folder, (lo, hi)),
+        star.dim_date(headers),
+        star.dim_territory(read_table(spark, folder, "sales_territories")),
+        lo,
+        hi,
+    )
+
+
 # ----------------------------------------------------------- typed tables
 
 
