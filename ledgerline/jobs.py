@@ -38,14 +38,26 @@ INDEXED_COLUMNS = {
 }
 
 
-def _fact(spark: SparkSession, folder: str, date_keys: tuple[int, int] | None = None) -> DataFrame:
+def _fact(
+    spark: SparkSession,
+    folder: str,
+    date_keys: tuple[int, int] | None = None,
+    columns: list[str] | None = None,
+) -> DataFrame:
     return star.star_fact(
         read_table(spark, folder, "order_headers"),
         read_table(spark, folder, "order_lines"),
         date_keys,
+        columns=columns,
     )
 
 
+# Fact columns each report reads.
+CATEGORY_REPORT_COLUMNS = ["order_date_key", "product_id", "sales_amount"]
+REGION_REPORT_COLUMNS = ["order_date_key", "product_id", "territory_id", "sales_amount", "order_qty"]
+QUARTER_REPORT_COLUMNS = ["order_date_key", "territory_id", "sales_amount", "order_qty"]
+
+
 def _products(spark: SparkSession, folder: str) -> DataFrame:
     return star.dim_product(
         read_table(spark, folder, "products"),
@@ -90,7 +102,7 @@ def sales_by_category(
 ) -> DataFrame:
     """Sales total and row count per product category and subcategory in a date-key range."""
     return reports.sales_by_category(
-        _fact(spark, folder, (lo, hi)), _products(spark, folder), lo, hi
+        _fact(spark, folder, (lo, hi), CATEGORY_REPORT_COLUMNS), _products(spark, folder), lo, hi
     )
 
 
@@ -99,7 +111,7 @@ def sales_by_category_folded(
 ) -> DataFrame:
     """The category report with names compared ignoring case and trailing blanks."""
     return reports.sales_by_category_folded(
-        _fact(spark, folder, (lo, hi)), _products(spark, folder), lo, hi
+        _fact(spark, folder, (lo, hi), CATEGORY_REPORT_COLUMNS), _products(spark, folder), lo, hi
     )
 
 
@@ -109,7 +121,11 @@ def sales_by_region_category(
     """Sales, quantity and row count per territory group and product category."""
     territories = star.dim_territory(read_table(spark, folder, "sales_territories"))
     return reports.sales_by_region_category(
-        _fact(spark, folder, (lo, hi)), _products(spark, folder), territories, lo, hi
+        _fact(spark, folder, (lo, hi), REGION_REPORT_COLUMNS),
+        _products(spark, folder),
+        territories,
+        lo,
+        hi,
     )
 
 
@@ -119,7 +135,7 @@ def sales_by_quarter_region(
     """Sales, quantity and row count per year, quarter and territory region group."""
     headers = read_table(spark, folder, "order_headers")
     return reports.sales_by_quarter_region(
-        _fact(spark, folder, (lo, hi)),
+        _fact(spark, folder, (lo, hi), QUARTER_REPORT_COLUMNS),
         star.dim_date(headers),
         star.dim_territory(read_table(spark, folder, "sales_territories")),
         lo,

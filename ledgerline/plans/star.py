@@ -31,6 +31,7 @@ def star_fact(
     lines: DataFrame,
     date_keys: tuple[int, int] | None = None,
     deduplicate: bool = True,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """One row per order line that has an order, with the order's keys and the line's amount.
 
@@ -40,12 +41,16 @@ def star_fact(
     are kept, filtered in the header scan before anything is shuffled.
     ``deduplicate=False`` is for tables whose keys are already unique (such as
     enlarged tables); when those are bucketed by order id the join then reads
-    them co-partitioned, with no shuffle at all.
+    them co-partitioned, with no shuffle at all. ``columns`` limits the fact to
+    the columns a caller needs, so unused header columns are not even read.
     """
+    columns = list(columns or FACT_COLUMNS)
     if date_keys is not None:
         start, end = date_key_window(*date_keys)
         headers = headers.where((F.col("order_date") >= start) & (F.col("order_date") < end))
-    header_cols = ["sales_order_id", "order_date", "customer_id", "territory_id"]
+    header_cols = ["sales_order_id", "order_date"] + [
+        c for c in ("customer_id", "territory_id") if c in columns
+    ]
     line_cols = [
         "sales_order_id",
         "sales_order_detail_id",
@@ -60,8 +65,7 @@ def star_fact(
     orders = headers.select(
         "sales_order_id",
         date_key("order_date").alias("order_date_key"),
-        "customer_id",
-        "territory_id",
+        *header_cols[2:],
     )
     order_lines = lines.select(
         "sales_order_detail_id",
@@ -70,7 +74,7 @@ def star_fact(
         "order_qty",
         sales_amount(line_total()).alias("sales_amount"),
     )
-    return order_lines.join(orders, "sales_order_id", "inner").select(*FACT_COLUMNS)
+    return order_lines.join(orders, "sales_order_id", "inner").select(*columns)
 
 
 def dim_product(
