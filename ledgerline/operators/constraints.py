@@ -118,3 +118,26 @@ def foreign_key_breaks(
         F.lit(constraint_name).alias("constraint_name"),
         F.col(fact_col).cast("bigint").alias("key_value"),
     )
+
+
+def id_and_number_violations(df: DataFrame, id_col: str = "sales_order_id") -> DataFrame:
+    """One row: ``primary_key`` and ``unique_number`` violation counts from one grouping.
+
+    The order number ('SO' + id) is one-to-one with a non-NULL id, and every
+    NULL id gets the same error text, so its repeats follow from the id's:
+    rows in repeated ids, plus the NULL-id rows when there are two or more.
+    A primary key also counts every NULL-id row. One shuffle serves both.
+    """
+    groups = key_groups(df, [id_col])
+    is_null = F.col(id_col).isNull()
+    n = F.col("occurrences")
+    sums = groups.agg(
+        F.coalesce(F.sum(F.when((n > 1) & ~is_null, n)), F.lit(0)).alias("repeated"),
+        F.coalesce(F.sum(F.when(is_null, n)), F.lit(0)).alias("nulls"),
+    )
+    return sums.select(
+        (F.col("repeated") + F.col("nulls")).cast("bigint").alias("primary_key"),
+        (F.col("repeated") + F.when(F.col("nulls") > 1, F.col("nulls")).otherwise(0))
+        .cast("bigint")
+        .alias("unique_number"),
+    )

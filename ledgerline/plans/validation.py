@@ -83,11 +83,12 @@ def validate_order_tables(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Violations per declared rule of both raw tables; rules with none show 0."""
     parts = [
         _rule_counts(headers, ORDER_HEADERS),
-        _key_rule(headers, "order_headers", "primary_key", [F.col("sales_order_id")], True),
-        _key_rule(headers, "order_headers", "unique:rowguid", [F.col("rowguid")], False),
-        _key_rule(
-            headers, "order_headers", "unique:sales_order_number", [order_number()], False
+        C.id_and_number_violations(headers).selectExpr(
+            "stack(2, 'order_headers', 'primary_key', primary_key, "
+            "'order_headers', 'unique:sales_order_number', unique_number) "
+            "AS (table_name, rule_name, violations)"
         ),
+        _key_rule(headers, "order_headers", "unique:rowguid", [F.col("rowguid")], False),
         _rule_counts(lines, ORDER_LINES),
         _key_rule(
             lines,

@@ -243,3 +243,14 @@ def test_typed_headers_keeps_repeats(spark, small_orders):
     out = typed_headers(headers)
     assert out.count() == 4
     assert out.columns[-2:] == ["sales_order_number", "total_due"]
+
+
+def test_id_and_order_number_checks_share_one_grouping(spark):
+    df = spark.createDataFrame([(1,), (1,), (None,), (None,), (2,)], "sales_order_id bigint")
+    row = C.id_and_number_violations(df).first()
+    assert (row["primary_key"], row["unique_number"]) == (4, 4)
+    one_null = spark.createDataFrame([(1,), (None,), (3,)], "sales_order_id bigint")
+    row = C.id_and_number_violations(one_null).first()
+    assert (row["primary_key"], row["unique_number"]) == (1, 0)
+    # Brute force on the number text: the same count as grouping the text itself.
+    assert C.key_violation_count(df, [order_number("sales_order_id")], False).first()[0] == 4
