@@ -73,7 +73,7 @@ def samples(docs: DataFrame, labels: DataFrame, label: str, train: Column) -> Sa
 
 
 def fit(features: np.ndarray, positive: np.ndarray, prior: float, ridge: float = 1e-4, steps: int = 600) -> Model:
-    """Minimise the non-negative risk with Adam. Without positives every score is near 0."""
+    """Minimise the non-negative risk with Adam. Without positives every text scores `prior`."""
     p, u = (np.insert(features[x].astype(np.float32), 0, 1, axis=1) for x in (positive, ~positive))
     weights = np.zeros(p.shape[1], np.float32)
     if not len(p) or not len(u):
@@ -117,9 +117,9 @@ def feature_matrix(rows: DataFrame, features: Callable[[pa.Array], np.ndarray],
 
     table = rows.mapInArrow(compute, "positive boolean, bits binary").toArrow()
     width = features(pa.array([""])).shape[1]
-    bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint8).reshape(table.num_rows, -1)
+    bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint8).reshape(table.num_rows, -(-width // 8))
     positive = np.array(table.column("positive").to_pylist(), bool)
-    return np.unpackbits(bits, axis=1, count=width).reshape(-1, width), positive
+    return np.unpackbits(bits, axis=1)[:, :width], positive
 
 
 def score_texts(docs: DataFrame, model: Model, features: Callable[[pa.Array], np.ndarray], blocks: Callable) -> DataFrame:
