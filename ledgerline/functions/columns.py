@@ -5,6 +5,8 @@ All of them stay inside whole-stage code generation: no Python UDFs.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,11 +62,24 @@ def date_key_window(lo: int, hi: int) -> tuple[Column, Column]:
 
     A date key names a whole day, so the key range is the same as this
     timestamp range; unlike the computed key, a plain timestamp comparison is
-    pushed into the Parquet scan and can skip row groups.
+    pushed into the Parquet scan and can skip row groups. The bounds need not
+    be real dates: the range starts on the first day whose key reaches ``lo``
+    and ends before the first day whose key exceeds ``hi``.
     """
-    start = F.to_timestamp_ntz(F.lit(f"{lo:08d}"), F.lit("yyyyMMdd"))
-    end = F.timestamp_add("DAY", F.lit(1), F.to_timestamp_ntz(F.lit(f"{hi:08d}"), F.lit("yyyyMMdd")))
-    return start, end
+    return tuple(F.lit(_first_day(key)).cast("timestamp_ntz") for key in (lo, hi + 1))
+
+
+def _first_day(key: int) -> str:
+    """The first calendar day whose yyyymmdd key is at least ``key``."""
+    low, high = 1, date.max.toordinal()
+    while low < high:
+        middle = (low + high) // 2
+        day = date.fromordinal(middle)
+        if day.year * 10000 + day.month * 100 + day.day < key:
+            low = middle + 1
+        else:
+            high = middle
+    return date.fromordinal(low).isoformat()
 
 
 def month_start(ts="order_date") -> Column:

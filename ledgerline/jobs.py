@@ -25,7 +25,7 @@ from ledgerline.plans import (
     validation,
     warehouse,
 )
-from ledgerline.session import scratch_dir
+from ledgerline.session import lasting_dir, scratch_dir
 from ledgerline.sources import catalog, snapshot
 from ledgerline.sources.snapshot import read_table
 
@@ -38,6 +38,10 @@ INDEXED_COLUMNS = {
 }
 
 
+# Where the enlarged tables are published; readers find the newest version there.
+PUBLISHED = "published_enlargement"
+
+
 def _fact(
     spark: SparkSession,
     folder: str,
@@ -148,12 +152,12 @@ def sales_by_quarter_region(
 
 def typed_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Raw order headers conformed to the declared schema, with order number and total due."""
-    return typed.typed_headers(read_table(spark, folder, "order_headers"))
+    return typed.typed_headers(spark.read.parquet(snapshot.table_path(folder, "order_headers")))
 
 
 def typed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw order lines conformed to the declared schema, with line total."""
-    return typed.typed_lines(read_table(spark, folder, "order_lines"))
+    return typed.typed_lines(spark.read.parquet(snapshot.table_path(folder, "order_lines")))
 
 
 # ----------------------------------------------------------------- validation
@@ -217,11 +221,22 @@ def lines_with_unknown_products(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _star_keys(spark: SparkSession, folder: str) -> DataFrame:
-    headers = read_table(spark, folder, "order_headers")
+def _fact_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact's key columns, stored once for the checks that read them several times."""
+    columns = ["sales_order_detail_id", *[c for _, c, _ in validation.STAR_FOREIGN_KEYS]]
+    return _stored(spark, _fact(spark, folder, columns=columns), "fact_keys")
+
+
+def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    path = scratch_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _foreign_key_breaks(spark: SparkSession, folder: str, fact_keys: DataFrame) -> DataFrame:
     return validation.check_fact_foreign_keys(
-        _fact(spark, folder),
-        star.dim_date(headers),
+        fact_keys,
+        star.dim_date(read_table(spark, folder, "order_headers")),
         star.dim_customer(read_table(spark, folder, "customer_accounts")),
         _products(spark, folder),
         star.dim_territory(read_table(spark, folder, "sales_territories")),
@@ -230,12 +245,13 @@ def _star_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_fact_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows whose date, customer, product or territory key has no dimension row."""
-    return _star_keys(spark, folder)
+    return _foreign_key_breaks(spark, folder, _fact_keys(spark, folder))
 
 
 def validate_star_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Violations of the fact's primary key and four foreign keys."""
-    return validation.validate_star_keys(_fact(spark, folder), _star_keys(spark, folder))
+    keys = _fact_keys(spark, folder)
+    return validation.validate_star_keys(keys, _foreign_key_breaks(spark, folder, keys))
 
 
 # ---------------------------------------------------------------- enlargement
@@ -332,7 +348,7 @@ def enlarge_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     e = _enlargement(spark, folder, True)
     _, written, _ = publish.publish_version(
         spark,
-        scratch_dir(spark, "enlarge_order_lines"),
+        lasting_dir(spark, PUBLISHED),
         {
             enlarged_checks.HEADERS_TABLE: e.enlarged_headers(),
             enlarged_checks.LINES_TABLE: e.enlarged_lines(),
@@ -347,7 +363,7 @@ def publish_enlarged(spark: SparkSession, folder: str, root: str | None = None)
     e = _enlargement(spark, folder, True)
     return publish.publish(
         spark,
-        root or scratch_dir(spark, "published_enlargement"),
+        root or lasting_dir(spark, PUBLISHED),
         {
             enlarged_checks.HEADERS_TABLE: e.enlarged_headers(),
             enlarged_checks.LINES_TABLE: e.enlarged_lines(),
@@ -417,6 +433,31 @@ def covering_fact_copy(spark: SparkSession, folder: str, num_files: int | None =
     )
 
 
+def _clustered_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact read back from a new copy in date-key and customer order."""
+    return _stored(spark, layouts.layout_frame(_fact(spark, folder), "clustered"), "clustered_fact")
+
+
+def customer_order_summary(
+    spark: SparkSession, folder: str, lo: int = reports.DEFAULT_LO, hi: int = reports.DEFAULT_HI
+) -> DataFrame:
+    """Orders, order lines and sales per customer, from the clustered fact."""
+    return reports.customer_order_summary(_clustered_fact(spark, folder), lo, hi)
+
+
+def sales_by_category_monthly(
+    spark: SparkSession, folder: str, lo: int = reports.DEFAULT_LO, hi: int = reports.DEFAULT_HI
+) -> DataFrame:
+    """The category report per calendar month, from the clustered fact."""
+    return reports.sales_by_category_monthly(_clustered_fact(spark, folder), _products(spark, folder), lo, hi)
+
+
+def drop_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the star from the snapshot, tear it down again and report what was dropped."""
+    build_star(spark, folder).collect()
+    return warehouse.drop_star(spark)
+
+
 def compare_layouts(
     spark: SparkSession, folder: str, lo: int = reports.DEFAULT_LO, hi: int = reports.DEFAULT_HI
 ) -> DataFrame:
@@ -436,7 +477,9 @@ def file_scan_cost(
     namespace = "fact_scan_cost"
     location = scratch_dir(spark, namespace)
     catalog.create_namespace(spark, namespace, location)
-    return layouts.layout_read_costs(spark, _fact(spark, folder), namespace, location, lo, hi)
+    return layouts.layout_read_costs(
+        spark, _fact(spark, folder), _products(spark, folder), namespace, location, lo, hi
+    )
 
 
 def scan_cost(
@@ -475,7 +518,7 @@ def orders_by_customer(spark: SparkSession, folder: str, customer_id: int = 1100
     """All orders of one customer, through a lookup copy sorted by customer."""
     return layouts.orders_by_key(
         read_table(spark, folder, "order_headers"),
-        scratch_dir(spark, "lookup"),
+        lasting_dir(spark, "lookup"),
         "customer_id",
         customer_id,
     )
@@ -485,7 +528,7 @@ def orders_by_sales_person(spark: SparkSession, folder: str, sales_person_id: in
     """All orders of one sales person, through a lookup copy sorted by sales person."""
     return layouts.orders_by_key(
         read_table(spark, folder, "order_headers"),
-        scratch_dir(spark, "lookup"),
+        lasting_dir(spark, "lookup"),
         "sales_person_id",
         sales_person_id,
     )
@@ -494,7 +537,7 @@ def orders_by_sales_person(spark: SparkSession, folder: str, sales_person_id: in
 def order_by_number(spark: SparkSession, folder: str, number: str = "SO100000") -> DataFrame:
     """The order with this order number, through a lookup copy keyed by order number."""
     return layouts.order_by_number(
-        read_table(spark, folder, "order_headers"), scratch_dir(spark, "lookup"), number
+        read_table(spark, folder, "order_headers"), lasting_dir(spark, "lookup"), number
     )
 
 
@@ -506,13 +549,13 @@ def order_by_rowguid(spark: SparkSession, folder: str, guid: str | None = None)
     headers = read_table(spark, folder, "order_headers")
     if guid is None:
         guid = headers.orderBy("sales_order_id").select(F.lower("rowguid")).first()[0]
-    return layouts.orders_by_rowguid(headers, scratch_dir(spark, "lookup"), guid)
+    return layouts.orders_by_rowguid(headers, lasting_dir(spark, "lookup"), guid)
 
 
 def lines_by_product(spark: SparkSession, folder: str, product_id: int = 877) -> DataFrame:
     """All order lines of one product, through a lookup copy sorted by product."""
     return layouts.lines_by_product(
-        read_table(spark, folder, "order_lines"), scratch_dir(spark, "lookup"), product_id
+        read_table(spark, folder, "order_lines"), lasting_dir(spark, "lookup"), product_id
     )
 
 

@@ -95,29 +95,27 @@ def key_violation_count(df: DataFrame, keys: list[Column], null_breaks: bool) ->
 
 
 def foreign_key_breaks(
-    fact: DataFrame,
-    dim: DataFrame,
-    fact_col: str,
-    dim_col: str,
-    constraint_name: str,
-    row_id: str,
+    fact: DataFrame, keys: list[tuple[str, str, DataFrame, str]], row_id: str
 ) -> DataFrame:
-    """Fact rows whose non-NULL ``fact_col`` matches no ``dim_col`` of ``dim``.
+    """Fact rows whose non-NULL key value has no dimension row, for several keys at once.
 
-    The fact's distinct key values are checked first (partial aggregation
-    collapses a hot key before any shuffle); only the fact rows holding one of
-    the missing values are then fetched. That last semi join is left to the
-    planner: adaptive execution measures the missing values once they are
-    shuffled and broadcasts them only if they turn out small.
+    ``keys`` holds (constraint name, fact column, dimension, dimension column). The
+    distinct values of all keys are collected in one pass (partial aggregation
+    collapses hot customers and products before the shuffle) and compared with
+    the dimensions; a second pass flags the rows that hold a missing value.
+    ``fact`` should be stored, as it is read twice.
     """
-    keys = dim.select(F.col(dim_col).alias(fact_col)).where(F.col(fact_col).isNotNull())
-    present = fact.where(F.col(fact_col).isNotNull()).select(row_id, fact_col)
-    missing = join_dimension(present.select(fact_col).distinct(), keys, fact_col, "left_anti")
-    return present.join(missing, fact_col, "left_semi").select(
-        row_id,
-        F.lit(constraint_name).alias("constraint_name"),
-        F.col(fact_col).cast("bigint").alias("key_value"),
+    values = F.explode(
+        F.array(*[F.struct(F.lit(name).alias("constraint_name"), F.col(c).cast("bigint").alias("key_value")) for name, c, _, _ in keys])
     )
+    used = fact.select(row_id, values.alias("k")).select(row_id, "k.*").where(F.col("key_value").isNotNull())
+    known = reduce(
+        DataFrame.unionByName,
+        [dim.select(F.lit(name).alias("constraint_name"), F.col(c).cast("bigint").alias("key_value")) for name, _, dim, c in keys],
+    )
+    key = ["constraint_name", "key_value"]
+    missing = used.select(*key).distinct().join(known, key, "left_anti")
+    return join_dimension(used, missing, key, "left_semi").select(row_id, *key)
 
 
 def id_and_number_violations(df: DataFrame, id_col: str = "sales_order_id") -> DataFrame:

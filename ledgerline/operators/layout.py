@@ -59,12 +59,20 @@ def lookup(table: DataFrame, copy: DataFrame, key_name: str, value, row_key: lis
 
     The equality filter is pushed into the copy's scan, where the sort lets it
     skip every file whose key range misses the value; only the matching row
-    keys are then semi-joined to the table.
+    keys are then semi-joined to the table. The caller filters ``table`` on the
+    key as well, so its scan skips rows before any shuffle.
     """
     hits = copy.where(F.col(key_name) == F.lit(value)).select(*row_key)
     return table.join(hits, row_key, "left_semi")
 
 
+def source_version(df: DataFrame) -> str:
+    """A name for the files ``df`` reads that changes when a file is added, removed or rewritten."""
+    files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    row = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*files.columns)).alias("h")).first()
+    return f"{row['n']}-{(row['h'] or 0) & (2**64 - 1):016x}"
+
+
 def segment_ranges(df: DataFrame, key: str, segment: Column) -> DataFrame:
     """Per segment: smallest and largest key and row count."""
     return df.groupBy(segment.alias("segment")).agg(
@@ -94,20 +102,28 @@ def scan_cost(df: DataFrame, key: str, lo: int, hi: int, segment: Column) -> Dat
     )
 
 
-def file_scan_cost(stored: DataFrame, key: str, lo: int, hi: int) -> DataFrame:
-    """Files and rows a read of lo <= key <= hi takes from a stored table.
+def measured_scan(report: DataFrame, table: str) -> dict[str, int]:
+    """Run ``report`` and return what its scan of catalog table ``table`` read: files and rows.
 
-    Uses each file's key range (the min/max statistics its footer carries):
-    a file whose range misses [lo, hi] is skipped by the Parquet reader.
+    The figures are the metrics of the executed plan's scan. Adaptive execution
+    is off while the report runs, so the plan seen here is the one that ran.
     """
-    cost = scan_cost(stored, key, lo, hi, F.col("_metadata.file_path"))
-    return cost.select(
-        F.col("segments_total").alias("files_total"),
-        F.col("segments_touched").alias("files_read"),
-        "rows_total",
-        F.col("rows_touched").alias("rows_read"),
-        "rows_matching",
-    )
+    spark = report.sparkSession
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        measured = report.select("*")
+        measured.collect()
+        leaves = measured._jdf.queryExecution().executedPlan().collectLeaves()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    read = {"files_read": 0, "rows_read": 0}
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.nodeName().endswith(table):
+            read["files_read"] += leaf.metrics().apply("numFiles").value()
+            read["rows_read"] += leaf.metrics().apply("numOutputRows").value()
+    return read
 
 
 def column_profile(df: DataFrame, table_name: str, columns: list[str], rsd: float = 0.01) -> DataFrame:

@@ -114,9 +114,7 @@ class Enlargement:
 
     def _clone_headers(self) -> DataFrame:
         src, km = self.source_headers, self.key_map
-        # Build the hash table on the source orders (one row per order) and stream
-        # the K-fold key map through it, so the large side is never sorted.
-        joined = src.hint("shuffle_hash").join(km, src["sales_order_id"] == km["source_order_id"])
+        joined = src.join(km, src["sales_order_id"] == km["source_order_id"])
         new_id = km["new_order_id"]
         override = {
             "sales_order_id": new_id,
@@ -149,7 +147,7 @@ class Enlargement:
             with_order, ["sales_order_detail_id"], "line_rank", rows_hint=raw_count
         )
         km = self.key_map
-        joined = ranked.hint("shuffle_hash").join(
+        joined = ranked.join(
             km, ranked["sales_order_id"] == km["source_order_id"]
         )
         new_line = (

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,10 +78,7 @@ def compare_layouts(
     and the primary key is declared again on the unordered fact.
     """
     tables = {name: f"{namespace}.fact_{name}" for name in ("unordered", "clustered", "covering")}
-    stored = {
-        name: store_layout(spark, fact, name, table, f"{location.rstrip('/')}/{name}", num_files)
-        for name, table in tables.items()
-    }
+    stored = _store_layouts(spark, fact, tables, location, num_files)
     reports = {name: sales_by_category(df, products, lo, hi) for name, df in stored.items()}
     base = reports["unordered"]
     rows = []
@@ -92,9 +90,9 @@ def compare_layouts(
         )
         differ = report.exceptAll(base).unionByName(base.exceptAll(report))
         same = differ.agg((F.count(F.lit(1)) == 0).alias("same_answer"))
-        read = L.file_scan_cost(stored[name], "order_date_key", lo, hi).select("rows_read")
+        read = L.measured_scan(report, tables[name])["rows_read"]
         rows.append(
-            one_row(summary, same, read).select(F.lit(name).alias("layout"), "*")
+            one_row(summary, same).select(F.lit(name).alias("layout"), "*", F.lit(read).cast("bigint").alias("rows_read"))
         )
     result = spark.createDataFrame(
         [r.asDict() for r in reduce(DataFrame.unionByName, rows).collect()],
@@ -109,25 +107,37 @@ def compare_layouts(
 def layout_read_costs(
     spark: SparkSession,
     fact: DataFrame,
+    products: DataFrame,
     namespace: str,
     location: str,
     lo: int,
     hi: int,
     num_files: int | None = None,
 ) -> DataFrame:
-    """Files and rows a date-range read takes from each stored layout of the fact."""
-    parts = []
-    for name in ("unordered", "clustered", "covering"):
-        table = f"{namespace}.fact_{name}"
-        stored = store_layout(
-            spark, fact, name, table, f"{location.rstrip('/')}/{name}", num_files
-        )
-        parts.append(
-            L.file_scan_cost(stored, "order_date_key", lo, hi).select(
-                F.lit(name).alias("layout"), "*"
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+    """Files and rows that the category report for a date range reads from each stored layout.
+
+    One row per layout: files_total and rows_total of the table, files_read and
+    rows_read as measured while the report ran, and rows_matching, the rows in range.
+    """
+    tables = {name: f"{namespace}.fact_{name}" for name in ("unordered", "clustered", "covering")}
+    rows = []
+    for name, stored in _store_layouts(spark, fact, tables, location, num_files).items():
+        total = stored.agg(F.count(F.lit(1)), F.count_if(F.col("order_date_key").between(lo, hi))).first()
+        read = L.measured_scan(sales_by_category(stored, products, lo, hi), tables[name])
+        rows.append((name, len(stored.inputFiles()), read["files_read"], total[0], read["rows_read"], total[1]))
+    return spark.createDataFrame(
+        rows,
+        "layout string, files_total bigint, files_read bigint, rows_total bigint, rows_read bigint, rows_matching bigint",
+    )
+
+
+def _store_layouts(spark, fact, tables, location, num_files) -> dict[str, DataFrame]:
+    """Store the fact in every layout of ``tables``; the sorted ones are made from the stored unordered one."""
+    stored = {}
+    for name, table in tables.items():
+        source = stored.get("unordered", fact)
+        stored[name] = store_layout(spark, source, name, table, f"{location.rstrip('/')}/{name}", num_files)
+    return stored
 
 
 def orders_by_key(
@@ -138,20 +148,26 @@ def orders_by_key(
     The copy holds (key, sales_order_id) sorted by key; it is written under
     ``copy_root`` and the lookup reads it back.
     """
-    spark = headers.sparkSession
     key_expr = copy_key if copy_key is not None else F.col(key)
-    path = f"{copy_root.rstrip('/')}/by_{key}"
-    L.write_clustered(
-        L.lookup_copy(headers, key_expr, key, ["sales_order_id"]),
-        [key],
-        path=path,
-        num_files=num_files,
-        tiebreak=["sales_order_id"],
-    )
+    copy = _lookup_copy(headers, copy_root, key_expr, key, ["sales_order_id"], num_files)
     # Repeated rows are exact copies: only the matching rows are de-duplicated.
-    return L.lookup(
-        headers.select(*HEADER_COLUMNS), spark.read.parquet(path), key, value, ["sales_order_id"]
-    ).distinct()
+    matching = headers.select(*HEADER_COLUMNS).where(key_expr == F.lit(value))
+    return L.lookup(matching, copy, key, value, ["sales_order_id"]).distinct()
+
+
+def _lookup_copy(table: DataFrame, root: str, key_expr, key: str, row_key: list[str], num_files: int | None) -> DataFrame:
+    """The sorted lookup copy of ``table``, written at the first call and again once its files change."""
+    spark = table.sparkSession
+    path = f"{root.rstrip('/')}/by_{key}-{L.source_version(table)}"
+    copy = L.lookup_copy(table, key_expr, key, row_key)
+    stored = spark.read.schema(copy.schema).option("ignoreMissingFiles", "true")
+    try:
+        return stored.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    L.write_clustered(copy, [key], path, num_files, row_key)
+    return stored.parquet(path)
 
 
 def order_by_number(headers: DataFrame, copy_root: str, number: str) -> DataFrame:
@@ -173,19 +189,10 @@ def lines_by_product(
     lines: DataFrame, copy_root: str, product_id: int, num_files: int | None = None
 ) -> DataFrame:
     """Distinct order lines of one product, via a lookup copy sorted by product."""
-    spark = lines.sparkSession
-    path = f"{copy_root.rstrip('/')}/by_product_id"
     row_key = ["sales_order_id", "sales_order_detail_id"]
-    L.write_clustered(
-        L.lookup_copy(lines, F.col("product_id"), "product_id", row_key),
-        ["product_id"],
-        path=path,
-        num_files=num_files,
-        tiebreak=row_key,
-    )
-    return L.lookup(
-        lines.select(*LINE_COLUMNS), spark.read.parquet(path), "product_id", product_id, row_key
-    ).distinct()
+    copy = _lookup_copy(lines, copy_root, F.col("product_id"), "product_id", row_key, num_files)
+    matching = lines.select(*LINE_COLUMNS).where(F.col("product_id") == product_id)
+    return L.lookup(matching, copy, "product_id", product_id, row_key).distinct()
 
 
 # ----------------------------------------------------------- reference SQL (DuckDB)

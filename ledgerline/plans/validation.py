@@ -142,11 +142,8 @@ def check_fact_foreign_keys(
         "fk_sales_product": dim_product,
         "fk_sales_territory": dim_territory,
     }
-    parts = [
-        C.foreign_key_breaks(fact, dims[name], fact_col, dim_col, name, "sales_order_detail_id")
-        for name, fact_col, dim_col in STAR_FOREIGN_KEYS
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    keys = [(name, fact_col, dims[name], dim_col) for name, fact_col, dim_col in STAR_FOREIGN_KEYS]
+    return C.foreign_key_breaks(fact, keys, "sales_order_detail_id")
 
 
 def validate_star_keys(fact: DataFrame, fk_breaks: DataFrame) -> DataFrame:

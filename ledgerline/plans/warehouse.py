@@ -211,7 +211,8 @@ def append_rows(
     ``df`` carries every stored column except ``id_column``; ids are given in
     order of ``order_by`` (a total order), like an identity column filled by an
     ordered insert. The new rows are added as new files next to the table's
-    files; nothing already stored is rewritten.
+    files; nothing already stored is rewritten. Rows that break a key recorded on
+    the table raise ``catalog.KeyViolation`` and none is added.
     """
     from ledgerline.operators.keys import assign_consecutive_ids
     from ledgerline.plans.typed import conform
@@ -219,7 +220,9 @@ def append_rows(
     current = spark.table(table)
     top = current.agg(F.max(id_column)).first()[0] or 0
     numbered = assign_consecutive_ids(df, order_by, id_column, int(top))
-    conform(numbered, spec).write.insertInto(table)
+    numbered = conform(numbered, spec)
+    catalog.check_keys(spark, table, current.select(*numbered.columns).unionByName(numbered), numbered)
+    numbered.write.insertInto(table)
     return spark.table(table)
 
 
@@ -263,14 +266,26 @@ def add_constraint(
     )
 
 
-def drop_star(spark: SparkSession, fact_namespace: str = "fact", dim_namespace: str = "dim") -> None:
+def drop_star(spark: SparkSession, fact_namespace: str = "fact", dim_namespace: str = "dim") -> DataFrame:
     """Tear the star down: its foreign keys, the fact, the four dimensions, then both namespaces.
 
     Every step is skipped when already done, so a teardown can be repeated.
     Namespaces are dropped without CASCADE: one still holding other tables
     stays. Table files are left where they are.
+
+    Returns one row per object in the order of the teardown: drop_order,
+    object_type, object_name, row_count (of tables, before) and dropped, true
+    when the object existed before and is gone afterwards.
     """
     fact_table = f"{fact_namespace}.sales"
+    tables = {n: _qualify(n, fact_namespace, dim_namespace) for n in STAR_TABLES}
+    namespaces = {"fact": fact_namespace, "dim": dim_namespace}
+    there = set(catalog.declared_constraints(spark, fact_table)) if spark.catalog.tableExists(fact_table) else set()
+    rows = [("constraint", fk, None, fk in there) for fk, _, _ in validation.STAR_FOREIGN_KEYS]
+    for name, table in tables.items():
+        exists = spark.catalog.tableExists(table)
+        rows.append(("table", name, spark.table(table).count() if exists else None, exists))
+    existed = {name: spark.catalog.databaseExists(ns) for name, ns in namespaces.items()}
     if spark.catalog.tableExists(fact_table):
         for fk, _, _ in validation.STAR_FOREIGN_KEYS:
             catalog.drop_constraint(spark, fact_table, fk, if_exists=True)
@@ -279,6 +294,11 @@ def drop_star(spark: SparkSession, fact_namespace: str = "fact", dim_namespace:
     for ns in (fact_namespace, dim_namespace):
         if spark.catalog.databaseExists(ns) and not spark.catalog.listTables(ns):
             catalog.drop_namespace(spark, ns)
+    rows += [("namespace", n, None, existed[n] and not spark.catalog.databaseExists(ns)) for n, ns in namespaces.items()]
+    return spark.createDataFrame(
+        [(i, *row) for i, row in enumerate(rows, 1)],
+        "drop_order int, object_type string, object_name string, row_count bigint, dropped boolean",
+    )
 
 
 def _count_sql(label: str, relation: str, extra: str = "") -> str:

@@ -12,7 +12,7 @@ from ledgerline.sources.schema import SNAPSHOT_TABLES, SPECS, TableSpec
 
 
 class SchemaMismatch(ValueError):
-    """A snapshot file lacks a declared column or stores it with another type."""
+    """A snapshot file's columns or their types differ from the declared ones."""
 
 
 def table_path(folder: str, name: str) -> str:
@@ -20,7 +20,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 def check_file_schema(df: DataFrame, spec: TableSpec, path: str) -> None:
-    """Raise SchemaMismatch unless every declared column is present with its type."""
+    """Raise SchemaMismatch unless the file has exactly the declared columns with their types."""
     found = {f.name: f.dataType for f in df.schema.fields}
     problems = []
     for name, dtype in spec.columns:
@@ -28,6 +28,7 @@ def check_file_schema(df: DataFrame, spec: TableSpec, path: str) -> None:
             problems.append(f"missing column {name}")
         elif found[name] != dtype:
             problems.append(f"{name} is {found[name].simpleString()}, declared {dtype.simpleString()}")
+    problems += [f"undeclared column {name}" for name in found if name not in spec.column_names]
     if problems:
         raise SchemaMismatch(f"{path}: " + "; ".join(problems))
 

@@ -1,6 +1,7 @@
 """Layouts never change answers, sorted layouts read less, estimates stay within bounds."""
 
 import bisect
+import os
 
 from pyspark.sql import functions as F
 
@@ -31,16 +32,24 @@ def test_layouts_agree(spark):
         assert 0 < r["rows_read"] <= fact_rows
 
 
-def test_clustered_layout_reads_fewer_rows_for_one_month(spark, workdir):
-    fact = _fact(spark)
-    unordered, clustered = f"{workdir}/u", f"{workdir}/c"
-    fact.repartition(8).write.parquet(unordered)
+def test_scans_report_what_they_read(spark, workdir):
+    rows = {r["layout"]: r for r in jobs.file_scan_cost(spark, snapshot("sf0.01")).collect()}
+    total = _fact(spark).count()
+    for r in rows.values():
+        assert r["rows_total"] == total and r["rows_matching"] <= r["rows_read"] <= total
+        assert 0 < r["files_read"] <= r["files_total"]
+    assert rows["clustered"]["rows_read"] < total
+    # A sorted file with many row groups: the reader skips most of them.
+    fact = _fact(spark).coalesce(1).sortWithinPartitions("order_date_key")
+    fact.write.option("parquet.block.size", 65536).option("path", f"{workdir}/one").mode("overwrite").saveAsTable("one_sorted_file")
+    report = spark.table("one_sorted_file").where("order_date_key between 20150301 and 20150331")
+    read = L.measured_scan(report, "one_sorted_file")
+    assert read["files_read"] == 1 and report.count() <= read["rows_read"] < total / 2
+
+
+def test_sorted_files_hold_ascending_ranges(spark, workdir):
+    fact, clustered = _fact(spark), f"{workdir}/c"
     L.write_clustered(fact, ["order_date_key", "customer_id"], path=clustered, num_files=8)
-    lo, hi = 20150301, 20150331
-    u = L.file_scan_cost(spark.read.parquet(unordered), "order_date_key", lo, hi).first()
-    c = L.file_scan_cost(spark.read.parquet(clustered), "order_date_key", lo, hi).first()
-    assert u["rows_matching"] == c["rows_matching"] > 0
-    assert c["rows_read"] < u["rows_read"]
     # The sorted files hold ascending key ranges that meet at most at a boundary.
     ranges = sorted(
         (r["lo"], r["hi"])
@@ -109,3 +118,20 @@ def test_order_number_lookup_is_exact(spark):
     assert jobs.order_by_number(spark, folder, "SO100000").count() == 1
     assert jobs.order_by_number(spark, folder, "so100000").count() == 0
     assert jobs.order_by_number(spark, folder, "SO0100000").count() == 0
+
+
+def test_lookup_copies_are_reused_until_the_table_changes(spark, workdir):
+    from ledgerline.plans import layouts
+
+    headers = read_table(spark, snapshot("sf0.001"), "order_headers")
+    customer = headers.select("customer_id").first()[0]
+    headers.write.parquet(f"{workdir}/t")
+    table = spark.read.parquet(f"{workdir}/t")
+    first = layouts.orders_by_key(table, f"{workdir}/copies", "customer_id", customer)
+    n = first.count()
+    assert n > 0 and "EqualTo(customer_id" in first._jdf.queryExecution().toString()
+    layouts.orders_by_key(table, f"{workdir}/copies", "customer_id", customer)
+    assert len(os.listdir(f"{workdir}/copies")) == 1
+    new = headers.where(F.col("customer_id") == customer).withColumn("sales_order_id", F.col("sales_order_id") + 10_000_000)
+    new.write.mode("append").parquet(f"{workdir}/t")
+    assert layouts.orders_by_key(spark.read.parquet(f"{workdir}/t"), f"{workdir}/copies", "customer_id", customer).count() == 2 * n
