@@ -399,6 +399,8 @@ def build_star(spark: SparkSession, folder: str, location: str | None = None) ->
 def add_primary_key_constraint(spark: SparkSession, folder: str) -> DataFrame:
     """Declare the order tables' primary keys only where the loaded rows satisfy them."""
     namespace = "sales_keys"
+    for table in ("order_headers", "order_lines"):
+        catalog.drop_constraints(spark, f"{namespace}.{table}")
     snapshot.load_snapshot(spark, folder, namespace, scratch_dir(spark, namespace)).collect()
     results = []
     for table, name, cols in [
@@ -406,7 +408,6 @@ def add_primary_key_constraint(spark: SparkSession, folder: str) -> DataFrame:
         ("order_lines", "pk_order_lines", ["sales_order_id", "sales_order_detail_id"]),
     ]:
         qualified = f"{namespace}.{table}"
-        catalog.drop_constraint(spark, qualified, name, if_exists=True)
         results.append(warehouse.add_primary_key(spark, qualified, name, cols))
     return results[0].unionByName(results[1])
 

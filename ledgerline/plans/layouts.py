@@ -134,6 +134,7 @@ def layout_read_costs(
 def _store_layouts(spark, fact, tables, location, num_files) -> dict[str, DataFrame]:
     """Store the fact in every layout of ``tables``; the sorted ones are made from the stored unordered one."""
     stored = {}
+    catalog.drop_constraints(spark, tables["unordered"])
     for name, table in tables.items():
         source = stored.get("unordered", fact)
         stored[name] = store_layout(spark, source, name, table, f"{location.rstrip('/')}/{name}", num_files)

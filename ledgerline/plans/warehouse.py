@@ -63,6 +63,8 @@ def build_star(
     """
     catalog.create_namespace(spark, fact_namespace, f"{location.rstrip('/')}/{fact_namespace}")
     catalog.create_namespace(spark, dim_namespace, f"{location.rstrip('/')}/{dim_namespace}")
+    # Keys are declared anew below, whatever the rows hold.
+    catalog.drop_constraints(spark, _qualify("fact.sales", fact_namespace, dim_namespace))
     frames = star_frames(tables, unique_orders)
     written = {}
     for name, df in frames.items():
