@@ -22,7 +22,7 @@ THRESHOLD = 0.3
 FOLDS, HELD_OUT_FOLD = 4, 2
 #: Signs of toxicity at most, how many standard errors they must stand out by, and the
 #: part of the positives that must hold them (rare ones only tell copies of single texts).
-SIGNS, STANDARD_ERRORS, SUPPORT = 500, 5.0, 0.03
+SIGNS, STANDARD_ERRORS, SUPPORT = 500, 5.0, 0.015
 BEGINNINGS = (4, 5, 6)
 
 _FOLDED = np.arange(256, dtype=np.uint64)
@@ -53,8 +53,9 @@ def signs(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values[order], np.searchsorted(owners[order], np.arange(len(offsets)))
 
 
-def _telling_signs(rows: DataFrame) -> np.ndarray:
-    """The signs that positives hold more often than unlabelled texts, beyond chance."""
+def _telling_signs(rows: DataFrame, prior: float) -> np.ndarray:
+    """The signs that positives hold more often than unlabelled texts, beyond chance, and
+    that toxic texts make up at least half of the holders of, given the share `prior` of toxic texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,7 +73,7 @@ def _telling_signs(rows: DataFrame) -> np.ndarray:
     counts = rows.mapInArrow(count, "sign bigint, p bigint, u bigint").groupBy("sign").agg(F.sum("p").alias("p"), F.sum("u").alias("u"))
     share = (F.col("p") + F.col("u") + 1) / (n[True] + n[False])
     stands_out = (F.col("p") / n[True] - F.col("u") / n[False]) / F.sqrt(share * (1 / n[True] + 1 / n[False]))
-    telling = counts.where(F.col("p") >= max(3.0, SUPPORT * n[True])).select("sign", stands_out.alias("z")).where(F.col("z") >= STANDARD_ERRORS)
+    telling = counts.where((F.col("p") >= max(3.0, SUPPORT * n[True])) & (prior * F.col("p") / n[True] >= 0.5 * F.col("u") / n[False])).select("sign", stands_out.alias("z")).where(F.col("z") >= STANDARD_ERRORS)
     found = telling.orderBy(F.desc("z"), "sign").limit(SIGNS).collect()
     return np.sort(np.array([r["sign"] for r in found], np.int64).view(np.uint64))
 
@@ -106,7 +107,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     train = pu_learning.fold(F.col("doc_id"), FOLDS) != HELD_OUT_FOLD
     chosen = pu_learning.samples(docs, labels, "toxic", train)
-    presence = _presence(_telling_signs(chosen.rows))
+    presence = _presence(_telling_signs(chosen.rows, chosen.prior))
     features, positive = pu_learning.feature_matrix(chosen.rows, presence, blocks)
     model = pu_learning.fit(features, positive, chosen.prior)
     return pu_learning.score_texts(docs, model, presence, blocks)
