@@ -27,7 +27,7 @@ def test_matches_equal_brute_force(spark, make_docs, prose, monkeypatch):
     texts = [
         prose(50, 9), "intro " + prose(30, 1) + " end", " ".join(cut[:9]), " ".join(cut[3:14]), "a short item é b",
         prose(12, 2).upper() * 2, "", None, "x" * 100_000, " ".join([*cut[:12], "gap", *cut[12:]]), prose(12, 2) + "; " + prose(30, 1), "short item",
-    ]
+    ]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     expected = [brute(t, items) for t in texts]
     for block in (decontaminate.BENCHMARK_BYTES, 100):  # the second takes several passes

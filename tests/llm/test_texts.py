@@ -54,7 +54,7 @@ def test_url_rules_and_parts(spark):
         ("http://A.Example.net/en/x?y=1", "a.example.net", "/en/x", "example.net/en/", "allow"), ("https://b.net/q#f", "b.net", "/q", "net/", "block"),
         ("http://notnet/", "notnet", "/", None, None), ("https://example.com/de/", "example.com", "/de/", "example.com/de/", "block"),
         ("x://o.org/fr/?://z.net/", "o.org", "/fr/", "org/fr/", "allow"), ("http://x.net", "x.net", "", None, None), ("no scheme", "", "", None, None), (None, "", "", None, None),
-    ]
+    ]
     pages = spark.createDataFrame([(i, u[0]) for i, u in enumerate(urls)], "page_id bigint, url string")
     rows = url_filter.judge_urls(pages).orderBy("page_id").collect()
     assert [(r["host"], r["path"], r["rule"]) for r in rows] == [u[1:4] for u in urls]
