@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import layout as layout_ops
+from ledgerline.operators.dedupe import distinct_lines, distinct_orders
 from ledgerline.operators.sampling import draw_offsets, offsets_list, sample_n
 from ledgerline.plans import (
+    batches,
     checksums,
     enlarge,
     enlarged_checks,
@@ -21,7 +23,9 @@ from ledgerline.plans import (
     publish,
     reports,
     star,
+    star_update,
     typed,
+    valid_orders,
     validation,
     warehouse,
 )
@@ -372,6 +376,27 @@ def publish_enlarged(spark: SparkSession, folder: str, root: str | None = None)
     )
 
 
+def _distinct_order_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Headers and lines with exact repeats removed, stored because their readers scan them repeatedly."""
+    headers = distinct_orders(read_table(spark, folder, "order_headers"))
+    lines = distinct_lines(read_table(spark, folder, "order_lines"))
+    return _stored(spark, headers, "distinct_headers"), _stored(spark, lines, "distinct_lines")
+
+
+def publish_valid_enlarged(spark: SparkSession, folder: str, root: str | None = None, seed=SEED) -> DataFrame:
+    """Set aside orders that break a rule, enlarge and publish the rest, count what readers see."""
+    headers, lines = _distinct_order_tables(spark, folder)
+    broken = _stored(spark, valid_orders.broken_orders(headers, lines), "broken_orders")
+    return valid_orders.publish_valid_enlarged(
+        spark, root or lasting_dir(spark, PUBLISHED), headers, lines, broken, default_offsets(spark, seed), seed
+    )
+
+
+def append_orders_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Append orders with their lines year by year; a year that breaks a key is refused whole."""
+    return batches.append_orders_by_year(spark, scratch_dir(spark, "orders_by_year"), *_distinct_order_tables(spark, folder))
+
+
 # -------------------------------------------------------- catalog and layouts
 
 
@@ -396,6 +421,15 @@ def build_star(spark: SparkSession, folder: str, location: str | None = None) ->
     return warehouse.build_star(spark, tables, location or scratch_dir(spark, "star"))
 
 
+def update_star(spark: SparkSession, folder: str, since: str = star_update.DEFAULT_SINCE) -> DataFrame:
+    """Build the star from rows modified before ``since``, then apply the later ones to it."""
+    tables, location = snapshot.read_snapshot(spark, folder), scratch_dir(spark, "updated_star")
+    namespaces = ("updated_fact", "updated_dim")
+    earlier = {name: star_update.before(rows, since) for name, rows in tables.items()}
+    warehouse.build_star(spark, earlier, location, *namespaces)
+    return star_update.update_star(spark, tables, since, location, *namespaces)
+
+
 def add_primary_key_constraint(spark: SparkSession, folder: str) -> DataFrame:
     """Declare the order tables' primary keys only where the loaded rows satisfy them."""
     namespace = "sales_keys"

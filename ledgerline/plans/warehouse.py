@@ -42,11 +42,38 @@ def star_frames(tables: dict[str, DataFrame], unique_orders: bool = False) -> di
     }
 
 
-def _qualify(name: str, fact_ns: str, dim_ns: str) -> str:
+def qualify(name: str, fact_ns: str, dim_ns: str) -> str:
     ns, table = name.split(".")
     return f"{fact_ns if ns == 'fact' else dim_ns}.{table}"
 
 
+def declare_star_keys(spark: SparkSession, fact_namespace: str = "fact", dim_namespace: str = "dim") -> None:
+    """Record the stored star's keys with its fact table, and how many rows break each."""
+    stored = {n: spark.table(qualify(n, fact_namespace, dim_namespace)) for n in STAR_TABLES}
+    fact_table = qualify("fact.sales", fact_namespace, dim_namespace)
+    catalog.record_constraint(spark, fact_table, "pk_sales", "PRIMARY KEY (sales_order_detail_id)")
+    dims = {
+        "fk_sales_date": "dim.date",
+        "fk_sales_customer": "dim.customer",
+        "fk_sales_product": "dim.product",
+        "fk_sales_territory": "dim.sales_territory",
+    }
+    for fk, fact_col, dim_col in validation.STAR_FOREIGN_KEYS:
+        target = qualify(dims[fk], fact_namespace, dim_namespace)
+        catalog.record_constraint(
+            spark, fact_table, fk, f"FOREIGN KEY ({fact_col}) REFERENCES {target} ({dim_col})"
+        )
+    breaks = validation.check_fact_foreign_keys(
+        stored["fact.sales"],
+        stored["dim.date"],
+        stored["dim.customer"],
+        stored["dim.product"],
+        stored["dim.sales_territory"],
+    )
+    for row in validation.validate_star_keys(stored["fact.sales"], breaks).collect():
+        catalog.record_violations(spark, fact_table, row["constraint_name"], row["violations"])
+
+
 def build_star(
     spark: SparkSession,
     tables: dict[str, DataFrame],
@@ -64,36 +91,15 @@ def build_star(
     catalog.create_namespace(spark, fact_namespace, f"{location.rstrip('/')}/{fact_namespace}")
     catalog.create_namespace(spark, dim_namespace, f"{location.rstrip('/')}/{dim_namespace}")
     # Keys are declared anew below, whatever the rows hold.
-    catalog.drop_constraints(spark, _qualify("fact.sales", fact_namespace, dim_namespace))
+    catalog.drop_constraints(spark, qualify("fact.sales", fact_namespace, dim_namespace))
     frames = star_frames(tables, unique_orders)
     written = {}
     for name, df in frames.items():
-        target = _qualify(name, fact_namespace, dim_namespace)
+        target = qualify(name, fact_namespace, dim_namespace)
         written[name] = catalog.replace_table(
             spark, df, target, f"{location.rstrip('/')}/{target.replace('.', '/')}"
         )
-    fact_table = _qualify("fact.sales", fact_namespace, dim_namespace)
-    catalog.record_constraint(spark, fact_table, "pk_sales", "PRIMARY KEY (sales_order_detail_id)")
-    dims = {
-        "fk_sales_date": "dim.date",
-        "fk_sales_customer": "dim.customer",
-        "fk_sales_product": "dim.product",
-        "fk_sales_territory": "dim.sales_territory",
-    }
-    for fk, fact_col, dim_col in validation.STAR_FOREIGN_KEYS:
-        target = _qualify(dims[fk], fact_namespace, dim_namespace)
-        catalog.record_constraint(
-            spark, fact_table, fk, f"FOREIGN KEY ({fact_col}) REFERENCES {target} ({dim_col})"
-        )
-    breaks = validation.check_fact_foreign_keys(
-        written["fact.sales"],
-        written["dim.date"],
-        written["dim.customer"],
-        written["dim.product"],
-        written["dim.sales_territory"],
-    )
-    for row in validation.validate_star_keys(written["fact.sales"], breaks).collect():
-        catalog.record_violations(spark, fact_table, row["constraint_name"], row["violations"])
+    declare_star_keys(spark, fact_namespace, dim_namespace)
     parts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"
@@ -280,7 +286,7 @@ def drop_star(spark: SparkSession, fact_namespace: str = "fact", dim_namespace:
     when the object existed before and is gone afterwards.
     """
     fact_table = f"{fact_namespace}.sales"
-    tables = {n: _qualify(n, fact_namespace, dim_namespace) for n in STAR_TABLES}
+    tables = {n: qualify(n, fact_namespace, dim_namespace) for n in STAR_TABLES}
     namespaces = {"fact": fact_namespace, "dim": dim_namespace}
     there = set(catalog.declared_constraints(spark, fact_table)) if spark.catalog.tableExists(fact_table) else set()
     rows = [("constraint", fk, None, fk in there) for fk, _, _ in validation.STAR_FOREIGN_KEYS]
@@ -291,7 +297,7 @@ def drop_star(spark: SparkSession, fact_namespace: str = "fact", dim_namespace:
     if spark.catalog.tableExists(fact_table):
         for fk, _, _ in validation.STAR_FOREIGN_KEYS:
             catalog.drop_constraint(spark, fact_table, fk, if_exists=True)
-    names = [_qualify(n, fact_namespace, dim_namespace) for n in STAR_TABLES]
+    names = [qualify(n, fact_namespace, dim_namespace) for n in STAR_TABLES]
     catalog.drop_tables(spark, names)
     for ns in (fact_namespace, dim_namespace):
         if spark.catalog.databaseExists(ns) and not spark.catalog.listTables(ns):
