@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from helpers import same_rows, snapshot, spark_rows
 from ledgerline import jobs
 from ledgerline.plans import batches, star_update, valid_orders, warehouse
+from ledgerline.plans.checksums import enlargement_audit
+from ledgerline.plans.enlarge import plan_enlargement
 from ledgerline.sources.snapshot import read_snapshot, read_table
 
 KEYS = {"orders": [["id"], ["guid"]], "lines": [["id", "line"]]}
@@ -94,3 +96,18 @@ def test_updated_star_equals_a_new_one_and_a_second_update_changes_nothing(spark
     customers = spark.table(names["dim.customer"])
     assert customers.where(here).first()["name"] == "renamed"
     assert customers.count() == len(want["dim.customer"])
+
+
+def test_audit_names_the_broken_promises(spark):
+    folder = snapshot("sf0.001")
+    headers, lines = (read_table(spark, folder, t) for t in ("order_headers", "order_lines"))
+    e = plan_enlargement(headers, lines, [3, 500], 42)
+    # Made up for the test: one cloned order is missing, and one cloned line has the id of another.
+    last = e.max_order_id + 5
+    some = e.enlarged_headers().where(F.col("sales_order_id") != last)
+    top = lines.agg(F.max("sales_order_detail_id")).first()[0]
+    line = F.col("sales_order_detail_id")
+    twice = e.enlarged_lines().withColumn("sales_order_detail_id", F.when(line == top + 2, top + 1).otherwise(line))
+    failed = {r["check_name"] for r in enlargement_audit(e, some, twice).collect() if not r["passed"]}
+    assert {"header_rows", "header_ids_consecutive", "line_ids_consecutive"} <= failed
+    assert not failed & {"line_rows", "line_total_sum", "originals_unchanged", "comment_is_source"}
