@@ -72,8 +72,11 @@ def samples(docs: DataFrame, labels: DataFrame, label: str, train: Column) -> Sa
     return Samples(confirmed.unionByName(unlabelled), prior)
 
 
-def fit(features: np.ndarray, positive: np.ndarray, prior: float, ridge: float = 1e-4, steps: int = 600) -> Model:
-    """Minimise the non-negative risk with Adam. Without positives every text scores `prior`."""
+def fit(features: np.ndarray, positive: np.ndarray, prior: float, ridge: float = 1e-4, steps: int = 600, rising: bool = False) -> Model:
+    """Minimise the non-negative risk with Adam. Without positives every text scores `prior`.
+
+    With `rising`, no feature can lower a score.
+    """
     p, u = (np.insert(features[x].astype(np.float32), 0, 1, axis=1) for x in (positive, ~positive))
     weights = np.zeros(p.shape[1], np.float32)
     if not len(p) or not len(u):
@@ -94,6 +97,8 @@ def fit(features: np.ndarray, positive: np.ndarray, prior: float, ridge: float =
         second = 0.999 * second + 0.001 * gradient**2
         rate = 0.1 * (1 - step / steps) + 0.002
         weights -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
+        if rising:
+            np.maximum(weights[1:], 0, out=weights[1:])
     return _with_prior(Model(weights[1:], 0.0, float(weights[0])), u[:, 1:], prior)
 
 

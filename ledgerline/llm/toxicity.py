@@ -1,9 +1,11 @@
 """Toxicity scores learned from confirmed toxic documents and unlabelled text.
 
-A text is described by the words and word beginnings it holds. Those that confirmed toxic
-texts hold more often than unlabelled ones, beyond chance, become features of a linear
-model fitted by non-negative positive-unlabelled learning. NULL and empty texts hold no
-feature and get the score of a text without any sign of toxicity.
+A text is described by the words and word beginnings it holds, and by which of them it holds
+twice or more often: a harmless text may hold an offensive word stem once, by chance. Those
+that confirmed toxic texts hold more often than unlabelled ones, beyond chance, become
+features of a linear model fitted by non-negative positive-unlabelled learning, in which none
+of them can lower a score. NULL and empty texts hold no feature and get the score of a text
+without any sign of toxicity.
 """
 
 from __future__ import annotations
@@ -16,14 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import pu_learning
-from ledgerline.llm.words import blocks, column_bytes, distinct_per_text, split_words
+from ledgerline.llm.words import blocks, column_bytes, split_words
 
 THRESHOLD = 0.3
 FOLDS, HELD_OUT_FOLD = 4, 2
 #: Signs of toxicity at most, how many standard errors they must stand out by, and the
 #: part of the positives that must hold them (rare ones only tell copies of single texts).
 SIGNS, STANDARD_ERRORS, SUPPORT = 500, 5.0, 0.015
-BEGINNINGS = (4, 5, 6)
+#: Lengths of word beginnings in bytes, and up to how many times a sign is counted.
+BEGINNINGS = (4, 5, 6, 7)
+TIMES = 3
 
 _FOLDED = np.arange(256, dtype=np.uint64)
 _FOLDED[65:91] += np.uint64(32)
@@ -53,49 +57,67 @@ def signs(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values[order], np.searchsorted(owners[order], np.arange(len(offsets)))
 
 
-def _telling_signs(rows: DataFrame, prior: float) -> np.ndarray:
-    """The signs that positives hold more often than unlabelled texts, beyond chance, and
-    that toxic texts make up at least half of the holders of, given the share `prior` of toxic texts."""
+def _counted(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct signs: the text, the sign and how often the text holds it."""
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    order = np.lexsort((values, text))
+    text, values = text[order], values[order]
+    new = np.ones(len(values), bool)
+    new[1:] = (values[1:] != values[:-1]) | (text[1:] != text[:-1])
+    first = np.flatnonzero(new)
+    return text[first], values[first], np.diff(np.append(first, len(values)))
+
+
+def _telling_signs(rows: DataFrame, prior: float) -> tuple[np.ndarray, np.ndarray]:
+    """Signs, and how often a text must hold each, that positives show more often than unlabelled
+    texts, beyond chance, and that at least half of the texts that show them are toxic for,
+    given the share `prior` of toxic texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in blocks(batch, "text"):
-                values, bounds = distinct_per_text(*signs(part.column("text")))
-                positive = np.repeat(part.column("positive").to_numpy(zero_copy_only=False), np.diff(bounds))
-                names, at = np.unique(values, return_inverse=True)
-                p = np.bincount(at[positive], minlength=len(names))
-                yield pa.record_batch({"sign": names.view(np.int64), "p": p, "u": np.bincount(at, minlength=len(names)) - p})
+                text, values, held = _counted(*signs(part.column("text")))
+                positive = part.column("positive").to_numpy(zero_copy_only=False)[text]
+                for times in range(1, TIMES + 1):
+                    often = held >= times
+                    names, at = np.unique(values[often], return_inverse=True)
+                    p = np.bincount(at[positive[often]], minlength=len(names))
+                    u = np.bincount(at, minlength=len(names)) - p
+                    yield pa.record_batch({"sign": names.view(np.int64), "times": np.full(len(names), times, np.int32), "p": p, "u": u})
 
     total = rows.groupBy("positive").count().collect()
     n = {r["positive"]: r["count"] for r in total}
     if len(n) < 2:
-        return np.zeros(0, np.uint64)
-    counts = rows.mapInArrow(count, "sign bigint, p bigint, u bigint").groupBy("sign").agg(F.sum("p").alias("p"), F.sum("u").alias("u"))
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    counts = rows.mapInArrow(count, "sign bigint, times int, p bigint, u bigint")
+    counts = counts.groupBy("sign", "times").agg(F.sum("p").alias("p"), F.sum("u").alias("u"))
     share = (F.col("p") + F.col("u") + 1) / (n[True] + n[False])
     stands_out = (F.col("p") / n[True] - F.col("u") / n[False]) / F.sqrt(share * (1 / n[True] + 1 / n[False]))
-    telling = counts.where((F.col("p") >= max(3.0, SUPPORT * n[True])) & (prior * F.col("p") / n[True] >= 0.5 * F.col("u") / n[False])).select("sign", stands_out.alias("z")).where(F.col("z") >= STANDARD_ERRORS)
-    found = telling.orderBy(F.desc("z"), "sign").limit(SIGNS).collect()
-    return np.sort(np.array([r["sign"] for r in found], np.int64).view(np.uint64))
+    telling = counts.where(F.col("p") >= max(3.0, SUPPORT * n[True])).where(prior * F.col("p") / n[True] >= 0.5 * F.col("u") / n[False])
+    telling = telling.select("sign", "times", stands_out.alias("z")).where(F.col("z") >= STANDARD_ERRORS)
+    found = telling.orderBy(F.desc("z"), "sign", "times").limit(SIGNS).collect()
+    return np.array([r["sign"] for r in found], np.int64).view(np.uint64), np.array([r["times"] for r in found], np.int64)
 
 
-def _presence(telling: np.ndarray):
-    """A function from texts to a matrix: which telling signs each text holds."""
+def _presence(telling: np.ndarray, times: np.ndarray):
+    """A function from texts to a matrix: which telling signs each text holds often enough."""
+    names, column = np.unique(telling, return_inverse=True)
     low = np.zeros(1 << 16, bool)
-    low[(telling & np.uint64(0xFFFF)).astype(np.int64)] = True
-    low_bits = np.zeros(1 << 16, bool)
-    low_bits[(telling >> np.uint64(24) & np.uint64(0xFFFF)).astype(np.int64)] = True
+    low[(names & np.uint64(0xFFFF)).astype(np.int64)] = True
+    high = np.zeros(1 << 16, bool)
+    high[(names >> np.uint64(24) & np.uint64(0xFFFF)).astype(np.int64)] = True
 
     def presence(text: pa.Array) -> np.ndarray:
-        held = np.zeros((len(text), len(telling)), bool)
-        if len(telling):
+        held = np.zeros((len(text), len(names)), np.int32)
+        if len(names):
             values, bounds = signs(text)
             # Two small tables rule out nearly all words before the exact search.
             maybe = np.flatnonzero(low[(values & np.uint64(0xFFFF)).astype(np.int64)])
-            maybe = maybe[low_bits[(values[maybe] >> np.uint64(24) & np.uint64(0xFFFF)).astype(np.int64)]]
-            at = np.minimum(np.searchsorted(telling, values[maybe]), len(telling) - 1)
-            hit = telling[at] == values[maybe]
-            held[np.searchsorted(bounds, maybe[hit], side="right") - 1, at[hit]] = True
-        return held
+            maybe = maybe[high[(values[maybe] >> np.uint64(24) & np.uint64(0xFFFF)).astype(np.int64)]]
+            at = np.minimum(np.searchsorted(names, values[maybe]), len(names) - 1)
+            hit = names[at] == values[maybe]
+            np.add.at(held, (np.searchsorted(bounds, maybe[hit], side="right") - 1, at[hit]), 1)
+        return held[:, column] >= times
 
     return presence
 
@@ -107,9 +129,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     train = pu_learning.fold(F.col("doc_id"), FOLDS) != HELD_OUT_FOLD
     chosen = pu_learning.samples(docs, labels, "toxic", train)
-    presence = _presence(_telling_signs(chosen.rows, chosen.prior))
+    presence = _presence(*_telling_signs(chosen.rows, chosen.prior))
     features, positive = pu_learning.feature_matrix(chosen.rows, presence, blocks)
-    model = pu_learning.fit(features, positive, chosen.prior)
+    model = pu_learning.fit(features, positive, chosen.prior, rising=True)
     return pu_learning.score_texts(docs, model, presence, blocks)
 
 
