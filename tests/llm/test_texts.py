@@ -93,6 +93,19 @@ def test_classifiers_on_held_out_texts(spark, make_docs, prose, kind):
     assert scores(make_docs(texts[:3]), table.limit(0)).count() == 3
 
 
+def test_a_harmless_text_may_hold_an_offensive_stem_once(spark, make_docs, prose):
+    draw, texts, labels = random.Random(5), [], []
+    for i in range(900):
+        words, bad = prose(60, i).split(), draw.random() < 0.2
+        for place in (5, 20, 40) if bad else (5,) if draw.random() < 0.3 else ():  # made-up insults
+            words[place] = "zzgrubl" + draw.choice("abcdefgh") + draw.choice("abcdefgh")
+        texts.append(" ".join(words))
+        labels.append(int(bad))
+    table = spark.createDataFrame([(i, y) for i, y in enumerate(labels) if i % 2], "doc_id bigint, toxic int")
+    rows = toxicity.toxicity_scores(make_docs(texts), table).where("doc_id % 2 = 0").collect()
+    assert sum((r["score"] >= toxicity.THRESHOLD) == bool(labels[r["doc_id"]]) for r in rows) > 0.97 * len(rows)
+
+
 def test_toxic_documents_go_and_columns_stay(spark, make_docs):
     docs = make_docs(["fine", None]).selectExpr("*", "1 as score", "2 as `row`")
     kept = toxicity.drop_toxic(docs, spark.createDataFrame([], "doc_id bigint, toxic int"))
