@@ -5,33 +5,41 @@ and one of rejected URLs. A URL without a rule is judged by the difference of it
 log-likelihood per character under both. The cut is calibrated on decided URLs that were
 kept out of the training counts: it is the one with the least mean error rate.
 
-The models are tables of character n-gram counts, gathered from all decided URLs and hashed
-to a fixed number of cells, so what is sent to the tasks has a fixed size. NULL URLs and
-those without `://` have no host and no path; a NULL URL is accepted, as nothing speaks
-against it, and so is every URL if one of the two kinds has no example.
+The models are exact counts of character n-grams, gathered from all decided URLs in a table
+that grows with them. What a character adds to the verdict depends only on the window of
+ORDER characters that ends there, so it is computed once per distinct window and joined to
+the windows of each URL. Windows that occur very often are sent to the tasks instead, so no
+task of the join gets a large part of the rows.
+
+NULL URLs and those without `://` have no host and no path; a NULL URL is accepted, as
+nothing speaks against it, and so is every URL if one of the two kinds has no example.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.words import blocks, column_bytes, mix
+from ledgerline.llm.tables import written
+from ledgerline.llm.words import blocks, column_bytes
+from ledgerline.operators.joins import join_dimension
 
 #: (host, path, verdict): fits the host and its subdomains if the URL's path starts with the rule's.
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 ORDER = 6
-CELLS = 1 << 18
 #: Counts that the next shorter context is worth.
 SMOOTHING = 2.0
 #: One decided URL in so many calibrates the cut.
 HELD_OUT = 5
 STEPS = 2001
+#: A window is frequent if more than one in so many characters ends it; there can't be more of them than this.
+FREQUENT = 1 << 16
+#: Gains are added up as whole multiples of 1 / UNIT, so their order doesn't matter.
+UNIT = 1 << 32
 
 
 def host_of(url: Column) -> Column:
@@ -54,70 +62,90 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> Column:
     return F.coalesce(*choices)
 
 
-def ngrams(url: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each character of each URL the cells of its n-grams (columns: 1 to ORDER characters),
-    the cells of their contexts, and each URL's bounds."""
+def windows(url: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each character of each URL the ORDER characters that end there, the last one in the
+    lowest byte and 0 before the URL's start, and each URL's bounds."""
     data, offsets = column_bytes(url)
     place = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
-    cells = np.zeros((ORDER + 1, len(data)), np.uint64)
-    for n in range(1, ORDER + 1):
-        # The n-gram ending here: this character after the n - 1 before it (0 before the start).
-        earlier = np.zeros(len(data), np.uint64)
-        earlier[n - 1 :] = data[: len(data) - n + 1]
-        earlier[place < n - 1] = 0
-        cells[n] = cells[n - 1] | (earlier << np.uint64(8 * (n - 1)))
-    context = (cells[1:] >> np.uint64(8)) if len(data) else cells[1:]
-    tag = np.arange(1, ORDER + 1, dtype=np.uint64)[:, None] << np.uint64(56)
-    ngram, context = (mix(x | tag | np.uint64(k << 60)) % np.uint64(CELLS) for k, x in enumerate((cells[1:], context)))
-    return ngram.astype(np.int64), context.astype(np.int64), offsets
-
-
-@dataclass
-class Models:
-    """N-gram and context counts of rejected (0) and accepted (1) URLs, and the calibrated cut."""
-
-    counts: np.ndarray  # kind, n-gram or context, cell
-    cut: float = 0.0
-
-    def difference(self, url: pa.Array) -> np.ndarray:
-        """Mean log-likelihood per character as an accepted URL minus that as a rejected one."""
-        ngram, context, offsets = ngrams(url)
-        total = np.zeros((2, ngram.shape[1]))
-        for kind in (0, 1):
-            p = np.full(ngram.shape[1], 1 / 256)
-            for n in range(ORDER):
-                p = (self.counts[kind, 0][ngram[n]] + SMOOTHING * p) / (self.counts[kind, 1][context[n]] + SMOOTHING)
-            total[kind] = np.log(np.minimum(p, 1.0))
-        sums = np.concatenate([[0.0], np.cumsum(total[1] - total[0])])
-        return np.diff(sums[offsets]) / np.maximum(np.diff(offsets), 1)
-
-
-def train(decided: DataFrame) -> Models | None:
-    """Models from `decided` (url, accepted: boolean); None if one kind has no example."""
-    held_out = F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) == 0
+    window = np.zeros(len(data), np.int64)
+    for back in range(min(ORDER, len(data))):
+        earlier = np.zeros(len(data), np.int64)
+        earlier[back:] = data[: len(data) - back]
+        earlier[place < back] = 0
+        window |= earlier << (8 * back)
+    return window, offsets
+
+
+def count_windows(urls: DataFrame) -> DataFrame:
+    """Each distinct window of `urls` (url, accepted: boolean, NULL if not to be learned from):
+    how often it occurs (n), and how often in rejected and accepted URLs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 2, CELLS), np.int64)
         for batch in batches:
             for part in blocks(batch, "url"):
-                ngram, context, offsets = ngrams(part.column("url"))
-                kind = np.repeat(part.column("accepted").to_numpy(zero_copy_only=False).astype(np.int64), np.diff(offsets))
-                for k, cells in enumerate((ngram, context)):
-                    for n in range(ORDER):
-                        for a in (0, 1):
-                            counts[a, k] += np.bincount(cells[n][kind == a], minlength=CELLS)
-        used = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": used, "n": counts.ravel()[used]})
-
-    found = decided.where(~held_out).mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(4 * CELLS, np.float32)  # four cells per hash value at most, whatever the input
-    counts[found.column("cell").to_numpy()] = found.column("n").to_numpy()
-    models = Models(counts.reshape(2, 2, CELLS))
-    if not models.counts[0].any() or not models.counts[1].any():
-        return None
+                window, offsets = windows(part.column("url"))
+                kind = np.repeat(part.column("accepted").cast(pa.int8()).fill_null(2).to_numpy(), np.diff(offsets))
+                names, at = np.unique(window, return_inverse=True)
+                n, rejected, accepted = (np.bincount(at[k], minlength=len(names)) for k in (slice(None), kind == 0, kind == 1))
+                yield pa.record_batch({"window": names, "n": n, "rejected": rejected, "accepted": accepted})
+
+    found = urls.select("url", "accepted").mapInArrow(count, "window bigint, n bigint, rejected bigint, accepted bigint")
+    return found.groupBy("window").agg(*(F.sum(c).alias(c) for c in ("n", "rejected", "accepted")))
 
+
+def window_gains(counted: DataFrame) -> DataFrame:
+    """window, n and gain of each row of `counted`: the log-likelihood of the window's last
+    character after the others in an accepted URL minus that in a rejected one, in units."""
+    kinds = ("rejected", "accepted")
+    rows, chance = counted, dict.fromkeys(kinds, F.lit(1 / 256))
+    for n in range(1, ORDER + 1):
+        # The n-gram that ends the window, and its context: the n - 1 characters before the last.
+        ngram = F.col("window").bitwiseAND(F.lit((1 << 8 * n) - 1))
+        context = F.shiftright("window", 8).bitwiseAND(F.lit((1 << 8 * (n - 1)) - 1))
+        for name, key in (("ngram", ngram), ("context", context)):
+            sums = counted.groupBy(key.alias(f"{name}_{n}")).agg(*(F.sum(k).alias(f"{name}_{n}_{k}") for k in kinds))
+            rows = join_dimension(rows.withColumn(f"{name}_{n}", key), sums, f"{name}_{n}")
+        chance = {k: (F.col(f"ngram_{n}_{k}") + SMOOTHING * p) / (F.col(f"context_{n}_{k}") + SMOOTHING) for k, p in chance.items()}
+    gain = F.log(chance["accepted"]) - F.log(chance["rejected"])
+    return rows.select("window", "n", F.round(gain * UNIT).cast("long").alias("gain"))
+
+
+def with_difference(urls: DataFrame, gains: DataFrame, characters: int) -> DataFrame:
+    """Add difference, the models' length-normalised verdict, to `urls` (id, unique, and url
+    among its columns), whose windows, `characters` in all, have a row each in `gains`."""
+    top = gains.where(F.col("n") * FREQUENT > characters).orderBy("window").toArrow()
+    # The last entry is no window; it stands for all that are not frequent.
+    names = np.append(top.column("window").to_numpy(), np.iinfo(np.int64).max)
+    shared = urls.sparkSession.sparkContext.broadcast((names, np.append(top.column("gain").to_numpy(), 0)))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, gain = shared.value
+        for batch in batches:
+            for part in blocks(batch, "url"):
+                window, offsets = windows(part.column("url"))
+                at = np.searchsorted(names, window)
+                frequent = names[at] == window
+                sums = np.append(0, np.cumsum(np.where(frequent, gain[at], 0)))
+                rare = np.append(0, np.cumsum(~frequent))[offsets].astype(np.int32)
+                yield pa.record_batch(
+                    {
+                        "id": part.column("id"),
+                        "characters": np.diff(offsets).astype(np.int64),
+                        "frequent": np.diff(sums[offsets]),
+                        "rare": pa.ListArray.from_arrays(rare, window[~frequent]),
+                    }
+                )
+
+    found = written(urls.select("id", "url").mapInArrow(add, "id bigint, characters bigint, frequent bigint, rare array<bigint>"), "url-windows")
+    rare = found.select("id", F.explode("rare").alias("window")).join(gains, "window").groupBy("id").agg(F.sum("gain").alias("gain"))
+    total = F.col("frequent") + F.coalesce("gain", F.lit(0))
+    sums = found.drop("rare").join(rare, "id", "left").select("id", (total / UNIT / F.greatest("characters", F.lit(1))).alias("difference"))
+    return urls.join(sums, "id")
+
+
+def calibrated_cut(scored: DataFrame) -> float:
+    """The difference that tells `scored` (accepted, difference) apart with the least mean error rate."""
     edges = np.linspace(-10, 10, STEPS)
-    scored = with_difference(decided.where(held_out), models)
     step = F.width_bucket("difference", F.lit(-10.0), F.lit(10.0), F.lit(STEPS - 1))
     errors = np.zeros((2, STEPS + 1))
     for accepted, at, n in scored.groupBy("accepted", step.alias("step")).count().collect():
@@ -125,21 +153,7 @@ def train(decided: DataFrame) -> Models | None:
     share = errors.cumsum(axis=1) / np.maximum(errors.sum(axis=1, keepdims=True), 1)
     wrong = (1 - share[0] + share[1])[:STEPS]  # rejected ones above the cut, accepted ones below it
     best = np.flatnonzero(wrong <= wrong.min() + 1e-12)
-    models.cut = float(edges[best[len(best) // 2]]) if errors.any() else 0.0
-    return models
-
-
-def with_difference(urls: DataFrame, models: Models) -> DataFrame:
-    """Add difference, the models' length-normalised verdict, to `urls` (url among its columns)."""
-    shared = urls.sparkSession.sparkContext.broadcast(models)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in blocks(batch, "url"):
-                yield pa.record_batch({**{c: part.column(c) for c in part.schema.names}, "difference": shared.value.difference(part.column("url"))})
-
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in urls.schema)
-    return urls.mapInArrow(score, f"{columns}, difference double")
+    return float(edges[best[len(best) // 2]]) if errors.any() else 0.0
 
 
 def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
@@ -148,13 +162,19 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     urls = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     urls = urls.withColumn("matched", matching_rule(F.col("host"), F.col("path"), rules))
     urls = urls.select("page_id", "url", "host", "path", "matched.rule", F.col("matched.verdict").alias("ruled"))
-    models = train(urls.where("ruled is not null").select("url", (F.col("ruled") == "allow").alias("accepted")))
-    if models is None:
+    urls = written(urls.withColumn("id", F.monotonically_increasing_id()), "urls")
+
+    accepted = F.col("ruled") == "allow"
+    held_out = F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) == 0
+    counted = written(count_windows(urls.select("url", F.when(~held_out, accepted).alias("accepted"))), "windows")
+    characters, *examples = counted.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("n", "rejected", "accepted"))).first()
+    if not all(examples):
         judged = urls.withColumn("difference", F.lit(None).cast("double"))
         method = F.lit("allow")
     else:
-        judged = with_difference(urls, models)
-        method = F.when(F.col("url").isNotNull() & (F.col("difference") < models.cut), "block").otherwise("allow")
+        judged = written(with_difference(urls, written(window_gains(counted), "gains"), characters), "differences")
+        cut = calibrated_cut(judged.where(held_out & F.col("ruled").isNotNull()).select(accepted.alias("accepted"), "difference"))
+        method = F.when(F.col("url").isNotNull() & (F.col("difference") < cut), "block").otherwise("allow")
     return judged.select("page_id", "url", "host", "path", "rule", F.coalesce("ruled", method).alias("verdict"), "difference")
 
 

@@ -1,4 +1,6 @@
+import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +74,32 @@ def test_url_models_judge_unruled_urls(spark):
     assert len(right) == 200 and sum(right) > 190
 
 
+def test_url_models_count_every_ngram_exactly(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "FREQUENT", 500)  # both frequent and rare windows
+    draw = random.Random(3)
+    urls = [f"http://{''.join(draw.choices('abcdefghijklmnopqrstuvwxyz0123456789', k=30))}.{end}" for end in ("net/", "org/fr/", "com/") for _ in range(300)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    learned = pages.where(f"pmod(xxhash64(url), {url_filter.HELD_OUT}) != 0").orderBy("page_id").collect()
+    counts = {"net/": Counter(), "/fr/": Counter()}
+    for r in learned:
+        for i in range(len(r["url"]) if r["url"][-4:] in counts else 0):
+            window = ("\0" * 5 + r["url"])[i : i + 6]
+            counts[r["url"][-4:]].update([("ngram", window[-n:]) for n in range(1, 7)] + [("context", window[-n:-1]) for n in range(1, 7)])
+
+    def likelihood(url, seen):
+        total = 0.0
+        for i in range(len(url)):
+            window, p = ("\0" * 5 + url)[i : i + 6], 1 / 256
+            for n in range(1, 7):
+                p = (seen["ngram", window[-n:]] + 2 * p) / (seen["context", window[-n:-1]] + 2)
+            total += math.log(p)
+        return total / len(url)
+
+    for r in url_filter.judge_urls(pages).collect():
+        url = urls[r["page_id"]]
+        assert r["difference"] == pytest.approx(likelihood(url, counts["/fr/"]) - likelihood(url, counts["net/"]), abs=1e-6)
+
+
 @pytest.mark.parametrize("kind", ["toxic", "quality"])
 def test_classifiers_on_held_out_texts(spark, make_docs, prose, kind):
     draw, texts, labels = random.Random(4), [], []
