@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.tables import written
 from ledgerline.llm.tokens import Tokenizer, shared_vocabulary
 from ledgerline.llm.words import blocks, column_bytes, mix
+from ledgerline.session import scratch_dir
 
 SEQUENCE_TOKENS = 512
 SEQUENCES_PER_SHARD = 65_536
@@ -73,8 +74,8 @@ def _sequences(vocabulary, length: int):
     return cut
 
 
-def training_sequences(docs: DataFrame, key: int = 0, length: int = SEQUENCE_TOKENS, per_shard: int = SEQUENCES_PER_SHARD, vocabulary: str | None = None) -> DataFrame:
-    """All sequences of `docs` in training order.
+def placed_sequences(docs: DataFrame, key: int = 0, length: int = SEQUENCE_TOKENS, per_shard: int = SEQUENCES_PER_SHARD, vocabulary: str | None = None) -> DataFrame:
+    """All sequences of `docs` with their places in the training order, not yet moved there.
 
     Returns doc_id, piece (0, 1, ... within the document), tokens (16-bit little-endian ids),
     slot (0 to the number of sequences - 1), shard and record (place within the shard).
@@ -83,7 +84,7 @@ def training_sequences(docs: DataFrame, key: int = 0, length: int = SEQUENCE_TOK
     cut = _sequences(shared_vocabulary(spark, vocabulary), length)
     rows = docs.select("doc_id", "text").where(F.col("text").isNotNull()).mapInArrow(cut, "doc_id bigint, piece int, tokens binary")
     # The stored ids number the sequences of each task; one row per task turns them into one series.
-    rows = written(rows.withColumn("id", F.monotonically_increasing_id()), "sequences")
+    rows = written(rows.withColumn("id", F.monotonically_increasing_id()), "sequences", compression="zstd")
     tasks = rows.groupBy(F.shiftrightunsigned("id", 33).alias("task")).count().orderBy("task").collect()
     counts = np.array([t["count"] for t in tasks], np.int64)
     total = int(counts.sum())
@@ -97,10 +98,7 @@ def training_sequences(docs: DataFrame, key: int = 0, length: int = SEQUENCE_TOK
         return pd.Series(permute(shared.value[ids >> 33] + (ids & ((1 << 33) - 1)), total, key))
 
     placed = rows.withColumn("slot", slot("id")).drop("id")
-    placed = placed.withColumn("shard", F.floor(F.col("slot") / per_shard).cast("int"))
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // per_shard))
-    placed = placed.repartitionByRange(parts, "slot").sortWithinPartitions("slot")
-    return placed.withColumn("record", (F.col("slot") % per_shard).cast("int"))
+    return placed.withColumns({"shard": F.floor(F.col("slot") / per_shard).cast("int"), "record": (F.col("slot") % per_shard).cast("int")})
 
 
 def stride(length: int = SEQUENCE_TOKENS) -> int:
@@ -118,6 +116,24 @@ def write_shards(sequences: DataFrame, folder: str, length: int = SEQUENCE_TOKEN
     shards.select(record, "shard").write.partitionBy("shard").text(folder)
 
 
+def check_shards(sequences: DataFrame, folder: str, length: int = SEQUENCE_TOKENS) -> None:
+    """Raise an error unless each shard in `folder` is one file with room for exactly its `sequences`.
+
+    Only the files' sizes are read, not their contents.
+    """
+    files = sequences.sparkSession.read.format("binaryFile").load(folder)
+    shard = F.regexp_extract("path", r"^.*/shard=(\d+)/", 1).cast("int")
+    found = sorted(map(tuple, files.select(shard, "length").collect()))
+    counts = sequences.groupBy("shard").count().collect()
+    if found != sorted((r["shard"], r["count"] * stride(length)) for r in counts):
+        raise RuntimeError(f"The shards in {folder} do not hold the sequences written to them")
+
+
 def document_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The token sequences of all documents in `folder` in training order."""
-    return training_sequences(spark.read.parquet(f"{folder}/documents.parquet"))
+    """Write the token sequences of all documents in `folder` as shards, to a new folder of the
+    shared checkpoint directory, and return them with their places there, once the files' sizes are checked."""
+    sequences = placed_sequences(spark.read.parquet(f"{folder}/documents.parquet"))
+    shards = scratch_dir(spark, "shards")
+    write_shards(sequences, shards)
+    check_shards(sequences, shards)
+    return sequences

@@ -5,9 +5,9 @@ from glob import glob
 import numpy as np
 import pytest
 
-from ledgerline.llm import histogram_sort, mixture
+from ledgerline.llm import histogram_sort, mixture, training_order
 from ledgerline.llm.tokens import Tokenizer, vocabulary_bytes
-from ledgerline.llm.training_order import permute, stride, training_sequences, write_shards
+from ledgerline.llm.training_order import check_shards, permute, placed_sequences, stride, write_shards
 
 
 @pytest.mark.parametrize("count", [1, 2, 3, 100, 1025])
@@ -19,7 +19,7 @@ def test_permutation_is_one_to_one_and_keyed(count):
 
 def test_shards_give_every_text_back(spark, make_docs, prose, workdir):
     texts = [prose(n, n) for n in (1, 40, 300)] + ["", None, "  two  spaces \n\n über 東京\u00a0x 's ", "y" * 5000, "a\u3000 b"]
-    sequences = training_sequences(make_docs(texts), key=1, length=64, per_shard=8)
+    sequences = placed_sequences(make_docs(texts), key=1, length=64, per_shard=8)
     index = sequences.collect()
     assert sorted(r["slot"] for r in index) == list(range(len(index)))
     write_shards(sequences, f"{workdir}/shards", 64)
@@ -32,7 +32,29 @@ def test_shards_give_every_text_back(spark, make_docs, prose, workdir):
             found[r["doc_id"]] += np.frombuffer(file.read(2 * 64), np.uint16)[: len(r["tokens"]) // 2].tolist()
     assert {i: encoding.encode_ordinary(t) + [50256] for i, t in enumerate(texts) if t is not None} == found
     assert sum(os.path.getsize(p) for p in glob(f"{workdir}/shards/*/part-*")) == len(index) * stride(64)
-    assert training_sequences(make_docs([])).count() == 0
+    assert placed_sequences(make_docs([])).count() == 0
+
+
+def test_document_sequences_are_written_as_shards(spark, make_docs, prose, workdir, monkeypatch):
+    make_docs([prose(n, n) for n in (3, 900, 40)] + ["", None]).write.parquet(f"{workdir}/documents.parquet")
+    monkeypatch.setattr(training_order, "scratch_dir", lambda spark, name: f"{workdir}/{name}", raising=False)
+    rows = training_order.document_sequences(spark, workdir).collect()
+    (path,) = glob(f"{workdir}/shards/shard=0/part-*")
+    with open(path, "rb") as file:
+        records = [file.read(stride()) for _ in rows]
+        assert not file.read()
+    assert len(rows) > 4 and all(records[r["record"]] == bytes(r["tokens"]).ljust(1024, b"\0") + b"\n" for r in rows)
+
+
+def test_shards_that_lack_sequences_are_refused(spark, make_docs, prose, workdir):
+    docs = make_docs([prose(300, 1), prose(200, 2)])
+    sequences = placed_sequences(docs, key=1, length=64, per_shard=8)
+    write_shards(sequences, f"{workdir}/shards", 64)
+    check_shards(sequences, f"{workdir}/shards", 64)
+    with pytest.raises(RuntimeError):
+        check_shards(placed_sequences(docs.union(docs.limit(1)), key=1, length=64, per_shard=8), f"{workdir}/shards", 64)
+    write_shards(sequences.limit(0), f"{workdir}/none", 64)
+    check_shards(sequences.limit(0), f"{workdir}/none", 64)
 
 
 def test_shards_have_near_equal_bytes_and_gapless_slots(make_docs, prose):
