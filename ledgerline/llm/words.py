@@ -1,7 +1,7 @@
 """Vectorised words, fingerprints and shingles of Arrow text columns.
 
 A word is a run of ASCII letters and digits (A-Z folded to a-z) and any
-characters outside ASCII. All functions work on whole columns of UTF-8 bytes
+characters outside ASCII, or of other characters that the caller names. All functions work on whole columns of UTF-8 bytes
 with numpy, so tasks never loop over words in Python. NULL texts have no words.
 """
 
@@ -26,6 +26,9 @@ _IS_WORD[ord("0") : ord("9") + 1] = True
 _IS_WORD[ord("A") : ord("Z") + 1] = True
 _IS_WORD[ord("a") : ord("z") + 1] = True
 _IS_WORD[128:] = True
+#: The bytes of words that only white space ends.
+NOT_BLANK = np.ones(256, dtype=bool)
+NOT_BLANK[[0x20, *range(0x09, 0x0E)]] = False
 
 _powers: dict[str, np.ndarray] = {}
 
@@ -86,12 +89,12 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Find the words of each text and give each a 64-bit fingerprint."""
+def split_words(data: np.ndarray, offsets: np.ndarray, of_words: np.ndarray = _IS_WORD) -> Words:
+    """Find the words of each text, runs of the bytes `of_words` is true for, and give each a 64-bit fingerprint."""
     n = len(data)
     if n == 0:
         return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), np.zeros(0, np.int64))
-    inside = _IS_WORD[data]
+    inside = of_words[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     ends = inside.copy()
