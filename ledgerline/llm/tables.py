@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame
 from ledgerline.session import scratch_dir
 
 
-def written(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
+def written(df: DataFrame, name: str, compression: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Write `df` to a new folder of the shared checkpoint directory and read it back.
 
     Later steps then start from stored rows: nothing is computed twice, and a
     lost executor costs only the tasks it was running.
     """
     folder = scratch_dir(df.sparkSession, name)
-    df.write.parquet(folder, compression=compression)
+    df.write.parquet(folder, compression=compression, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

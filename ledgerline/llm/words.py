@@ -79,11 +79,12 @@ def blocks(batch: pa.RecordBatch, column: str, size: int = BLOCK_BYTES) -> Itera
 
 @dataclass
 class Words:
-    """The words of some texts, in order: fingerprints, and each text's bounds in them."""
+    """The words of some texts, in order: fingerprints, each text's bounds in them, first and last bytes."""
 
     hashes: np.ndarray
     bounds: np.ndarray
     first_byte: np.ndarray
+    last_byte: np.ndarray
 
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
@@ -93,7 +94,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, of_words: np.ndarray = _I
     """Find the words of each text, runs of the bytes `of_words` is true for, and give each a 64-bit fingerprint."""
     n = len(data)
     if n == 0:
-        return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), np.zeros(0, np.int64))
+        return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64))
     inside = of_words[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -106,7 +107,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, of_words: np.ndarray = _I
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * _power_table(_BASE, "up", n)[:n], out=sums[1:])
     hashes = (sums[last + 1] - sums[first]) * _power_table(_BASE_INVERSE, "down", n)[first]
-    return Words(mix(hashes), np.searchsorted(first, offsets), first)
+    return Words(mix(hashes), np.searchsorted(first, offsets), first, last)
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
