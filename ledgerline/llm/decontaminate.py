@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.words import Words, blocks, column_bytes, split_words
@@ -24,6 +24,8 @@ from ledgerline.llm.words import Words, blocks, column_bytes, split_words
 WINDOW = 10
 #: Benchmark text searched in one pass over the documents; a larger benchmark takes several.
 BENCHMARK_BYTES = 64 << 20
+#: Places looked at together when matches are opened up.
+OPENED = 1 << 20
 
 MATCHES = "array<struct<item: string, start: int, length: int>>"
 _MATCH_TYPE = pa.list_(pa.struct([("item", pa.string()), ("start", pa.int32()), ("length", pa.int32())]))
@@ -65,7 +67,7 @@ def suffix_array(words: Words, depth: int) -> SuffixArray:
     ends = np.repeat(words.bounds[1:], np.diff(words.bounds))
     left = ends - np.arange(n)
     bits = int(len(vocabulary)).bit_length()
-    known = max(1, 63 // bits)
+    known = max(1, min(63 // bits, n))
     key = ids.copy()
     for k in range(1, known):
         key <<= bits
@@ -124,14 +126,19 @@ def _search(suffixes: SuffixArray, benchmark: Benchmark) -> tuple[np.ndarray, np
         low[active] = first
         found = low < high
         start, low, high = start[found], low[found], high[found]
-    count = high - low
-    begin = np.repeat(start, count)
-    place = suffixes.order[np.repeat(low - (np.cumsum(count) - count), count) + np.arange(count.sum())]
-    # Keep matches that can't be extended to the left, and extend them to the right.
+    # Keep matches that can't be extended to the left, and extend them to the right. Repetitive
+    # texts match in very many places, so the ranges are opened a part at a time.
     text_start = np.concatenate([[True], suffixes.ends[1:] != suffixes.ends[:-1]])
-    maximal = (begin == benchmark.bounds[item[begin]]) | text_start[place]
-    maximal |= query[begin - 1] != suffixes.ids[place - 1]
-    begin, place = begin[maximal], place[maximal]
+    kept = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    ends = np.cumsum(high - low)
+    for first in range(0, int(ends[-1]) if len(ends) else 0, OPENED):
+        nth = np.arange(first, min(first + OPENED, int(ends[-1])))
+        of = np.searchsorted(ends, nth, side="right")
+        begin, place = start[of], suffixes.order[high[of] - (ends[of] - nth)]
+        maximal = (begin == benchmark.bounds[item[begin]]) | text_start[place]
+        maximal |= query[begin - 1] != suffixes.ids[place - 1]
+        kept.append((begin[maximal], place[maximal]))
+    begin, place = (np.concatenate(x) for x in zip(*kept, strict=True))
     length = window[begin].copy()
     growing = np.arange(len(begin))
     while len(growing):
@@ -202,6 +209,16 @@ def _collected(items: DataFrame, window: int) -> Benchmark:
     )
 
 
+def _benchmark_parts(spark: SparkSession, benchmark: DataFrame, window: int) -> Iterator:
+    """The benchmark as broadcast parts of bounded size."""
+    items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").where("text is not null")
+    size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    passes = max(1, -(-size // BENCHMARK_BYTES))
+    for k in range(passes):
+        part = items if passes == 1 else items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k)
+        yield spark.sparkContext.broadcast(_collected(part, window))
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", window: int = WINDOW) -> DataFrame:
     """Longest verbatim matches between every document and the benchmark.
 
@@ -209,24 +226,42 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id"
     a row per input row: id (the key), matches (item, first word in the document, number
     of words; an item without an id is named NULL), n_words and n_hit (words inside a match).
     """
-    spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").where("text is not null")
-    size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    passes = max(1, -(-size // BENCHMARK_BYTES))
     found = docs.select(F.col(key).alias("id"), "text", F.array().cast(MATCHES).alias("matches"))
     kind = found.schema["id"].dataType.simpleString()
-    for k in range(passes):
-        part = items if passes == 1 else items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k)
-        last = k == passes - 1
+    parts = list(_benchmark_parts(docs.sparkSession, benchmark, window))
+    for k, part in enumerate(parts):
+        last = k == len(parts) - 1
         columns = f"id {kind}, matches {MATCHES}, n_words bigint, n_hit bigint" if last else f"id {kind}, text string, matches {MATCHES}"
-        found = found.mapInArrow(_matcher(spark.sparkContext.broadcast(_collected(part, window)), last), columns)
+        found = found.mapInArrow(_matcher(part, last), columns)
     return found
 
 
+def _holds_window(benchmark) -> Callable[[Column], Column]:
+    @F.arrow_udf("boolean")
+    def holds(text: pa.Array) -> pa.Array:
+        items, found = benchmark.value, [np.zeros(0, bool)]
+        depth = int(min(items.window, np.diff(items.bounds).max(initial=1)))
+        for part in blocks(pa.record_batch({"text": text}), "text"):
+            words = split_words(*column_bytes(part.column("text")))
+            hit = np.zeros(len(part), bool)
+            if len(words.hashes) and len(items.words):
+                _, _, place, _ = _search(suffix_array(words, depth), items)
+                hit[np.searchsorted(words.bounds, place, side="right") - 1] = True
+            found.append(hit)
+        return pa.array(np.concatenate(found))
+
+    return holds
+
+
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """`docs` without the documents that hold a window of the benchmark; all columns are kept."""
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    return benchmark_matches(rows, benchmark, "row", window).where("n_hit = 0").select("id.*")
+    """`docs` without the documents that hold a window of the benchmark.
+
+    All columns are kept, whatever their names; only the texts are sent to Python. Repeated
+    rows share their fate; NULL and empty texts stay.
+    """
+    for part in _benchmark_parts(docs.sparkSession, benchmark, window):
+        docs = docs.where(~_holds_window(part)(F.col("text")))
+    return docs
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

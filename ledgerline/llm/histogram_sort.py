@@ -122,7 +122,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, tolerance: float = TO
         at = np.searchsorted(edges, key.to_numpy(), side="right")
         return pd.DataFrame({"range": at.astype(np.int32), "first": firsts[at]})
 
-    rows = docs.select(F.struct(*[c for c in docs.columns if c.lower() not in ("shard", "slot")]).alias("row"), F.col("doc_id").alias("id"), _key().alias("key"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("shard", "slot")]).alias("row"), F.col("doc_id").alias("id"), _key().alias("key"))
     rows = rows.withColumn("place", place("key")).select("row", "id", "key", "place.*")
     within = Window.partitionBy("range").orderBy("key", "id")
     return rows.withColumn("slot", F.col("first") + F.row_number().over(within) - 1).select(

@@ -114,8 +114,8 @@ def _corpus(docs: DataFrame, shared, n_terms: int) -> Corpus:
 class Searched:
     """The best documents that a task has found so far for every query."""
 
-    def __init__(self, queries: Queries, corpus: Corpus, found: int):
-        self.columns, self.found, self.corpus = queries.columns, found, corpus
+    def __init__(self, queries: Queries, corpus: Corpus, found: int, bucket: int):
+        self.columns, self.found, self.corpus, self.bucket = queries.columns, found, corpus, bucket
         self.n_terms = len(queries.terms)
         self.factors = [corpus.weights[c] * n for c, n in zip(queries.columns, queries.repeats, strict=True)]
         self.scores = [np.zeros(0, np.int64) for _ in self.columns]
@@ -130,7 +130,7 @@ class Searched:
         square = np.bincount(vectors.row, impact.astype(float) ** 2, len(doc_ids))
         order = np.argsort(-square, kind="stable")
         order = order[: np.count_nonzero(square)]
-        longest = np.sqrt(square[order[::BUCKET_DOCS]])
+        longest = np.sqrt(square[order[:: self.bucket]])
         start = np.searchsorted(vectors.row, np.arange(len(doc_ids) + 1))
         by_term = np.argsort(vectors.term, kind="stable")
         postings = np.searchsorted(vectors.term[by_term], np.arange(self.n_terms + 1))
@@ -150,8 +150,8 @@ class Searched:
             rest = np.sqrt((np.delete(factors, heavy).astype(float) ** 2).sum())
             bound = (partial + rest * np.sqrt(np.maximum(square - used, 0) + 1e-9 * square)) * SLACK
             factor[columns] = factors
-            first, width = 0, BUCKET_DOCS
-            while first < len(order) and longest[first // BUCKET_DOCS] * length * SLACK >= self.least(q):
+            first, width = 0, self.bucket
+            while first < len(order) and longest[first // self.bucket] * length * SLACK >= self.least(q):
                 docs = order[first : first + width]
                 docs = docs[bound[docs] >= self.least(q)]
                 if len(docs):
@@ -184,7 +184,7 @@ def search(docs: DataFrame, queries: DataFrame, found: int = FOUND) -> DataFrame
     kind = queries.schema["item_id"].dataType.simpleString()
     size = queries.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     passes = max(1, -(-size // QUERY_BYTES))
-    last_id = np.iinfo(np.int64).max
+    last_id, bucket = np.iinfo(np.int64).max, BUCKET_DOCS
 
     def searched(k: int) -> DataFrame:
         part = _collected(queries.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k))
@@ -192,7 +192,7 @@ def search(docs: DataFrame, queries: DataFrame, found: int = FOUND) -> DataFrame
         corpus = spark.sparkContext.broadcast(_corpus(docs, shared, len(part.terms)))
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            best = Searched(shared.value, corpus.value, found)
+            best = Searched(shared.value, corpus.value, found, bucket)
             for batch in batches:
                 for texts in blocks(batch, "text"):
                     ids = texts.column("doc_id").fill_null(last_id).to_numpy()

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Expected rows of the two samples that a model is fitted on.
@@ -127,16 +127,18 @@ def feature_matrix(rows: DataFrame, features: Callable[[pa.Array], np.ndarray],
     return np.unpackbits(bits, axis=1)[:, :width], positive
 
 
-def score_texts(docs: DataFrame, model: Model, features: Callable[[pa.Array], np.ndarray], blocks: Callable) -> DataFrame:
-    """Add `score` to `docs` (any columns, text among them)."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    names = [c for c in docs.columns if c != "text"]
+def scorer(spark: SparkSession, model: Model, features: Callable[[pa.Array], np.ndarray], blocks: Callable) -> Callable[[Column], Column]:
+    """A function from a text column to its scores. Only the texts are sent to Python."""
+    shared = spark.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in blocks(batch, "text"):
-                columns = {c: part.column(c) for c in names}
-                yield pa.record_batch(columns | {"score": shared.value.scores(features(part.column("text"))).astype(float)})
+    @F.arrow_udf("double")
+    def score(text: pa.Array) -> pa.Array:
+        parts = blocks(pa.record_batch({"text": text}), "text")
+        return pa.array(np.concatenate([np.zeros(0), *(shared.value.scores(features(x.column("text"))) for x in parts)]))
 
-    schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in names)
-    return docs.select(*names, "text").mapInArrow(score, f"{schema}, score double")
+    return score
+
+
+def score_texts(docs: DataFrame, model: Model, features: Callable[[pa.Array], np.ndarray], blocks: Callable) -> DataFrame:
+    """`docs` with `score` in place of text."""
+    return docs.withColumn("score", scorer(docs.sparkSession, model, features, blocks)(F.col("text"))).drop("text")

@@ -10,11 +10,11 @@ without any sign of toxicity.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import pu_learning
@@ -122,8 +122,8 @@ def _presence(telling: np.ndarray, times: np.ndarray):
     return presence
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """`docs` without text and with score, the probability that the text is toxic (0 to 1).
+def toxicity_scorer(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Column]:
+    """A function from a text column to the probability that each text is toxic, learned from `docs`.
 
     `labels` has doc_id and toxic (0 or 1). Rows of the held-out fold are never learned from.
     """
@@ -132,13 +132,20 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     presence = _presence(*_telling_signs(chosen.rows, chosen.prior))
     features, positive = pu_learning.feature_matrix(chosen.rows, presence, blocks)
     model = pu_learning.fit(features, positive, chosen.prior, rising=True)
-    return pu_learning.score_texts(docs, model, presence, blocks)
+    return pu_learning.scorer(docs.sparkSession, model, presence, blocks)
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """`docs` with score, the probability that the text is toxic (0 to 1), in place of text."""
+    return docs.withColumn("score", toxicity_scorer(docs, labels)(F.col("text"))).drop("text")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """`docs` without the documents that score `threshold` or more; all columns are kept."""
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text")
-    return toxicity_scores(rows, labels).where(F.col("score") < threshold).select("row.*")
+    """`docs` without the documents that score `threshold` or more.
+
+    All columns are kept, whatever their names. Repeated rows share their fate; NULL and empty texts stay.
+    """
+    return docs.where(toxicity_scorer(docs, labels)(F.col("text")) < threshold)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

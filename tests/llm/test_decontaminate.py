@@ -50,3 +50,11 @@ def test_removal_keeps_all_columns_and_clean_rows(spark, make_docs, prose):
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
     assert remove_contaminated(docs, benchmark.limit(0)).count() == 3
     assert remove_contaminated(docs.limit(0), benchmark).count() == 0
+
+
+def test_repetitive_texts(spark, make_docs):
+    items = [(1, "a " * 600), (2, "b a " * 20)]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    texts = ["a " * 3000, "a " * 9, "a b " * 300, "b " * 50]
+    rows = sorted(benchmark_matches(make_docs(texts), benchmark).collect(), key=lambda r: r["id"])
+    assert [(r["n_words"], r["n_hit"], {int(m["item"]) for m in r["matches"]}) for r in rows] == [brute(t, items) for t in texts]
