@@ -21,6 +21,7 @@ from ledgerline.plans import (
     enlarged_checks,
     layouts,
     publish,
+    reload,
     reports,
     star,
     star_update,
@@ -392,6 +393,20 @@ def publish_valid_enlarged(spark: SparkSession, folder: str, root: str | None =
     )
 
 
+def report_during_publish(spark: SparkSession, folder: str, seed=SEED) -> DataFrame:
+    """Monthly checksums that readers see who opened the enlarged tables before and after a new version."""
+    headers, lines = _distinct_order_tables(spark, folder)
+    broken = _stored(spark, valid_orders.broken_orders(headers, lines), "broken_orders")
+    return valid_orders.report_during_publish(spark, scratch_dir(spark, "published_while_read"), headers, lines, broken, seed)
+
+
+def reload_keyed_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the stored order tables again and again under their primary keys."""
+    raw = {name: read_table(spark, folder, name) for name in reload.PRIMARY_KEYS}
+    distinct = dict(zip(raw, _distinct_order_tables(spark, folder), strict=True))
+    return reload.reload_keyed_orders(spark, raw, distinct, "sales_reloaded", scratch_dir(spark, "sales_reloaded"))
+
+
 def append_orders_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Append orders with their lines year by year; a year that breaks a key is refused whole."""
     return batches.append_orders_by_year(spark, scratch_dir(spark, "orders_by_year"), *_distinct_order_tables(spark, folder))

@@ -11,11 +11,13 @@ of its own and becomes visible, in all tables, when one row is added to the stor
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators.joins import join_dimension
 from ledgerline.plans.publish import new_version
 
 Keys = dict[str, list[list[str]]]
@@ -36,25 +38,43 @@ def recorded_keys(spark: SparkSession, root: str) -> Keys:
     return keys
 
 
+@dataclass(frozen=True)
+class StoreView:
+    """The batches accepted when the view was opened; all its tables hold exactly these."""
+
+    spark: SparkSession
+    root: str
+    batches: tuple[str, ...]
+
+    def table(self, name: str) -> DataFrame | None:
+        """The stored rows of one table; None before the first batch."""
+        return self.spark.read.parquet(*[f"{self.root}/batches/{b}/{name}" for b in self.batches]) if self.batches else None
+
+
+def open_store(spark: SparkSession, root: str) -> StoreView:
+    accepted = spark.read.schema("batch string").json(f"{root}/accepted").collect()
+    return StoreView(spark, root, tuple(sorted(r[0] for r in accepted)))
+
+
 def read_stored(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    """The rows of all accepted batches of ``table``; None before the first one."""
-    batches = [r[0] for r in spark.read.schema("batch string").json(f"{root}/accepted").collect()]
-    return spark.read.parquet(*[f"{root}/batches/{b}/{table}" for b in sorted(batches)]) if batches else None
+    """The rows of all accepted batches of one ``table``; None before the first one."""
+    return open_store(spark, root).table(table)
 
 
 def rows_breaking_keys(new: DataFrame, stored: DataFrame | None, keys: list[list[str]]) -> DataFrame:
     """The rows of ``new`` with a key that is NULL or held by another row, new or stored.
 
-    Keys are counted with partial aggregation, and only those held twice meet the rows.
+    Only stored rows that share a key with the batch are looked at: the batch's keys, where few, go
+    to the stored rows, which are then neither moved nor grouped.
     """
     wanted = sorted({c for columns in keys for c in columns})
     rows, broken = new.select(*wanted), F.lit(False)
     for i, columns in enumerate(keys):
-        held = new.select(*columns, F.lit(1).alias("is_new"))
+        shared = new.groupBy(*columns).agg(F.count("*").alias("n")).where("n > 1").select(*columns)
         if stored is not None:
-            held = held.unionByName(stored.select(*columns, F.lit(0).alias("is_new")))
-        groups = held.groupBy(*columns).agg(F.sum("is_new").alias("added"), F.count("*").alias("n"))
-        shared = groups.where("added > 0 and n > 1").select(*columns, F.lit(True).alias(f"shared_{i}"))
+            met = join_dimension(stored.select(*columns), new.select(*columns), columns, "left_semi")
+            shared = shared.unionByName(met).distinct()
+        shared = shared.withColumn(f"shared_{i}", F.lit(True))
         rows = rows.join(shared, columns, "left")
         broken = reduce(lambda a, c: a | F.col(c).isNull(), columns, broken | F.col(f"shared_{i}").isNotNull())
     return rows.where(broken).select(*wanted)
@@ -67,12 +87,12 @@ def append_batch(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -
     was accepted if that is 0. A refused batch stays invisible and later ones ignore it.
     """
     batch, keys = new_version(), recorded_keys(spark, root)
-    counts = []
+    counts, stored = [], open_store(spark, root)
     for name, df in tables.items():
         path = f"{root}/batches/{batch}/{name}"
         df.write.parquet(path)
         new = spark.read.schema(df.schema).parquet(path)
-        broken = rows_breaking_keys(new, read_stored(spark, root, name), keys[name])
+        broken = rows_breaking_keys(new, stored.table(name), keys[name])
         counts.append(new.agg(F.lit(name).alias("table_name"), F.count("*").alias("n"), F.lit(0).alias("broken")))
         counts.append(broken.agg(F.lit(name).alias("table_name"), F.lit(0).alias("n"), F.count("*").alias("broken")))
     found = reduce(DataFrame.unionByName, counts).groupBy("table_name").agg(F.sum("n"), F.sum("broken")).collect()

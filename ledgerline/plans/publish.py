@@ -6,7 +6,8 @@ version. The checks then read the written tables back. Only when every
 check finds 0 violations is one row appended to the publish log
 ``<root>/published`` -- the last write of the run. Readers open the newest
 version named in the log, so they see both tables of one version or the
-previous published pair, never a half-written or failed one.
+previous published pair, never a half-written or failed one. A reader of several
+tables opens the version once and takes them all from it.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,9 +65,9 @@ def publish_version(
 ) -> tuple[str, dict[str, DataFrame], DataFrame]:
     """As ``publish``, also returning the version written and its tables read back."""
     version, written = write_version(spark, root, tables)
-    results = checks(written).cache()
-    failed = results.where(F.col("violations") != 0).limit(1).count() > 0
-    published = not failed
+    found = checks(written)
+    results = spark.createDataFrame(found.collect(), found.schema)  # one row per check
+    published = results.where(F.col("violations") != 0).isEmpty()
     if published:
         log = spark.createDataFrame(
             [(version, int(time.time()))], "version string, published_at bigint"
@@ -88,9 +90,26 @@ def latest_published(spark: SparkSession, root: str) -> str | None:
     return row[0] if row else None
 
 
-def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Read ``table`` from the newest published version."""
+@dataclass(frozen=True)
+class PublishedVersion:
+    """One published version: all tables read through it belong together, whatever is published later."""
+
+    spark: SparkSession
+    root: str
+    version: str
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(version_path(self.root, self.version, name))
+
+
+def open_published(spark: SparkSession, root: str) -> PublishedVersion:
+    """The newest published version, for readers that need more than one of its tables."""
     version = latest_published(spark, root)
     if version is None:
         raise FileNotFoundError(f"nothing published under {root}")
-    return spark.read.parquet(version_path(root, version, table))
+    return PublishedVersion(spark, root, version)
+
+
+def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Read one ``table`` from the newest published version."""
+    return open_published(spark, root).table(table)

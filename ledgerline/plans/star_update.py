@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators.joins import join_dimension
 from ledgerline.plans import star, warehouse
 from ledgerline.sources import catalog
 
@@ -32,6 +33,12 @@ def changed(rows: DataFrame, since: str) -> DataFrame:
     return rows.where(F.col("modified_date") >= F.lit(since))
 
 
+def of_orders(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ``rows`` whose order is in ``chosen``; few ids go to the rows, not the other way round."""
+    ids = chosen.select("sales_order_id").distinct()
+    return join_dimension(rows, ids, "sales_order_id", "left_semi")
+
+
 def changed_star_rows(tables: dict[str, DataFrame], since: str, dates: DataFrame) -> dict[str, DataFrame]:
     """The star rows that source rows changed at or after ``since`` lead to.
 
@@ -40,8 +47,10 @@ def changed_star_rows(tables: dict[str, DataFrame], since: str, dates: DataFrame
     Products are few and take names from three tables, so all of them are given.
     """
     headers, lines = tables["order_headers"], tables["order_lines"]
-    by_order = star.star_fact(changed(headers, since), lines)
-    by_line = star.star_fact(before(headers, since), changed(lines, since))
+    new_headers, new_lines = changed(headers, since), changed(lines, since)
+    # Rows of unchanged orders are left out where they are read, before anything is shuffled.
+    by_order = star.star_fact(new_headers, of_orders(lines, new_headers))
+    by_line = star.star_fact(of_orders(before(headers, since), new_lines), new_lines)
     known = dates.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
     known = known.select(F.explode(F.array("lo", "hi")).alias("order_date"))
     known = known.select(F.col("order_date").cast(headers.schema["order_date"].dataType))
