@@ -566,7 +566,7 @@ def column_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def orders_by_customer(spark: SparkSession, folder: str, customer_id: int = 11000) -> DataFrame:
     """All orders of one customer, through a lookup copy sorted by customer."""
-    return layouts.orders_by_key(
+    return layouts.rows_by_key(
         read_table(spark, folder, "order_headers"),
         lasting_dir(spark, "lookup"),
         "customer_id",
@@ -576,7 +576,7 @@ def orders_by_customer(spark: SparkSession, folder: str, customer_id: int = 1100
 
 def orders_by_sales_person(spark: SparkSession, folder: str, sales_person_id: int = 505) -> DataFrame:
     """All orders of one sales person, through a lookup copy sorted by sales person."""
-    return layouts.orders_by_key(
+    return layouts.rows_by_key(
         read_table(spark, folder, "order_headers"),
         lasting_dir(spark, "lookup"),
         "sales_person_id",
@@ -604,11 +604,37 @@ def order_by_rowguid(spark: SparkSession, folder: str, guid: str | None = None)
 
 def lines_by_product(spark: SparkSession, folder: str, product_id: int = 877) -> DataFrame:
     """All order lines of one product, through a lookup copy sorted by product."""
-    return layouts.lines_by_product(
-        read_table(spark, folder, "order_lines"), lasting_dir(spark, "lookup"), product_id
+    return layouts.rows_by_key(
+        read_table(spark, folder, "order_lines"), lasting_dir(spark, "lookup"), "product_id", product_id
     )
 
 
+def compare_lookups(
+    spark: SparkSession,
+    folder: str,
+    customer_id: int = 11000,
+    sales_person_id: int = 505,
+    number: str = "SO100000",
+    product_id: int = 877,
+) -> DataFrame:
+    """The five lookups with and without their copies: agreement and files opened.
+
+    Both tables are stored anew in order of their ids, so each file holds a range of them.
+    The row GUID looked up is that of the lowest order id.
+    """
+    tables = {"order_headers": distinct_orders, "order_lines": distinct_lines}
+    stored = {}
+    for name, distinct in tables.items():
+        keys = INDEXED_COLUMNS[name][: 1 + (name == "order_lines")]
+        ordered = layout_ops.clustered(distinct(read_table(spark, folder, name)), keys)
+        stored[name] = _stored(spark, ordered, f"searched_{name}")
+    headers, lines = stored.values()
+    first = headers.agg(F.min(F.struct("sales_order_id", "rowguid")).alias("first")).first()["first"]
+    guid = first["rowguid"] if first else ""
+    root = scratch_dir(spark, "compared_lookups")
+    return layouts.compare_lookups(headers, lines, root, customer_id, sales_person_id, number, guid, product_id)
+
+
 def refresh_star_and_report(
     spark: SparkSession,
     folder: str,

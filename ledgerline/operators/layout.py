@@ -9,6 +9,8 @@ never changes a query's answer.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,27 +51,37 @@ def covering(df: DataFrame, keys: list[str], include: list[str]) -> DataFrame:
     return df.select(*keys, *[c for c in include if c not in keys])
 
 
-def lookup_copy(df: DataFrame, key: Column, key_name: str, row_key: list[str]) -> DataFrame:
-    """(key, row key) pairs, the data of a secondary lookup, NULL keys left out."""
-    return df.select(key.alias(key_name), *row_key).where(F.col(key_name).isNotNull())
+def locators(df: DataFrame, key: Column, key_name: str) -> DataFrame:
+    """(key, file, first_row, last_row): which files of ``df`` hold a key value, and between which rows.
+
+    The data of a secondary lookup, NULL keys left out. A value that fills a third of the table
+    takes one row for each file.
+    """
+    rows = df.select(key.alias(key_name), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    return rows.where(F.col(key_name).isNotNull()).groupBy(key_name, "file").agg(F.min("row").alias("first_row"), F.max("row").alias("last_row"))
 
 
-def lookup(table: DataFrame, copy: DataFrame, key_name: str, value, row_key: list[str]) -> DataFrame:
-    """Rows of ``table`` whose key equals ``value``, found through the sorted lookup copy.
+def located_rows(table: DataFrame, copy: DataFrame, key: Column, key_name: str, value) -> DataFrame:
+    """Rows of ``table`` whose ``key`` equals ``value``; only files that hold one are opened.
 
-    The equality filter is pushed into the copy's scan, where the sort lets it
-    skip every file whose key range misses the value; only the matching row
-    keys are then semi-joined to the table. The caller filters ``table`` on the
-    key as well, so its scan skips rows before any shuffle.
+    The equality filter is pushed into the scan of the sorted ``copy`` of locators, so that is
+    a small read too. What it returns, file names, is bounded by the number of the table's files.
     """
-    hits = copy.where(F.col(key_name) == F.lit(value)).select(*row_key)
-    return table.join(hits, row_key, "left_semi")
+    found = copy.where(F.col(key_name) == F.lit(value)).select("file").distinct().collect()
+    spark = table.sparkSession
+    if not found:
+        return spark.createDataFrame([], table.schema)
+    rows = spark.read.schema(table.schema).parquet(*[unquote(r["file"]) for r in found])
+    return rows.where(key == F.lit(value))
 
 
 def source_version(df: DataFrame) -> str:
-    """A name for the files ``df`` reads that changes when a file is added, removed or rewritten."""
-    files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-    row = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*files.columns)).alias("h")).first()
+    """A name for the files ``df`` reads that changes when a file is added, removed or rewritten.
+
+    Files are listed, not read.
+    """
+    listed = df.sparkSession.read.format("binaryFile").load([unquote(f) for f in df.inputFiles()])
+    row = listed.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h")).first()
     return f"{row['n']}-{(row['h'] or 0) & (2**64 - 1):016x}"
 
 
@@ -102,8 +114,9 @@ def scan_cost(df: DataFrame, key: str, lo: int, hi: int, segment: Column) -> Dat
     )
 
 
-def measured_scan(report: DataFrame, table: str) -> dict[str, int]:
-    """Run ``report`` and return what its scan of catalog table ``table`` read: files and rows.
+def measured_scan(report: DataFrame, table: str | None = None) -> dict[str, int]:
+    """Run ``report`` and return what its scans of catalog table ``table`` (by default, all its scans)
+    read: files and rows.
 
     The figures are the metrics of the executed plan's scan. Adaptive execution
     is off while the report runs, so the plan seen here is the one that ran.
@@ -112,7 +125,7 @@ def measured_scan(report: DataFrame, table: str) -> dict[str, int]:
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        measured = report.select("*")
+        measured = report.groupBy().count() if table is None else report.select("*")
         measured.collect()
         leaves = measured._jdf.queryExecution().executedPlan().collectLeaves()
     finally:
@@ -120,7 +133,7 @@ def measured_scan(report: DataFrame, table: str) -> dict[str, int]:
     read = {"files_read": 0, "rows_read": 0}
     for i in range(leaves.size()):
         leaf = leaves.apply(i)
-        if leaf.nodeName().endswith(table):
+        if leaf.nodeName().startswith("Scan parquet") and leaf.nodeName().endswith(table or ""):
             read["files_read"] += leaf.metrics().apply("numFiles").value()
             read["rows_read"] += leaf.metrics().apply("numOutputRows").value()
     return read

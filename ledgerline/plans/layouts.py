@@ -22,7 +22,6 @@ from ledgerline.operators.scalars import one_row
 from ledgerline.plans.reports import DEFAULT_HI, DEFAULT_LO, sales_by_category
 from ledgerline.plans.star import STAR_FACT_SQL
 from ledgerline.sources import catalog
-from ledgerline.sources.schema import HEADER_COLUMNS, LINE_COLUMNS
 
 CLUSTER_KEYS = ["order_date_key", "customer_id"]
 COVERING_KEYS = ["order_date_key", "product_id"]
@@ -62,6 +61,11 @@ def store_layout(
     return stored
 
 
+def drop_layout(spark: SparkSession, table: str) -> None:
+    """Drop a stored layout from the catalog; queries go back to the unordered table."""
+    catalog.drop_tables(spark, [table])
+
+
 def compare_layouts(
     spark: SparkSession,
     fact: DataFrame,
@@ -99,7 +103,8 @@ def compare_layouts(
         "layout string, result_rows bigint, total_sales decimal(38,4), sales_count bigint, "
         "same_answer boolean, rows_read bigint",
     )
-    catalog.drop_tables(spark, [tables["clustered"], tables["covering"]])
+    for name in ("clustered", "covering"):
+        drop_layout(spark, tables[name])
     catalog.record_constraint(spark, tables["unordered"], *FACT_PRIMARY_KEY)
     return result
 
@@ -141,59 +146,67 @@ def _store_layouts(spark, fact, tables, location, num_files) -> dict[str, DataFr
     return stored
 
 
-def orders_by_key(
-    headers: DataFrame, copy_root: str, key: str, value, copy_key=None, num_files: int | None = None
-) -> DataFrame:
-    """Distinct order headers whose ``key`` equals ``value``, via a sorted lookup copy.
+def rows_by_key(table: DataFrame, copy_root: str, key: str, value, copy_key=None, num_files: int | None = None) -> DataFrame:
+    """Distinct rows of the stored ``table`` whose ``key`` equals ``value``, via a lookup copy.
 
-    The copy holds (key, sales_order_id) sorted by key; it is written under
-    ``copy_root`` and the lookup reads it back.
+    The copy tells which files hold a key value; only those that hold this one are read. It is
+    sorted by key, written under ``copy_root`` at the first call, and again once the
+    table's files change. ``copy_key`` computes the key if it is no column.
     """
     key_expr = copy_key if copy_key is not None else F.col(key)
-    copy = _lookup_copy(headers, copy_root, key_expr, key, ["sales_order_id"], num_files)
+    copy = _locators(table, copy_root, key_expr, key, num_files)
     # Repeated rows are exact copies: only the matching rows are de-duplicated.
-    matching = headers.select(*HEADER_COLUMNS).where(key_expr == F.lit(value))
-    return L.lookup(matching, copy, key, value, ["sales_order_id"]).distinct()
+    return L.located_rows(table, copy, key_expr, key, value).distinct()
 
 
-def _lookup_copy(table: DataFrame, root: str, key_expr, key: str, row_key: list[str], num_files: int | None) -> DataFrame:
-    """The sorted lookup copy of ``table``, written at the first call and again once its files change."""
+def _locators(table: DataFrame, root: str, key_expr, key: str, num_files: int | None) -> DataFrame:
     spark = table.sparkSession
-    path = f"{root.rstrip('/')}/by_{key}-{L.source_version(table)}"
-    copy = L.lookup_copy(table, key_expr, key, row_key)
+    path = f"{root.rstrip('/')}/files_by_{key}-{L.source_version(table)}"
+    copy = L.locators(table, key_expr, key)
     stored = spark.read.schema(copy.schema).option("ignoreMissingFiles", "true")
     try:
         return stored.parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-    L.write_clustered(copy, [key], path, num_files, row_key)
+    L.write_clustered(copy, [key], path, num_files, ["file"])
     return stored.parquet(path)
 
 
 def order_by_number(headers: DataFrame, copy_root: str, number: str) -> DataFrame:
     """The order whose order number ('SO' + id) equals ``number`` exactly."""
-    found = orders_by_key(
-        headers, copy_root, "sales_order_number", number, copy_key=order_number()
-    )
+    found = rows_by_key(headers, copy_root, "sales_order_number", number, copy_key=order_number())
     return found.select("*", order_number().alias("sales_order_number"))
 
 
 def orders_by_rowguid(headers: DataFrame, copy_root: str, guid: str) -> DataFrame:
     """Orders whose row GUID equals ``guid`` ignoring letter case (blanks still count)."""
-    return orders_by_key(
-        headers, copy_root, "rowguid_key", guid.lower(), copy_key=F.lower(F.col("rowguid"))
-    )
+    return rows_by_key(headers, copy_root, "rowguid_key", guid.lower(), copy_key=F.lower(F.col("rowguid")))
 
 
-def lines_by_product(
-    lines: DataFrame, copy_root: str, product_id: int, num_files: int | None = None
-) -> DataFrame:
-    """Distinct order lines of one product, via a lookup copy sorted by product."""
-    row_key = ["sales_order_id", "sales_order_detail_id"]
-    copy = _lookup_copy(lines, copy_root, F.col("product_id"), "product_id", row_key, num_files)
-    matching = lines.select(*LINE_COLUMNS).where(F.col("product_id") == product_id)
-    return L.lookup(matching, copy, "product_id", product_id, row_key).distinct()
+def compare_lookups(headers: DataFrame, lines: DataFrame, copy_root: str, customer_id: int, sales_person_id: int, number: str, guid: str, product_id: int) -> DataFrame:
+    """Run the five lookups on stored tables with and without their copies.
+
+    Returns per lookup its matching_rows, whether a filter over the whole table gives the same
+    rows (same_answer), the table's files (files_total), those that hold a match
+    (files_matching) and those that the lookup opened (files_read), as its scan counted them.
+    """
+    lookups = [
+        ("orders_by_customer", headers, rows_by_key(headers, copy_root, "customer_id", customer_id), F.col("customer_id") == customer_id),
+        ("orders_by_sales_person", headers, rows_by_key(headers, copy_root, "sales_person_id", sales_person_id), F.col("sales_person_id") == sales_person_id),
+        ("order_by_number", headers, order_by_number(headers, copy_root, number).drop("sales_order_number"), order_number() == number),
+        ("order_by_rowguid", headers, orders_by_rowguid(headers, copy_root, guid), F.lower("rowguid") == guid.lower()),
+        ("lines_by_product", lines, rows_by_key(lines, copy_root, "product_id", product_id), F.col("product_id") == product_id),
+    ]
+    result = []
+    for name, table, found, wanted in lookups:
+        filtered = table.where(wanted)
+        same = found.exceptAll(filtered.distinct()).isEmpty() and filtered.distinct().exceptAll(found).isEmpty()
+        holding = filtered.select("_metadata.file_path").distinct().count()
+        result.append((name, found.count(), same, len(table.inputFiles()), holding, L.measured_scan(found)["files_read"]))
+    return table.sparkSession.createDataFrame(
+        result, "lookup string, matching_rows bigint, same_answer boolean, files_total bigint, files_matching bigint, files_read bigint"
+    )
 
 
 # ----------------------------------------------------------- reference SQL (DuckDB)
@@ -226,8 +239,3 @@ FROM (SELECT order_date_key // 100 AS segment, min(order_date_key) AS lo, max(or
              count(*) FILTER (WHERE order_date_key BETWEEN {DEFAULT_LO} AND {DEFAULT_HI}) AS m
       FROM ({STAR_FACT_SQL}) GROUP BY 1)
 """
-
-
-def drop_layout(spark: SparkSession, table: str) -> None:
-    """Drop a stored layout from the catalog; queries go back to the unordered table."""
-    catalog.drop_tables(spark, [table])

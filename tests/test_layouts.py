@@ -127,11 +127,20 @@ def test_lookup_copies_are_reused_until_the_table_changes(spark, workdir):
     customer = headers.select("customer_id").first()[0]
     headers.write.parquet(f"{workdir}/t")
     table = spark.read.parquet(f"{workdir}/t")
-    first = layouts.orders_by_key(table, f"{workdir}/copies", "customer_id", customer)
+    first = layouts.rows_by_key(table, f"{workdir}/copies", "customer_id", customer)
     n = first.count()
     assert n > 0 and "EqualTo(customer_id" in first._jdf.queryExecution().toString()
-    layouts.orders_by_key(table, f"{workdir}/copies", "customer_id", customer)
+    layouts.rows_by_key(table, f"{workdir}/copies", "customer_id", customer)
     assert len(os.listdir(f"{workdir}/copies")) == 1
     new = headers.where(F.col("customer_id") == customer).withColumn("sales_order_id", F.col("sales_order_id") + 10_000_000)
     new.write.mode("append").parquet(f"{workdir}/t")
-    assert layouts.orders_by_key(spark.read.parquet(f"{workdir}/t"), f"{workdir}/copies", "customer_id", customer).count() == 2 * n
+    assert layouts.rows_by_key(spark.read.parquet(f"{workdir}/t"), f"{workdir}/copies", "customer_id", customer).count() == 2 * n
+
+
+def test_lookups_open_only_files_with_matches(spark):
+    rows = {r["lookup"]: r for r in jobs.compare_lookups(spark, snapshot("sf0.001")).collect()}
+    assert len(rows) == 5 and all(r["same_answer"] and r["files_read"] <= r["files_matching"] <= r["files_total"] for r in rows.values())
+    assert rows["order_by_rowguid"]["matching_rows"] >= 1 and rows["order_by_rowguid"]["files_read"] < rows["order_by_rowguid"]["files_total"]
+    assert rows["lines_by_product"]["files_read"] > 1
+    none = jobs.compare_lookups(spark, snapshot("odd"), -1, -1, "SO", -1).collect()
+    assert [r["files_read"] for r in none if not r["matching_rows"]] == [0] * 4
