@@ -483,23 +483,24 @@ def covering_fact_copy(spark: SparkSession, folder: str, num_files: int | None =
     )
 
 
-def _clustered_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact read back from a new copy in date-key and customer order."""
-    return _stored(spark, layouts.layout_frame(_fact(spark, folder), "clustered"), "clustered_fact")
+def _clustered_fact(spark: SparkSession, folder: str, lo: int, hi: int) -> DataFrame:
+    """The fact's years around a date-key range, from a copy in date-key and customer order."""
+    headers, lines = (read_table(spark, folder, name) for name in ("order_headers", "order_lines"))
+    return layouts.fact_by_year(headers, lines, lasting_dir(spark, "clustered"), lo, hi)
 
 
 def customer_order_summary(
     spark: SparkSession, folder: str, lo: int = reports.DEFAULT_LO, hi: int = reports.DEFAULT_HI
 ) -> DataFrame:
     """Orders, order lines and sales per customer, from the clustered fact."""
-    return reports.customer_order_summary(_clustered_fact(spark, folder), lo, hi)
+    return reports.customer_order_summary(_clustered_fact(spark, folder, lo, hi), lo, hi)
 
 
 def sales_by_category_monthly(
     spark: SparkSession, folder: str, lo: int = reports.DEFAULT_LO, hi: int = reports.DEFAULT_HI
 ) -> DataFrame:
     """The category report per calendar month, from the clustered fact."""
-    return reports.sales_by_category_monthly(_clustered_fact(spark, folder), _products(spark, folder), lo, hi)
+    return reports.sales_by_category_monthly(_clustered_fact(spark, folder, lo, hi), _products(spark, folder), lo, hi)
 
 
 def drop_star(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,19 +12,20 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import order_number
 from ledgerline.operators import layout as L
 from ledgerline.operators.scalars import one_row
+from ledgerline.plans.publish import kept_copy
 from ledgerline.plans.reports import DEFAULT_HI, DEFAULT_LO, sales_by_category
-from ledgerline.plans.star import STAR_FACT_SQL
+from ledgerline.plans.star import STAR_FACT_SQL, star_fact
 from ledgerline.sources import catalog
 
 CLUSTER_KEYS = ["order_date_key", "customer_id"]
 COVERING_KEYS = ["order_date_key", "product_id"]
+YEAR = "order_year"
 COVERING_INCLUDE = ["sales_amount", "order_qty"]
 
 FACT_PRIMARY_KEY = ("pk_sales", "PRIMARY KEY (sales_order_detail_id)")
@@ -160,17 +161,28 @@ def rows_by_key(table: DataFrame, copy_root: str, key: str, value, copy_key=None
 
 
 def _locators(table: DataFrame, root: str, key_expr, key: str, num_files: int | None) -> DataFrame:
-    spark = table.sparkSession
     path = f"{root.rstrip('/')}/files_by_{key}-{L.source_version(table)}"
-    copy = L.locators(table, key_expr, key)
-    stored = spark.read.schema(copy.schema).option("ignoreMissingFiles", "true")
-    try:
-        return stored.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-    L.write_clustered(copy, [key], path, num_files, ["file"])
-    return stored.parquet(path)
+    return kept_copy(table.sparkSession, path, lambda: L.clustered(L.locators(table, key_expr, key), [key], num_files, ["file"]))
+
+
+def fact_by_year(headers: DataFrame, lines: DataFrame, root: str, lo: int, hi: int) -> DataFrame:
+    """The fact rows of the years that the date keys ``lo`` to ``hi`` lie in, from a clustered copy.
+
+    The copy is kept in a folder for each year under ``root``, in date-key and customer order, until
+    the files of the order tables change. Other years' files are not even listed for reading.
+    """
+
+    def build() -> DataFrame:
+        fact = star_fact(headers, lines)
+        return layout_frame(fact.withColumn(YEAR, _year(F.col("order_date_key"))), "clustered")
+
+    path = f"{root.rstrip('/')}/fact_by_year-{L.source_version(headers)}-{L.source_version(lines)}"
+    stored = kept_copy(headers.sparkSession, path, build, partition_by=YEAR)
+    return stored.where(F.col(YEAR).between(lo // 10_000, hi // 10_000)).drop(YEAR)
+
+
+def _year(date_key: Column) -> Column:
+    return F.floor(date_key / 10_000).cast("int")
 
 
 def order_by_number(headers: DataFrame, copy_root: str, number: str) -> DataFrame:

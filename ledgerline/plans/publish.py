@@ -69,13 +69,28 @@ def publish_version(
     results = spark.createDataFrame(found.collect(), found.schema)  # one row per check
     published = results.where(F.col("violations") != 0).isEmpty()
     if published:
-        log = spark.createDataFrame(
-            [(version, int(time.time()))], "version string, published_at bigint"
-        )
-        log.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/published")
+        _log_version(spark, root, version)
     return version, written, results.withColumn("published", F.lit(published))
 
 
+def _log_version(spark: SparkSession, root: str, version: str) -> None:
+    log = spark.createDataFrame([(version, int(time.time()))], "version string, published_at bigint")
+    log.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/published")
+
+
+def kept_copy(spark: SparkSession, root: str, build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
+    """The table kept under ``root``: built and stored at the first call, only read at later ones.
+
+    Readers find it once it is stored whole, so a stopped build is simply done again.
+    """
+    version = latest_published(spark, root)
+    if version is None:
+        version = new_version()
+        build().write.parquet(version_path(root, version, "copy"), partitionBy=partition_by)
+        _log_version(spark, root, version)
+    return spark.read.parquet(version_path(root, version, "copy"))
+
+
 def latest_published(spark: SparkSession, root: str) -> str | None:
     """The newest published version under ``root``, or None if nothing was published."""
     try:

@@ -144,3 +144,20 @@ def test_lookups_open_only_files_with_matches(spark):
     assert rows["lines_by_product"]["files_read"] > 1
     none = jobs.compare_lookups(spark, snapshot("odd"), -1, -1, "SO", -1).collect()
     assert [r["files_read"] for r in none if not r["matching_rows"]] == [0] * 4
+
+
+def test_a_month_is_read_from_one_years_files(spark, workdir):
+    from ledgerline.operators.layout import measured_scan
+    from ledgerline.plans import layouts, reports, star
+
+    headers, lines = (read_table(spark, snapshot("sf0.001"), name) for name in ("order_headers", "order_lines"))
+    month = layouts.fact_by_year(headers, lines, workdir, 20130101, 20130131)
+    (copy,) = os.listdir(workdir)
+    files = [f for f in spark.read.parquet(*month.inputFiles()).inputFiles()]
+    one_year = [f for f in files if "/order_year=2013/" in f]
+    read = measured_scan(reports.customer_order_summary(month, 20130101, 20130131))
+    assert 0 < read["files_read"] == len(one_year) < len(files)
+    expected = reports.customer_order_summary(star.star_fact(headers, lines), 20130101, 20130131)
+    assert sorted(map(tuple, reports.customer_order_summary(month, 20130101, 20130131).collect())) == sorted(map(tuple, expected.collect()))
+    layouts.fact_by_year(headers, lines, workdir, -5, 99999999)
+    assert os.listdir(workdir) == [copy]
