@@ -23,6 +23,7 @@ from ledgerline.plans import (
     publish,
     reload,
     reports,
+    shrink,
     star,
     star_update,
     typed,
@@ -430,6 +431,11 @@ def load_snapshot(
     return result
 
 
+def shrink_snapshot(spark: SparkSession, folder: str, share: float = shrink.DEFAULT_SHARE, seed=shrink.DEFAULT_SEED) -> DataFrame:
+    """Write a smaller, complete snapshot with a random share of the orders; report what was kept."""
+    return shrink.shrink_snapshot(spark, folder, scratch_dir(spark, "small_snapshot"), share, seed)
+
+
 def build_star(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Write the star's fact and four dimensions as tables fact.sales and dim.*."""
     tables = snapshot.read_snapshot(spark, folder)

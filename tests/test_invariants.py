@@ -118,3 +118,24 @@ def test_enlargement_does_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_large_samples_are_found_by_counting(spark, monkeypatch):
+    from ledgerline.operators import sampling
+
+    keys = spark.range(3000).selectExpr("id % 2500 as k")
+    for n in (20, 777, 2499, 2500, 4000):
+        want = sorted(map(tuple, sampling.first_by_digest(keys, n, "k", 5).collect()))
+        with monkeypatch.context() as few:
+            few.setattr(sampling, "BROADCAST_MAX_ROWS", 1)  # every larger sample is counted out
+            assert sorted(map(tuple, sampling.first_by_digest(keys, n, "k", 5).collect())) == want
+        assert len(want) == min(n, 2500)
+
+
+def test_small_snapshot_loads_like_the_original(spark, workdir):
+    from ledgerline import jobs
+    from ledgerline.plans.shrink import shrink_snapshot
+
+    kept = {r["table_name"]: r["kept_rows"] for r in shrink_snapshot(spark, snapshot("odd"), f"{workdir}/small", 0.3).collect()}
+    loaded = jobs.load_snapshot(spark, f"{workdir}/small", "t_small", f"{workdir}/loaded").collect()
+    assert {r["table_name"]: r["row_count"] for r in loaded} == kept
