@@ -26,6 +26,7 @@ from ledgerline.plans import (
     shrink,
     star,
     star_update,
+    statistics,
     typed,
     valid_orders,
     validation,
@@ -571,6 +572,15 @@ def column_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return layout_ops.equi_height_histogram(_fact(spark, folder), "order_date_key", 100)
 
 
+def estimate_range_rows(spark: SparkSession, folder: str, later: int = 20200101) -> DataFrame:
+    """Estimate each year's fact rows from stored statistics, after a load and after an append."""
+    namespace = "fact_estimates"
+    location = scratch_dir(spark, namespace)
+    catalog.create_namespace(spark, namespace, location)
+    fact = _stored(spark, _fact(spark, folder), "estimated_fact")
+    return statistics.estimate_range_rows(spark, fact, f"{namespace}.sales", f"{location}/sales", later)
+
+
 def orders_by_customer(spark: SparkSession, folder: str, customer_id: int = 11000) -> DataFrame:
     """All orders of one customer, through a lookup copy sorted by customer."""
     return layouts.rows_by_key(
