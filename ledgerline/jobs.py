@@ -17,6 +17,7 @@ from ledgerline.operators.sampling import draw_offsets, offsets_list, sample_n
 from ledgerline.plans import (
     batches,
     checksums,
+    declared,
     enlarge,
     enlarged_checks,
     layouts,
@@ -409,6 +410,12 @@ def reload_keyed_orders(spark: SparkSession, folder: str) -> DataFrame:
     return reload.reload_keyed_orders(spark, raw, distinct, "sales_reloaded", scratch_dir(spark, "sales_reloaded"))
 
 
+def store_declared_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the order tables under their declared types and rules; set aside the rows that break them."""
+    namespace = "sales_declared"
+    return declared.store_declared_orders(spark, *_distinct_order_tables(spark, folder), namespace, scratch_dir(spark, namespace))
+
+
 def append_orders_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Append orders with their lines year by year; a year that breaks a key is refused whole."""
     return batches.append_orders_by_year(spark, scratch_dir(spark, "orders_by_year"), *_distinct_order_tables(spark, folder))

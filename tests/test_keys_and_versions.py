@@ -2,8 +2,9 @@
 
 import pytest
 
-from ledgerline.plans import batches, publish, warehouse
+from ledgerline.plans import batches, declared, publish, warehouse
 from ledgerline.sources import catalog
+from ledgerline.sources.schema import TableSpec
 
 
 @pytest.fixture
@@ -60,3 +61,20 @@ def test_a_view_of_a_store_keeps_its_batches(spark, workdir):
     assert batches.append_batch(spark, root, {"a": spark.range(3, 5), "b": spark.range(3, 9)})[1] == 0
     assert (view.table("a").count(), view.table("b").count()) == (3, 3)
     assert batches.read_stored(spark, root, "b").count() == 9
+
+
+def test_declared_table_refuses_each_kind_of_broken_row(spark, workdir):
+    from pyspark.sql.types import ShortType, StringType
+
+    spec = TableSpec("small", (("name", StringType()), ("size", ShortType())), ("name",), ("name",), {"name": 3}, {"size": (0, 9)})
+    namespace = f"t_declared_{workdir[-8:].lower()}"
+    catalog.create_namespace(spark, namespace, workdir)
+    table = f"{namespace}.small"
+    declared.create_declared(spark, spec, table, workdir)
+    declared.append_declared(spark, spark.sql("SELECT 'abc' AS name, 9S AS size UNION ALL SELECT 'é', NULL"), spec, table)
+    for row in ("CAST(NULL AS STRING), 1S", "'abcd', 1S", "'abc ', 1S", "'a', 10S"):
+        with pytest.raises(Exception, match="declared rule"):
+            declared.append_declared(spark, spark.sql(f"SELECT {row}").toDF("name", "size"), spec, table)
+    with pytest.raises(Exception, match="EXCEED_LIMIT_LENGTH"):  # the table itself checks lengths
+        spark.sql(f"INSERT INTO {table} VALUES ('abcd', 1)")
+    assert spark.table(table).count() == 2
