@@ -21,6 +21,8 @@ from ledgerline.sources import catalog
 from ledgerline.sources.schema import ORDER_HEADERS, ORDER_LINES, TableSpec
 
 BROKEN_RULE = "breaks a declared rule"
+#: What a refused write says: our own check, or the table's check of lengths, which may come first.
+REFUSALS = (BROKEN_RULE, "EXCEED_LIMIT_LENGTH")
 
 
 def create_declared(spark: SparkSession, spec: TableSpec, table: str, location: str) -> None:
@@ -55,7 +57,7 @@ def store_declared(spark: SparkSession, rows: DataFrame, spec: TableSpec, namesp
             append_declared(spark, aside, spec, table)
             refused = False
         except PySparkException as error:
-            if BROKEN_RULE not in str(error):
+            if not any(reason in str(error) for reason in REFUSALS):
                 raise
             refused = True
     return spec.name, rows.count(), n_aside, spark.table(table).count(), refused

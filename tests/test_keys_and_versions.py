@@ -73,7 +73,7 @@ def test_declared_table_refuses_each_kind_of_broken_row(spark, workdir):
     declared.create_declared(spark, spec, table, workdir)
     declared.append_declared(spark, spark.sql("SELECT 'abc' AS name, 9S AS size UNION ALL SELECT 'é', NULL"), spec, table)
     for row in ("CAST(NULL AS STRING), 1S", "'abcd', 1S", "'abc ', 1S", "'a', 10S"):
-        with pytest.raises(Exception, match="declared rule"):
+        with pytest.raises(Exception, match="|".join(declared.REFUSALS)):
             declared.append_declared(spark, spark.sql(f"SELECT {row}").toDF("name", "size"), spec, table)
     with pytest.raises(Exception, match="EXCEED_LIMIT_LENGTH"):  # the table itself checks lengths
         spark.sql(f"INSERT INTO {table} VALUES ('abcd', 1)")
