@@ -54,6 +54,13 @@ class SegmentTree:
             self.tokens[node] += more_tokens
             node //= 2
 
+    def split(self, node: int, chars: np.ndarray, tokens: np.ndarray) -> None:
+        """Put several leaves in the place of one. Emptied leaves go; no text is encoded."""
+        old = np.array([self.chars[self.leaves :], self.tokens[self.leaves :]])
+        at = node - self.leaves
+        new = np.concatenate([old[:, :at], [chars, tokens], old[:, at + 1 :]], axis=1)
+        self.__init__(_build(*new[:, new[0] > 0]))
+
 
 def _build(chars: np.ndarray, tokens: np.ndarray) -> bytes:
     width = 1 << max(0, len(chars) - 1).bit_length()
@@ -65,12 +72,33 @@ def _build(chars: np.ndarray, tokens: np.ndarray) -> bytes:
     return nodes.tobytes()
 
 
+def _leaves(data: np.ndarray, offsets: np.ndarray, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Characters and tokens of the leaves of some texts, and each text's bounds in them."""
+    pieces = tokenizer.pieces(data, offsets)
+    size = tokenizer.encode(data, pieces)[1][1]
+    bounds = np.searchsorted(pieces, offsets)
+    place = np.arange(len(pieces)) - np.repeat(bounds[:-1], np.diff(bounds))
+    leaves = np.flatnonzero(place % LEAF_PIECES == 0)
+    chars = np.add.reduceat(((data & 0xC0) != 0x80).astype(np.int64), pieces[leaves])
+    return chars, np.add.reduceat(size, leaves), np.searchsorted(leaves, bounds)
+
+
+def _encode_leaf(tree: SegmentTree, leaf: int, text: str, tokenizer: Tokenizer) -> None:
+    """Give a leaf a new text; one with too many pieces is split."""
+    if text.count(" ") < LEAF_PIECES:
+        tree.set(leaf, len(text), len(tokenizer.encoding.encode_ordinary(text)))
+        return
+    data = np.frombuffer(text.encode(), np.uint8)
+    chars, tokens, _ = _leaves(data, np.array([0, len(data)]), tokenizer)
+    tree.split(leaf, chars, tokens)
+
+
 def edit(text: str, tree: SegmentTree, start: int, removed: int, inserted: str, tokenizer: Tokenizer) -> tuple[str, int]:
     """Apply one edit to a text and its tree; returns the new text and the characters encoded."""
     start = min(max(start, 0), len(text))
     stop = min(start + max(removed, 0), len(text))
     if not text:
-        tree.set(tree.leaves, len(inserted), len(tokenizer.encoding.encode_ordinary(inserted)))
+        _encode_leaf(tree, tree.leaves, inserted, tokenizer)
         return inserted, len(inserted)
     # Whether a leaf may start at a place depends on the two characters after it. So the leaf
     # before is encoded as well if the edit begins there, and the one after if it ends there.
@@ -82,7 +110,7 @@ def edit(text: str, tree: SegmentTree, start: int, removed: int, inserted: str,
     region = text[begin:start] + inserted + text[stop:end]
     for leaf in range(first + 1, last + 1):
         tree.set(leaf, 0, 0)
-    tree.set(first, len(region), len(tokenizer.encoding.encode_ordinary(region)))
+    _encode_leaf(tree, first, region, tokenizer)
     return text[:start] + inserted + text[stop:], len(region)
 
 
@@ -97,14 +125,7 @@ def token_trees(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
                 data, offsets = column_bytes(part.column("text"))
                 trees = [_build(np.zeros(1, int), np.zeros(1, int))] * len(part)
                 if len(data):
-                    pieces = tokenizer.pieces(data, offsets)
-                    size = tokenizer.encode(data, pieces)[1][1]
-                    bounds = np.searchsorted(pieces, offsets)
-                    place = np.arange(len(pieces)) - np.repeat(bounds[:-1], np.diff(bounds))
-                    leaves = np.flatnonzero(place % LEAF_PIECES == 0)
-                    tokens = np.add.reduceat(size, leaves)
-                    chars = np.add.reduceat(((data & 0xC0) != 0x80).astype(np.int64), pieces[leaves])
-                    bounds = np.searchsorted(leaves, bounds)
+                    chars, tokens, bounds = _leaves(data, offsets, tokenizer)
                     for i in np.flatnonzero(np.diff(bounds)):
                         trees[i] = _build(chars[bounds[i] : bounds[i + 1]], tokens[bounds[i] : bounds[i + 1]])
                 valid = part.column("text").is_valid().to_pylist()

@@ -91,3 +91,35 @@ def test_mix_meets_each_target_exactly(make_docs, prose):
     whole = mixture.mix_documents(docs)
     assert whole.columns == docs.columns and whole.where("source = 'a' and text is not null").count() == 30
     assert mixture.mix_documents(docs.limit(0)).count() == 0
+
+
+def plain_targets(sizes, weights=(5, 2, 1)):
+    """Targets by a loop: sources above three times their size stop there, and the others share the rest."""
+    weight = {s: weights[i % 3] for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
+    full = set()
+    while True:
+        level = (sum(sizes.values()) - sum(3 * sizes[s] for s in full)) / max(sum(w for s, w in weight.items() if s not in full), 1)
+        above = {s for s in sizes if s not in full and level * weight[s] > 3 * sizes[s]}
+        if not above:
+            return {s: 3 * sizes[s] if s in full else level * weight[s] for s in sizes}
+        full |= above
+
+
+def test_mix_holds_the_words_it_reports(make_docs, prose):
+    # A few very long texts stand among short ones, so that cuts fall on them.
+    rows = [(i, prose(4000 if i % 12 == 0 else 5 + i % 40, i), ("a", "b", "c", "d", None)[i % 5 if i < 400 else 0]) for i in range(900)]
+    docs = make_docs([*rows, (900, "", "a"), (901, None, "b")])
+    sizes = defaultdict(int)
+    for _, text, source in rows:
+        sizes[source] += len(text.split())
+    want = plain_targets(sizes)
+    source = {i: s for i, _, s in rows}
+    reported, held = defaultdict(int), defaultdict(int)
+    for r in mixture.mixture_counts(docs).where("size > 0").collect():
+        assert r["target"] == pytest.approx(want[source[r["doc_id"]]]) and r["taken"] % r["size"] == 0
+        reported[r["doc_id"]] += r["taken"]
+    for r in mixture.mix_documents(docs).where("text <> ''").collect():
+        held[r["doc_id"]] += len(r["text"].split())
+    assert held == {i: n for i, n in reported.items() if n}
+    for s, target in want.items():  # whole documents miss a target by half of the longest at most
+        assert abs(sum(n for i, n in held.items() if source[i] == s) - target) <= (100 if s == "a" else 2000), s

@@ -138,3 +138,13 @@ def test_toxic_documents_go_and_columns_stay(spark, make_docs):
     docs = make_docs(["fine", None]).selectExpr("*", "1 as score", "2 as `row`")
     kept = toxicity.drop_toxic(docs, spark.createDataFrame([], "doc_id bigint, toxic int"))
     assert kept.columns == docs.columns and kept.count() == 2
+
+
+def test_a_growing_text_is_not_encoded_again_in_full():
+    tokenizer = Tokenizer(vocabulary_bytes())
+    text, tree, encoded = "", edit_counts.SegmentTree(bytes(16)), 0
+    for i in range(300):
+        text, chars = edit_counts.edit(text, tree, len(text) if i % 5 else i * 7, 0, f" made-up addition number {i:03d}", tokenizer)
+        encoded += chars
+    assert tree.chars[1] == len(text) and tree.tokens[1] == len(tokenizer.encoding.encode_ordinary(text))
+    assert encoded < 12 * len(text)
