@@ -27,6 +27,7 @@ from ledgerline.plans import (
     shrink,
     star,
     star_update,
+    star_versions,
     statistics,
     typed,
     valid_orders,
@@ -459,6 +460,17 @@ def update_star(spark: SparkSession, folder: str, since: str = star_update.DEFAU
     return star_update.update_star(spark, tables, since, location, *namespaces)
 
 
+def report_during_star_update(spark: SparkSession, folder: str, since: str = star_update.DEFAULT_SINCE) -> DataFrame:
+    """The category report of readers who opened the star before it was updated, and of those who open it afterwards."""
+    tables, location = snapshot.read_snapshot(spark, folder), scratch_dir(spark, "star_versions")
+    namespaces, versions = ("versioned_fact", "versioned_dim"), f"{location}/versions"
+    earlier = {name: star_update.before(rows, since) for name, rows in tables.items()}
+    warehouse.build_star(spark, earlier, location, *namespaces)
+    opened = star_versions.record_star(spark, versions, *namespaces)
+    star_update.update_star(spark, tables, since, location, *namespaces, versions)
+    return star_versions.compare_reports(opened, star_versions.open_star(spark, versions))
+
+
 def add_primary_key_constraint(spark: SparkSession, folder: str) -> DataFrame:
     """Declare the order tables' primary keys only where the loaded rows satisfy them."""
     namespace = "sales_keys"

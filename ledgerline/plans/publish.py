@@ -69,11 +69,12 @@ def publish_version(
     results = spark.createDataFrame(found.collect(), found.schema)  # one row per check
     published = results.where(F.col("violations") != 0).isEmpty()
     if published:
-        _log_version(spark, root, version)
+        log_version(spark, root, version)
     return version, written, results.withColumn("published", F.lit(published))
 
 
-def _log_version(spark: SparkSession, root: str, version: str) -> None:
+def log_version(spark: SparkSession, root: str, version: str) -> None:
+    """Make ``version`` the newest one under ``root``."""
     log = spark.createDataFrame([(version, int(time.time()))], "version string, published_at bigint")
     log.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/published")
 
@@ -87,7 +88,7 @@ def kept_copy(spark: SparkSession, root: str, build: Callable[[], DataFrame], pa
     if version is None:
         version = new_version()
         build().write.parquet(version_path(root, version, "copy"), partitionBy=partition_by)
-        _log_version(spark, root, version)
+        log_version(spark, root, version)
     return spark.read.parquet(version_path(root, version, "copy"))
 
 

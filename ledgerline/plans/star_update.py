@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.joins import join_dimension
-from ledgerline.plans import star, warehouse
+from ledgerline.plans import star, star_versions, warehouse
 from ledgerline.sources import catalog
 
 TABLE_KEYS = {
@@ -98,13 +98,19 @@ def update_star(
     location: str,
     fact_namespace: str = "fact",
     dim_namespace: str = "dim",
+    versions: str | None = None,
 ) -> DataFrame:
     """Apply the rows of ``tables`` changed at or after ``since`` to the stored star.
 
     The star's keys stay declared and their violations are counted anew, as in
     ``warehouse.build_star``. ``location`` takes the new files of rewritten tables and must be
     a folder of this run. Returns table_name, rows_before, rows_added and rows_after.
+
+    With ``versions``, the folder of the star's versions, an update that was stopped halfway is
+    undone first, and readers see this one only once it has finished (see ``star_versions``).
     """
+    if versions:
+        star_versions.restore_star(spark, versions, f"{location}/restored", fact_namespace, dim_namespace)
     names = {n: warehouse.qualify(n, fact_namespace, dim_namespace) for n in TABLE_KEYS}
     rows_before = {n: spark.table(t).count() for n, t in names.items()}
     fresh = changed_star_rows(tables, since, spark.table(names["dim.date"]))
@@ -115,6 +121,8 @@ def update_star(
         for n, t in names.items()
     }
     warehouse.declare_star_keys(spark, fact_namespace, dim_namespace)
+    if versions:
+        star_versions.record_star(spark, versions, fact_namespace, dim_namespace)
     parts = [
         spark.table(t).agg(F.count("*").alias("rows_after")).select(
             F.lit(n).alias("table_name"),
@@ -144,3 +152,4 @@ def update_star_sql(since: str) -> str:
 
 DEFAULT_SINCE = "2020-01-01 00:00:00"
 UPDATE_STAR_SQL = update_star_sql(DEFAULT_SINCE)
+REPORT_DURING_STAR_UPDATE_SQL = star_versions.report_during_star_update_sql(DEFAULT_SINCE)

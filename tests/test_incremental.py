@@ -2,13 +2,15 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import same_rows, snapshot, spark_rows
 from ledgerline import jobs
-from ledgerline.plans import batches, star_update, valid_orders, warehouse
+from ledgerline.plans import batches, star_update, star_versions, valid_orders, warehouse
 from ledgerline.plans.checksums import enlargement_audit
 from ledgerline.plans.enlarge import plan_enlargement
+from ledgerline.sources import catalog
 from ledgerline.sources.snapshot import read_snapshot, read_table
 
 KEYS = {"orders": [["id"], ["guid"]], "lines": [["id", "line"]]}
@@ -98,6 +100,36 @@ def test_updated_star_equals_a_new_one_and_a_second_update_changes_nothing(spark
     assert customers.count() == len(want["dim.customer"])
 
 
+def test_stopped_update_leaves_the_old_star_and_is_undone_by_the_next(spark, workdir, monkeypatch):
+    since, spaces, versions = "2016-01-01 00:00:00", ("stopped_fact", "stopped_dim"), f"{workdir}/versions"
+    tables = read_snapshot(spark, snapshot("sf0.001"))
+    names = {n: warehouse.qualify(n, *spaces) for n in warehouse.STAR_TABLES}
+    warehouse.build_star(spark, {n: star_update.before(df, since) for n, df in tables.items()}, workdir, *spaces)
+    opened = star_versions.record_star(spark, versions, *spaces)
+    old = {n: spark_rows(spark.table(t)) for n, t in names.items()}
+
+    def stop(*args):
+        raise InterruptedError("made up for the test: the update stops after it has changed the tables")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse, "declare_star_keys", stop)
+        with pytest.raises(InterruptedError):
+            star_update.update_star(spark, tables, since, f"{workdir}/stopped", *spaces, versions)
+    assert spark.table(names["fact.sales"]).count() > len(old["fact.sales"])
+    assert star_versions.open_star(spark, versions) == opened
+    assert all(same_rows(spark_rows(opened.table(n)), rows) for n, rows in old.items())
+
+    update = star_update.update_star(spark, tables, since, f"{workdir}/again", *spaces, versions).collect()
+    assert {r["table_name"]: r["rows_before"] for r in update} == {n: len(rows) for n, rows in old.items()}
+    assert all(r["rows_before"] + r["rows_added"] == r["rows_after"] for r in update)
+    latest = star_versions.open_star(spark, versions)
+    for name, df in warehouse.star_frames(tables).items():
+        assert same_rows(spark_rows(latest.table(name)), spark_rows(df)), name
+        assert same_rows(spark_rows(opened.table(name)), old[name]), name
+    assert star_versions.restore_star(spark, versions, f"{workdir}/none", *spaces) == []
+    assert "pk_sales" in catalog.declared_constraints(spark, names["fact.sales"])
+
+
 def test_audit_names_the_broken_promises(spark):
     folder = snapshot("sf0.001")
     headers, lines = (read_table(spark, folder, t) for t in ("order_headers", "order_lines"))
