@@ -6,8 +6,12 @@ input tables. All but the last return the columns of documents.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerline.llm.corpus_counts import source_counts
 from ledgerline.llm.decontaminate import remove_contaminated
 from ledgerline.llm.histogram_sort import shard_documents
 from ledgerline.llm.mixture import mix_documents
@@ -56,3 +60,20 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     for name, stage in STAGES[:-1]:
         docs = written(stage(spark, docs, folder), name.replace(" ", "-"))
     return STAGES[-1][1](spark, docs, folder)
+
+
+def report(spark: SparkSession, folder: str) -> DataFrame:
+    """What every stage leaves of each source: its documents, words and tokens.
+
+    One row per stage and source: step (0 for the documents as they came), stage, source and the
+    three counts, which are 0 where a stage removed a source entirely.
+    """
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    steps = [written(source_counts(docs), "counts").select(F.lit(0).alias("step"), F.lit("documents").alias("stage"), "*")]
+    sources = steps[0].select("source")
+    for step, (name, stage) in enumerate(STAGES, 1):
+        docs = written(stage(spark, docs, folder), name.replace(" ", "-"))
+        counts = written(source_counts(docs), "counts").withColumnRenamed("source", "found")
+        counts = sources.join(counts, F.col("source").eqNullSafe(F.col("found")), "left").drop("found").fillna(0, ["documents", "words", "tokens"])
+        steps.append(counts.select(F.lit(step).alias("step"), F.lit(name).alias("stage"), "*"))
+    return reduce(DataFrame.unionByName, steps)

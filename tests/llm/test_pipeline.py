@@ -1,6 +1,10 @@
 """The stages of the corpus pipeline over a small made-up corpus."""
 
+from collections import Counter
+
 import corpus_pipeline
+from ledgerline.llm.corpus_counts import source_counts
+from ledgerline.llm.tokens import Tokenizer, vocabulary_bytes
 
 
 def test_every_stage_keeps_columns_of_any_name(spark, make_docs, prose, tmp_path):
@@ -16,3 +20,25 @@ def test_every_stage_keeps_columns_of_any_name(spark, make_docs, prose, tmp_path
     rows = docs.collect()
     assert {r["meta.lang"] for r in rows} == {3} and {r["my col"] for r in rows} == {2}
     assert not {40, 43} & {r["doc_id"] for r in rows}  # a copy and a benchmark passage
+
+
+def test_report_counts_what_each_stage_keeps(spark, make_docs, prose, tmp_path):
+    rows = [(i, prose(20 + i, i), ("a", "b", None)[i % 3]) for i in range(30)] + [(30, None, "c"), (31, "", "a"), (32, prose(20, 0), "b")]
+    docs = make_docs(rows)
+    encoding = Tokenizer(vocabulary_bytes()).encoding
+    documents, words, tokens = Counter(), Counter(), Counter()
+    for _, text, source in rows:
+        documents[source] += 1
+        words[source] += len((text or "").split())
+        tokens[source] += len(encoding.encode_ordinary(text or ""))
+    want = {(s, documents[s], words[s], tokens[s]) for s in documents}
+    assert set(map(tuple, source_counts(docs).collect())) == want and source_counts(docs.limit(0)).count() == 0
+
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(i, 1, int(i == 5)) for i in range(30)]
+    spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, rows[4][1])], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = corpus_pipeline.report(spark, str(tmp_path)).collect()
+    assert {tuple(r)[2:] for r in found if r["step"] == 0} == want and len(found) == 6 * 4
+    left = [sum(r["documents"] for r in found if r["step"] == step) for step in range(6)]
+    assert left[0] == 33 and left[1] - left[2] == 1 and left[2] - left[3] == 1 and left[4] == left[5]
