@@ -10,7 +10,7 @@ the model can't profit from fitting single positives. Decision values are kept w
 LIMIT, so a few extreme texts can't outweigh the rest, and the intercept is set last so
 that the mean score of the unlabelled texts equals the prior. Scores are probabilities.
 
-Only a bounded sample of rows is used to fit; every row is scored.
+Weights are fitted on a bounded sample of rows; every row is scored.
 """
 
 from __future__ import annotations
@@ -47,9 +47,11 @@ def fold(key: Column, folds: int) -> Column:
 
 @dataclass
 class Samples:
-    """Texts to fit on: column positive tells confirmed positives from unlabelled ones."""
+    """Rows to fit on, whose column positive tells confirmed positives from unlabelled texts;
+    all texts of the training folds; and the share of positives."""
 
     rows: DataFrame
+    texts: DataFrame
     prior: float
 
 
@@ -69,7 +71,7 @@ def samples(docs: DataFrame, labels: DataFrame, label: str, train: Column) -> Sa
     confirmed = texts.join(F.broadcast(chosen), "doc_id").select("text", F.lit(True).alias("positive"))
     unlabelled = texts.where(chance < UNLABELLED_ROWS / max(total, 1)).select("text", F.lit(False).alias("positive"))
     prior = min(max(positives / max(labelled, 1), 0.01), 0.99)
-    return Samples(confirmed.unionByName(unlabelled), prior)
+    return Samples(confirmed.unionByName(unlabelled), texts, prior)
 
 
 def fit(features: np.ndarray, positive: np.ndarray, prior: float, ridge: float = 1e-4, steps: int = 600, rising: bool = False) -> Model:

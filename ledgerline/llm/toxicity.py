@@ -22,9 +22,9 @@ from ledgerline.llm.words import blocks, column_bytes, split_words
 
 THRESHOLD = 0.3
 FOLDS, HELD_OUT_FOLD = 4, 2
-#: Signs of toxicity at most, how many standard errors they must stand out by, and the
-#: part of the positives that must hold them (rare ones only tell copies of single texts).
-SIGNS, STANDARD_ERRORS, SUPPORT = 500, 5.0, 0.015
+#: How many standard errors a sign of toxicity must stand out by, and the least number of
+#: confirmed toxic texts that must hold it.
+STANDARD_ERRORS, LEAST_TEXTS = 5.0, 3
 #: Lengths of word beginnings in bytes, and up to how many times a sign is counted.
 BEGINNINGS = (4, 5, 6, 7)
 TIMES = 3
@@ -68,55 +68,93 @@ def _counted(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return text[first], values[first], np.diff(np.append(first, len(values)))
 
 
-def _telling_signs(rows: DataFrame, prior: float) -> tuple[np.ndarray, np.ndarray]:
-    """Signs, and how often a text must hold each, that positives show more often than unlabelled
-    texts, beyond chance, and that at least half of the texts that show them are toxic for,
-    given the share `prior` of toxic texts."""
+def _finder(names: np.ndarray) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """A function from texts to the occurrences of `names` (sorted): the text, and the place in `names`."""
+
+    def cell(values: np.ndarray) -> np.ndarray:
+        return (values * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(42)).astype(np.int64)
+
+    taken = np.zeros(1 << 22, bool)
+    taken[cell(names)] = True
+
+    def find(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        values, bounds = signs(text)
+        maybe = np.flatnonzero(taken[cell(values)])  # rules out nearly all words before the exact search
+        at = np.minimum(np.searchsorted(names, values[maybe]), len(names) - 1)
+        hit = names[at] == values[maybe]
+        return np.searchsorted(bounds, maybe[hit], side="right") - 1, at[hit]
+
+    return find
+
+
+def _signs_of_positives(confirmed: DataFrame) -> pa.Table:
+    """Signs that enough confirmed toxic texts hold: sign, times, and p, how many texts hold it so often."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in blocks(batch, "text"):
-                text, values, held = _counted(*signs(part.column("text")))
-                positive = part.column("positive").to_numpy(zero_copy_only=False)[text]
+                _, values, held = _counted(*signs(part.column("text")))
                 for times in range(1, TIMES + 1):
-                    often = held >= times
-                    names, at = np.unique(values[often], return_inverse=True)
-                    p = np.bincount(at[positive[often]], minlength=len(names))
-                    u = np.bincount(at, minlength=len(names)) - p
-                    yield pa.record_batch({"sign": names.view(np.int64), "times": np.full(len(names), times, np.int32), "p": p, "u": u})
-
-    total = rows.groupBy("positive").count().collect()
-    n = {r["positive"]: r["count"] for r in total}
-    if len(n) < 2:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    counts = rows.mapInArrow(count, "sign bigint, times int, p bigint, u bigint")
-    counts = counts.groupBy("sign", "times").agg(F.sum("p").alias("p"), F.sum("u").alias("u"))
-    share = (F.col("p") + F.col("u") + 1) / (n[True] + n[False])
-    stands_out = (F.col("p") / n[True] - F.col("u") / n[False]) / F.sqrt(share * (1 / n[True] + 1 / n[False]))
-    telling = counts.where(F.col("p") >= max(3.0, SUPPORT * n[True])).where(prior * F.col("p") / n[True] >= 0.5 * F.col("u") / n[False])
-    telling = telling.select("sign", "times", stands_out.alias("z")).where(F.col("z") >= STANDARD_ERRORS)
-    found = telling.orderBy(F.desc("z"), "sign", "times").limit(SIGNS).collect()
-    return np.array([r["sign"] for r in found], np.int64).view(np.uint64), np.array([r["times"] for r in found], np.int64)
+                    names, p = np.unique(values[held >= times], return_counts=True)
+                    yield pa.record_batch({"sign": names.view(np.int64), "times": np.full(len(names), times, np.int32), "p": p})
+
+    counts = confirmed.select("text").mapInArrow(count, "sign bigint, times int, p bigint")
+    return counts.groupBy("sign", "times").agg(F.sum("p").alias("p")).where(F.col("p") >= LEAST_TEXTS).orderBy("sign", "times").toArrow()
+
+
+def _texts_with_signs(texts: DataFrame, names: np.ndarray) -> tuple[np.ndarray, int]:
+    """How many of all `texts` hold each of `names` once, twice, ... or more often, and the number of texts."""
+    shared = texts.sparkSession.sparkContext.broadcast(names)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find, width = _finder(shared.value), len(shared.value)
+        found, n = np.zeros((width, TIMES), np.int64), 0
+        for batch in batches:
+            for part in blocks(batch, "text"):
+                text, at = find(part.column("text"))
+                pairs, held = np.unique(text * width + at, return_counts=True)
+                np.add.at(found, (pairs % width, np.minimum(held, TIMES) - 1), 1)
+                n += part.num_rows
+        found = found[:, ::-1].cumsum(axis=1)[:, ::-1].ravel()
+        used = np.flatnonzero(found)
+        yield pa.record_batch({"cell": np.append(used, -1), "u": np.append(found[used], n)})
+
+    counts = texts.select("text").mapInArrow(count, "cell bigint, u bigint").groupBy("cell").agg(F.sum("u").alias("u")).toArrow()
+    found = np.zeros(len(names) * TIMES + 1, np.int64)
+    found[counts.column("cell").to_numpy()] = counts.column("u").to_numpy()
+    shared.unpersist()
+    return found[:-1].reshape(-1, TIMES), int(found[-1])
+
+
+def _telling_signs(chosen: pu_learning.Samples) -> tuple[np.ndarray, np.ndarray]:
+    """Signs, and how often a text must hold each, that positives show more often than unlabelled
+    texts, beyond chance, and that at least half of the texts that show them are toxic for.
+
+    Signs come from the sample of confirmed texts; how common they are is counted over all texts.
+    """
+    confirmed = chosen.rows.where("positive")
+    positives, held = confirmed.count(), _signs_of_positives(confirmed)
+    sign, times, p = (held.column(c).to_numpy() for c in ("sign", "times", "p"))
+    sign = sign.view(np.uint64)
+    if not len(sign):
+        return sign, times
+    names, at = np.unique(sign, return_inverse=True)
+    counts, texts = _texts_with_signs(chosen.texts, names)
+    u = counts[at, times - 1]
+    share = (p + u + 1) / (positives + texts)
+    stands_out = (p / positives - u / texts) / np.sqrt(share * (1 / positives + 1 / texts))
+    telling = (stands_out >= STANDARD_ERRORS) & (chosen.prior * p / positives >= 0.5 * u / texts)
+    return sign[telling], times[telling]
 
 
 def _presence(telling: np.ndarray, times: np.ndarray):
     """A function from texts to a matrix: which telling signs each text holds often enough."""
     names, column = np.unique(telling, return_inverse=True)
-    low = np.zeros(1 << 16, bool)
-    low[(names & np.uint64(0xFFFF)).astype(np.int64)] = True
-    high = np.zeros(1 << 16, bool)
-    high[(names >> np.uint64(24) & np.uint64(0xFFFF)).astype(np.int64)] = True
 
     def presence(text: pa.Array) -> np.ndarray:
         held = np.zeros((len(text), len(names)), np.int32)
         if len(names):
-            values, bounds = signs(text)
-            # Two small tables rule out nearly all words before the exact search.
-            maybe = np.flatnonzero(low[(values & np.uint64(0xFFFF)).astype(np.int64)])
-            maybe = maybe[high[(values[maybe] >> np.uint64(24) & np.uint64(0xFFFF)).astype(np.int64)]]
-            at = np.minimum(np.searchsorted(names, values[maybe]), len(names) - 1)
-            hit = names[at] == values[maybe]
-            np.add.at(held, (np.searchsorted(bounds, maybe[hit], side="right") - 1, at[hit]), 1)
+            np.add.at(held, _finder(names)(text), 1)
         return held[:, column] >= times
 
     return presence
@@ -129,7 +167,7 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Co
     """
     train = pu_learning.fold(F.col("doc_id"), FOLDS) != HELD_OUT_FOLD
     chosen = pu_learning.samples(docs, labels, "toxic", train)
-    presence = _presence(*_telling_signs(chosen.rows, chosen.prior))
+    presence = _presence(*_telling_signs(chosen))
     features, positive = pu_learning.feature_matrix(chosen.rows, presence, blocks)
     model = pu_learning.fit(features, positive, chosen.prior, rising=True)
     return pu_learning.scorer(docs.sparkSession, model, presence, blocks)
