@@ -131,9 +131,16 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, tolerance: float = TO
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Shard and slot of every document in `folder`, with its size and checksum."""
+    """Write every document in `folder` to its shard, and list what the shards hold: each
+    document's shard and slot, with the size and checksum of the text stored there."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    facts = docs.withColumns({"size": _size(), "text_crc32": F.crc32(F.coalesce("text", F.lit("")))})
-    return shard_documents(facts).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    stored = written(shard_documents(docs), "shards", partition_by="shard")
+    return stored.select(
+        "doc_id",
+        _size().alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
