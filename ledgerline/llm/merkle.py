@@ -3,10 +3,13 @@
 A paragraph is a line of the text. Sections are runs of paragraphs that end where a
 paragraph's digest says so, so an inserted paragraph changes one section and not all that
 follow. The root, a SHA-256 over the sections' digests, tests equality. Below it the
-fingerprint lists short digests of each paragraph's runs of three words, which locate
-edits and measure how much two documents share.
+fingerprint lists the sections, so that only the differing ones need a closer look, and
+short digests of each paragraph's runs of three words, which locate edits there and measure
+how much two documents share.
 
-    <root, 64 hex digits>:<6 hex digits per run of words, paragraphs ended by a dot>
+    <root, 64 hex digits>:<sections>:<6 hex digits per run of words, paragraphs ended by a dot>
+
+A section is given as 8 hex digits and its number of paragraphs; dots stand between sections.
 
 Everything is built-in SQL functions. A NULL text counts as an empty one.
 """
@@ -27,16 +30,24 @@ def fingerprint(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
     paragraphs = F.array_join(F.transform(F.split(text, "\n"), F.md5), ",")
     # A digest that ends in 0, 4, 8 or c, a quarter of them, ends a section.
-    sections = F.array_join(F.transform(F.split(paragraphs, "(?<=[048c]),"), F.md5), ",")
+    sections = F.transform(F.split(paragraphs, "(?<=[048c]),"), lambda s: F.concat(F.md5(s), F.floor((F.length(s) + 1) / 33).cast("string")))
     runs = F.transform(
         F.regexp_extract_all(text, F.lit(RUN), F.lit(0)),
         lambda run: F.concat(F.left(F.md5(F.trim(F.rtrim(F.replace(run, F.lit("\n"), F.lit(""))))), F.lit(6)), F.when(F.endswith(run, F.lit("\n")), ".").otherwise("")),
     )
-    return F.concat(F.sha2(sections, 256), F.lit(":"), F.array_join(runs, ""))
+    # The root covers the whole digests, of which the list keeps the last 8 digits and the number.
+    root = F.sha2(F.array_join(sections, "."), 256)
+    branches = F.array_join(F.transform(sections, lambda s: F.substring(s, 25, 50)), ".")
+    return F.concat_ws(":", root, branches, F.array_join(runs, ""))
+
+
+def _level(print_: Column, level: int) -> Column:
+    """The root (1), the sections (2) or the runs of words (3) of a fingerprint."""
+    return F.split_part(print_, F.lit(":"), F.lit(level))
 
 
 def _leaves(print_: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.substring(print_, 66, 2**31 - 1), F.lit("[0-9a-f]{6}"), F.lit(0)))
+    return F.array_distinct(F.regexp_extract_all(_level(print_, 3), F.lit("[0-9a-f]{6}"), F.lit(0)))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -48,9 +59,14 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def changed_paragraphs(old: Column, new: Column) -> Column:
-    """The numbers, from 0, of the paragraphs of `new` that `old` does not have."""
-    before, after = (F.split(F.substring(p, 66, 2**31 - 1), r"\.") for p in (old, new))
-    numbered = F.transform(after, lambda paragraph, i: F.when(~F.array_contains(before, paragraph), i))
+    """The numbers, from 0, of the paragraphs of `new` that `old` does not have.
+
+    Only sections that `old` lacks are searched; equal fingerprints have none.
+    """
+    known, sections = (F.split(_level(p, 2), r"\.") for p in (old, new))
+    before, after = (F.split(_level(p, 3), r"\.") for p in (old, new))
+    differs = F.flatten(F.transform(sections, lambda s: F.array_repeat(~F.array_contains(known, s), F.substring(s, 9, 10).cast("int"))))
+    numbered = F.transform(after, lambda paragraph, i: F.when(F.get(differs, i) & ~F.array_contains(before, paragraph), i))
     return F.filter(numbered, lambda i: i.isNotNull())
 
 
