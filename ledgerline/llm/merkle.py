@@ -35,10 +35,12 @@ def fingerprint(text: Column) -> Column:
         F.regexp_extract_all(text, F.lit(RUN), F.lit(0)),
         lambda run: F.concat(F.left(F.md5(F.trim(F.rtrim(F.replace(run, F.lit("\n"), F.lit(""))))), F.lit(6)), F.when(F.endswith(run, F.lit("\n")), ".").otherwise("")),
     )
-    # The root covers the whole digests, of which the list keeps the last 8 digits and the number.
-    root = F.sha2(F.array_join(sections, "."), 256)
-    branches = F.array_join(F.transform(sections, lambda s: F.substring(s, 25, 50)), ".")
-    return F.concat_ws(":", root, branches, F.array_join(runs, ""))
+    # The list keeps 8 digits of each digest. A lambda's argument is computed once, however often it is used.
+    tree = F.transform(
+        F.array(sections),
+        lambda found: F.concat_ws(":", F.sha2(F.array_join(found, "."), 256), F.array_join(F.transform(found, lambda s: F.substring(s, 25, 50)), ".")),
+    )
+    return F.concat_ws(":", tree[0], F.array_join(runs, ""))
 
 
 def _level(print_: Column, level: int) -> Column:
