@@ -49,3 +49,19 @@ def test_enlargement_joins_do_not_sort_the_key_map(spark):
     plan = _plan(e.clone_headers())
     assert "ShuffledHashJoin" in plan or "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_many_clones_are_not_gathered_to_be_broadcast(spark):
+    from ledgerline.plans.enlarge import plan_enlargement
+    from ledgerline.sources.schema import HEADER_COLUMNS, LINE_COLUMNS, ORDER_HEADERS, ORDER_LINES
+
+    def rows(n, spec, columns):
+        made = {"sales_order_id": "id", "sales_order_detail_id": "id", "order_date": "timestamp_ntz'2024-01-01'"}
+        kinds = {f.name: f.dataType.simpleString() for f in spec.schema}
+        return spark.range(n).selectExpr(*[f"CAST({made.get(c, 'NULL')} AS {kinds[c]}) AS {c}" for c in columns])
+
+    headers, lines = rows(5100, ORDER_HEADERS, HEADER_COLUMNS), rows(5100, ORDER_LINES, LINE_COLUMNS)
+    e = plan_enlargement(headers, lines, list(range(1, 41)), 7)  # 204,000 clones
+    for clones in (e.clone_headers(), e.clone_lines()):
+        assert "SortMergeJoin" in _plan(clones)
+        assert clones.count() == 5100 * 40
