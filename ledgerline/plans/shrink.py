@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators.dedupe import distinct_lines, distinct_orders
 from ledgerline.operators.sampling import first_by_digest
 from ledgerline.sources.schema import SNAPSHOT_TABLES
 from ledgerline.sources.snapshot import read_table, table_path
@@ -22,8 +23,11 @@ def shrink_snapshot(spark: SparkSession, folder: str, target: str, share: float
     table its source_rows and kept_rows (repeats counted once) and the sum of the kept keys.
     """
     tables = {spec.name: read_table(spark, folder, spec.name).distinct() for spec in SNAPSHOT_TABLES}
-    orders = tables["order_headers"].select("sales_order_id").distinct().count()
-    chosen = first_by_digest(tables["order_headers"], int(orders * share), "sales_order_id", seed)
+    # Repeats are sought within each order id, so the joins below need not move the rows again.
+    tables["order_headers"] = distinct_orders(read_table(spark, folder, "order_headers"))
+    tables["order_lines"] = distinct_lines(read_table(spark, folder, "order_lines"))
+    ids = read_table(spark, folder, "order_headers").select("sales_order_id").distinct()
+    chosen = first_by_digest(ids, int(ids.count() * share), "sales_order_id", seed)
     headers = tables["order_headers"].join(chosen, "sales_order_id", "left_semi")
     headers.write.parquet(table_path(target, "order_headers"))
     headers = read_table(spark, target, "order_headers")

@@ -65,3 +65,12 @@ def test_many_clones_are_not_gathered_to_be_broadcast(spark):
     for clones in (e.clone_headers(), e.clone_lines()):
         assert "SortMergeJoin" in _plan(clones)
         assert clones.count() == 5100 * 40
+
+
+def test_shrinking_picks_orders_by_their_ids_alone(spark, workdir, monkeypatch):
+    from ledgerline.plans import shrink
+
+    plans, pick = [], shrink.first_by_digest
+    monkeypatch.setattr(shrink, "first_by_digest", lambda df, *more: plans.append(_plan(df)) or pick(df, *more))
+    shrink.shrink_snapshot(spark, snapshot("sf0.001"), f"{workdir}/small")
+    assert plans and "sales_order_id" in plans[0] and "comment" not in plans[0]
