@@ -1,12 +1,16 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.llm import edit_counts, merkle, quality, toxicity, url_filter
+from ledgerline.llm import edit_counts, merkle, pu_learning, quality, toxicity, url_filter
 from ledgerline.llm.tokens import Tokenizer, vocabulary_bytes
+from ledgerline.llm.words import blocks
 
 
 def test_fingerprints_locate_edits(spark, make_docs, prose):
@@ -148,3 +152,41 @@ def test_a_growing_text_is_not_encoded_again_in_full():
         encoded += chars
     assert tree.chars[1] == len(text) and tree.tokens[1] == len(tokenizer.encoding.encode_ordinary(text))
     assert encoded < 12 * len(text)
+
+
+def peak_mb(work):
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1] / 2**20
+    finally:
+        tracemalloc.stop()
+
+
+def test_tasks_need_little_memory_for_many_texts(prose):
+    batch = pa.record_batch({"text": [prose(500, i) for i in range(50)] * 80})  # about 11 MB
+
+    def signs():
+        for part in blocks(batch, "text"):
+            toxicity.signs(part.column("text"))
+
+    signs()  # the tables that a process keeps
+    assert peak_mb(signs) < 100
+
+
+def test_toxicity_features_take_a_byte_for_each_text_and_sign():
+    words = [f"sign{i}" for i in range(1000)]
+    whole = np.unique(toxicity.signs(pa.array([" ".join(words)]))[0])
+    telling, times = np.repeat(whole, 2), np.tile([1, 3], len(whole))
+    presence = toxicity._presence(telling, times)
+    shown = presence(pa.array(["sign1 sign1", "sign2 other sign2 sign2", None, ""]))
+    of = [np.flatnonzero(telling == toxicity.signs(pa.array([w]))[0][0]) for w in ("sign1", "sign2")]
+    assert shown[0, of[0]].tolist() == [True, False] and shown[1, of[1]].tolist() == [True, True]
+    assert not shown[0, of[1]].any() and not shown[2:].any()
+    texts = pa.array(words * 5)
+    assert peak_mb(lambda: presence(texts)) < 2 * len(texts) * len(telling) / 2**20
+
+
+def test_a_fit_holds_its_features_once():
+    features, positive = np.zeros((4000, 1000), np.uint8), np.arange(4000) % 2 == 0
+    assert peak_mb(lambda: pu_learning.fit(features, positive, 0.1, steps=2)) < 5 * features.size / 2**20
