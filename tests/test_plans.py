@@ -74,3 +74,15 @@ def test_shrinking_picks_orders_by_their_ids_alone(spark, workdir, monkeypatch):
     monkeypatch.setattr(shrink, "first_by_digest", lambda df, *more: plans.append(_plan(df)) or pick(df, *more))
     shrink.shrink_snapshot(spark, snapshot("sf0.001"), f"{workdir}/small")
     assert plans and "sales_order_id" in plans[0] and "comment" not in plans[0]
+
+
+def test_removing_repeats_moves_only_rows_with_repeated_keys(spark):
+    from ledgerline.operators.dedupe import keep_once
+
+    # Made-up rows: an exact repeat, a key with two texts, NULL keys with and without a repeat.
+    rows = [(1, 1, "a"), (1, 1, "a"), (1, 2, "b"), (2, 1, "c"), (2, 1, "d"), (None, 1, "e"), (None, 1, "e"), (None, 2, None)]
+    once = keep_once(spark.createDataFrame(rows, "id int, line int, text string"), ["id", "line"])
+    plan = _plan(once)
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(set(rows), key=str)
+    # Rows are exchanged once, for the DISTINCT after the semi join.
+    assert plan.count("hashpartitioning(") == 1 and "LeftSemi" in plan and "LeftAnti" in plan
