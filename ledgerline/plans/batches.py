@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.joins import join_dimension
 from ledgerline.plans.publish import new_version
+from ledgerline.session import checkpoint_root
 
 Keys = dict[str, list[list[str]]]
 
@@ -61,21 +62,36 @@ def read_stored(spark: SparkSession, root: str, table: str) -> DataFrame | None:
     return open_store(spark, root).table(table)
 
 
-def rows_breaking_keys(new: DataFrame, stored: DataFrame | None, keys: list[list[str]]) -> DataFrame:
-    """The rows of ``new`` with a key that is NULL or held by another row, new or stored.
+def _shared_values(new: DataFrame, stored: DataFrame | None, columns: list[str]) -> DataFrame:
+    """The values of ``columns`` that more than one row holds, at least one of them in ``new``.
 
-    Only stored rows that share a key with the batch are looked at: the batch's keys, where few, go
-    to the stored rows, which are then neither moved nor grouped.
+    Rows are first compared by a number that stands for the value, so long texts are not moved.
+    Only rows whose number meets another one are compared by the value itself.
     """
+    text = any(kind == "string" for name, kind in new.dtypes if name in columns)
+    names = {"__value": F.xxhash64(*columns)} if text else {f"__value_{i}": F.col(c) for i, c in enumerate(columns)}
+
+    def named(rows: DataFrame) -> DataFrame:
+        return rows.select(*columns).dropna().withColumns(names)
+
+    met = named(new).groupBy(*names).agg(F.count("*").alias("__n")).where("__n > 1").select(*names)
+    if stored is not None:
+        met = met.unionByName(join_dimension(named(stored).select(*names), named(new).select(*names), list(names), "left_semi"))
+    met = met.distinct().checkpoint()
+    rows = join_dimension(named(new), met, list(names), "left_semi").select(*columns, F.lit(True).alias("__new"))
+    if stored is not None:
+        rows = rows.unionByName(join_dimension(named(stored), met, list(names), "left_semi").select(*columns, F.lit(False).alias("__new")))
+    return rows.groupBy(*columns).agg(F.count("*").alias("__n"), F.bool_or("__new").alias("__new")).where("__n > 1 and __new").select(*columns)
+
+
+def rows_breaking_keys(new: DataFrame, stored: DataFrame | None, keys: list[list[str]]) -> DataFrame:
+    """The rows of ``new`` with a key that is NULL or held by another row, new or stored."""
+    checkpoint_root(new.sparkSession)
     wanted = sorted({c for columns in keys for c in columns})
     rows, broken = new.select(*wanted), F.lit(False)
     for i, columns in enumerate(keys):
-        shared = new.groupBy(*columns).agg(F.count("*").alias("n")).where("n > 1").select(*columns)
-        if stored is not None:
-            met = join_dimension(stored.select(*columns), new.select(*columns), columns, "left_semi")
-            shared = shared.unionByName(met).distinct()
-        shared = shared.withColumn(f"shared_{i}", F.lit(True))
-        rows = rows.join(shared, columns, "left")
+        shared = _shared_values(new, stored, columns).withColumn(f"shared_{i}", F.lit(True))
+        rows = join_dimension(rows, shared, columns, "left")
         broken = reduce(lambda a, c: a | F.col(c).isNull(), columns, broken | F.col(f"shared_{i}").isNotNull())
     return rows.where(broken).select(*wanted)
 
@@ -90,7 +106,7 @@ def append_batch(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -
     counts, stored = [], open_store(spark, root)
     for name, df in tables.items():
         path = f"{root}/batches/{batch}/{name}"
-        df.write.parquet(path)
+        df.write.parquet(path, compression="zstd")
         new = spark.read.schema(df.schema).parquet(path)
         broken = rows_breaking_keys(new, stored.table(name), keys[name])
         counts.append(new.agg(F.lit(name).alias("table_name"), F.count("*").alias("n"), F.lit(0).alias("broken")))
@@ -121,8 +137,7 @@ def append_orders_by_year(spark: SparkSession, root: str, headers: DataFrame, li
     # Stored by year once, so each batch reads only its own rows.
     incoming = {}
     for name, rows in [("orders", headers), ("lines", lines.join(years, "sales_order_id"))]:
-        by_year = rows.repartitionByRange("order_year", "sales_order_id")
-        by_year.write.partitionBy("order_year").parquet(f"{root}/incoming/{name}")
+        rows.write.partitionBy("order_year").parquet(f"{root}/incoming/{name}", compression="zstd")
         incoming[name] = spark.read.schema(rows.schema).parquet(f"{root}/incoming/{name}")
     stored, result = {"orders": 0, "lines": 0}, []
     for year in sorted(r[0] for r in years.select("order_year").distinct().collect()):

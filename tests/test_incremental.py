@@ -37,6 +37,16 @@ def test_batch_with_a_broken_key_changes_no_table(spark, workdir):
     assert sorted(spark_rows(batches.read_stored(spark, root, "lines"))) == [(1, 1), (1, 2)]
 
 
+def test_stored_texts_are_not_moved_to_check_a_batch(spark, workdir, monkeypatch):
+    root, join, joined = f"{workdir}/store", batches.join_dimension, []
+    batches.create_store(spark, root, KEYS)
+    assert batches.append_batch(spark, root, batch(spark, [(1, "a"), (2, "b")], []))[1] == 0
+    monkeypatch.setattr(batches, "join_dimension", lambda fact, dim, *more: joined.append((fact.columns, dim.columns)) or join(fact, dim, *more))
+    assert batches.append_batch(spark, root, batch(spark, [(3, "b"), (4, "c")], []))[1] == 1
+    # Whole new keys are only compared with the few values found to be shared.
+    assert not any("guid" in dim and "guid" in fact and "id" not in fact for fact, dim in joined)
+
+
 def years_one_by_one(headers, lines):
     """The same result by plain loops over collected rows."""
     stored, sizes, result = set(), {"order": 0, "line": 0}, []
