@@ -86,3 +86,13 @@ def test_removing_repeats_moves_only_rows_with_repeated_keys(spark):
     assert sorted(map(tuple, once.collect()), key=str) == sorted(set(rows), key=str)
     # Rows are exchanged once, for the DISTINCT after the semi join.
     assert plan.count("hashpartitioning(") == 1 and "LeftSemi" in plan and "LeftAnti" in plan
+
+
+def test_repeated_guids_are_found_without_moving_guids(spark):
+    from ledgerline.operators.constraints import key_violation_count, near_repeats
+
+    rows = [(1, "a"), (2, "b"), (3, "a"), (4, None), (5, None), (6, "c")]  # made-up GUIDs
+    close = near_repeats(spark.createDataFrame(rows, "id int, guid string"), "guid")
+    assert "hashpartitioning(" not in _plan(close)
+    assert sorted(r.id for r in close.collect()) == [1, 3, 4, 5]
+    assert key_violation_count(close, [close.guid], False).first().violations == 4
