@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import layout as layout_ops
-from ledgerline.operators.dedupe import keep_once
+from ledgerline.operators.dedupe import distinct_lines, distinct_orders, keep_once
 from ledgerline.operators.sampling import draw_offsets, offsets_list, sample_n
 from ledgerline.plans import (
     batches,
