@@ -3,6 +3,7 @@
 from collections import Counter
 
 import corpus_pipeline
+from ledgerline.llm import corpus_counts
 from ledgerline.llm.corpus_counts import source_counts
 from ledgerline.llm.tokens import Tokenizer, vocabulary_bytes
 
@@ -42,3 +43,13 @@ def test_report_counts_what_each_stage_keeps(spark, make_docs, prose, tmp_path):
     assert {tuple(r)[2:] for r in found if r["step"] == 0} == want and len(found) == 6 * 4
     left = [sum(r["documents"] for r in found if r["step"] == step) for step in range(6)]
     assert left[0] == 33 and left[1] - left[2] == 1 and left[2] - left[3] == 1 and left[4] == left[5]
+
+
+def test_report_reads_the_tokens_of_each_text_once(spark, make_docs, prose, tmp_path, monkeypatch):
+    make_docs([prose(20 + i, i) for i in range(12)]).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, 1, int(i == 5)) for i in range(12)], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, prose(24, 4))], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    passes, vocabulary = [], corpus_counts.shared_vocabulary
+    monkeypatch.setattr(corpus_counts, "shared_vocabulary", lambda *args: passes.append(args) or vocabulary(*args))
+    found = corpus_pipeline.report(spark, str(tmp_path)).collect()
+    assert len(passes) == 1 and len(found) == 6 and all(r["tokens"] >= r["words"] > 0 for r in found)
